@@ -70,3 +70,8 @@ def with_year(df: DataFrame) -> DataFrame:
 def prices_after(prices: DataFrame, day="2016-01-01") -> DataFrame:
     """Daily rows strictly after ``day``; rows on that day and undated rows are left out."""
     return prices.where(after(day))
+
+
+PRICES_AFTER_SQL = """
+SELECT ticker, open, close, adj_close, low, high, volume, date FROM prices WHERE date > DATE '2016-01-01'
+"""

@@ -87,3 +87,51 @@ def multi_ticker_companies(companies: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"),
                  F.count(F.lit(1)).alias("n_tickers"))
             .where(F.col("n_tickers") > 1))
+
+
+_VALID = "ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL"
+
+PRICE_COMPANY_LOOKUP_SQL = f"""
+SELECT p.ticker, p.date, p.close, n.name, n.name IS NOT NULL AS matched
+FROM (SELECT ticker, date, close FROM prices WHERE {_VALID}) p
+LEFT JOIN (SELECT DISTINCT ticker, name FROM companies WHERE ticker IS NOT NULL AND name IS NOT NULL) n
+  ON p.ticker = n.ticker
+"""
+
+UNKNOWN_TICKERS_SQL = f"""
+SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date
+FROM prices WHERE {_VALID} AND ticker NOT IN (SELECT ticker FROM companies WHERE ticker IS NOT NULL)
+GROUP BY ticker
+"""
+
+COMPANIES_WITHOUT_PRICES_SQL = f"""
+SELECT DISTINCT ticker, name, sector FROM companies
+WHERE ticker NOT IN (SELECT ticker FROM prices WHERE {_VALID})
+"""
+
+SECTOR_TICKER_LISTS_SQL = """
+SELECT sector, list(ticker ORDER BY ticker) AS tickers, count(DISTINCT ticker) AS n_tickers
+FROM companies WHERE sector IS NOT NULL GROUP BY sector
+"""
+
+LISTING_CONFLICTS_SQL = """
+WITH v AS (SELECT DISTINCT ticker, name, sector, industry FROM companies)
+SELECT ticker, count(*) AS n_variants, list(DISTINCT sector ORDER BY sector) AS sectors
+FROM v GROUP BY ticker HAVING count(*) > 1
+"""
+
+MULTI_TICKER_COMPANIES_SQL = """
+WITH v AS (SELECT DISTINCT name, ticker FROM companies WHERE ticker IS NOT NULL)
+SELECT name, list(ticker ORDER BY ticker) AS tickers, count(*) AS n_tickers
+FROM v GROUP BY name HAVING count(*) > 1
+"""
+
+TICKER_YEAR_SECTORS_SQL = f"""
+WITH v AS (SELECT *, CAST(year(date) AS INTEGER) AS year FROM prices WHERE {_VALID} AND date >= DATE '2008-01-01'),
+c AS (SELECT ticker, year,
+             100 * (last(close ORDER BY date, close) - first(close ORDER BY date, close))
+                 / nullif(first(close ORDER BY date, close), 0) AS pct_change
+      FROM v GROUP BY ticker, year),
+d AS (SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND sector IS NOT NULL)
+SELECT c.ticker, c.year, d.sector, c.pct_change FROM c JOIN d ON c.ticker = d.ticker
+"""

@@ -115,3 +115,21 @@ def ticker_year_close_series(prices: DataFrame) -> DataFrame:
         "values", lambda v: F.array_repeat(F.struct(v["date"].alias("date"), v["close"].alias("close")), v["n"].cast("int"))
     ))
     return collected.select("ticker", "year", closes.alias("closes"))
+
+
+TICKER_YEAR_ENDPOINTS_SQL = """
+SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+       min(date) AS first_date, first(close ORDER BY date, close) AS first_close,
+       max(date) AS last_date, last(close ORDER BY date, close) AS last_close
+FROM prices
+WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL
+GROUP BY ticker, year(date)
+"""
+
+TICKER_YEAR_CLOSE_SERIES_SQL = """
+SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+       list({'date': date, 'close': close} ORDER BY date, close) AS closes
+FROM prices
+WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL
+GROUP BY ticker, year(date)
+"""

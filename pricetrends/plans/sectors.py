@@ -15,6 +15,7 @@ from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import DEFAULT_SINCE, on_or_after, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
 from pricetrends.operators.summaries import summarize_prices
+from pricetrends.operators.upsert import PRICES_UPSERT_SQL
 
 
 def _joined_summaries(prices: DataFrame, companies: DataFrame, since, attribute: str) -> DataFrame:
@@ -159,3 +160,10 @@ d AS (SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND
 SELECT d.sector, v.year, count(DISTINCT v.ticker) AS n_tickers, count(*) AS n_rows
 FROM v JOIN d ON v.ticker = d.ticker GROUP BY d.sector, v.year
 """
+
+
+def _after_updates(query: str) -> str:
+    return f"WITH prices AS ({PRICES_UPSERT_SQL}) SELECT * FROM ({query})"
+
+
+SECTOR_YEAR_TRENDS_AFTER_UPDATES_SQL = _after_updates(SECTOR_YEAR_TRENDS_SQL)

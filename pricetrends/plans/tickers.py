@@ -13,7 +13,9 @@ from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import DEFAULT_SINCE, on_or_after, valid_prices, with_year
 from pricetrends.operators.summaries import endpoint_aggs, merge_summaries
 
-SUMMARY_ORDER = [F.desc_nulls_last("pct_change"), F.asc("ticker")]
+def summary_order() -> list:
+    """Best change first, NULL changes last, ties by ticker."""
+    return [F.desc_nulls_last("pct_change"), F.asc("ticker")]
 
 
 def _since(prices: DataFrame, since) -> DataFrame:
@@ -36,7 +38,7 @@ def ticker_summary(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     return agg.select(
         "ticker", pct_change("first_close", "last_close").alias("pct_change"),
         "min_close", "max_close", "avg_volume",
-    ).orderBy(*SUMMARY_ORDER)
+    ).orderBy(*summary_order())
 
 
 TICKER_SUMMARY_SQL = """
@@ -149,7 +151,7 @@ def ticker_summary_multiplied(prices: DataFrame, since=DEFAULT_SINCE) -> DataFra
     return (pairs.join(stats, "ticker")
             .select("ticker", pct_change("first_close", "last_close").alias("pct_change"),
                     "min_close", "max_close", "avg_volume")
-            .orderBy(*SUMMARY_ORDER))
+            .orderBy(*summary_order()))
 
 
 TICKER_SUMMARY_MULTIPLIED_SQL = """
@@ -197,4 +199,4 @@ def ticker_summary_from_year_summaries(summaries: DataFrame, since_year: int = 2
         "ticker", pct_change("first_close", "last_close").alias("pct_change"),
         "min_close", "max_close",
         F.try_divide(F.col("sum_volume"), F.col("n_volume")).alias("avg_volume"),
-    ).orderBy(*SUMMARY_ORDER)
+    ).orderBy(*summary_order())

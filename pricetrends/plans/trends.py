@@ -29,9 +29,13 @@ def _year_rows(prices: DataFrame, years) -> DataFrame:
     return with_year(valid_prices(prices).where(in_years(years)))
 
 
-def company_year_endpoints(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
-    """Per company and year, first and last close under the ordered rule."""
-    per_ticker = _year_rows(prices, years).groupBy("ticker", "year").agg(*endpoint_aggs())
+def ticker_year_endpoints_in(prices: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+    """Per ticker and year (only ``years``), first and last day and close by ``(date, close)``."""
+    return _year_rows(prices, years).groupBy("ticker", "year").agg(*endpoint_aggs())
+
+
+def company_endpoints_from_tickers(per_ticker: DataFrame, companies: DataFrame) -> DataFrame:
+    """Company first and last close from per-ticker endpoints, ties on a day resolved by ticker."""
     named = attach(per_ticker, companies, "name")
     return named.groupBy("name", "year").agg(
         F.min_by("first_close", F.struct("first_date", "ticker", "first_close")).alias("first_close"),
@@ -39,6 +43,18 @@ def company_year_endpoints(prices: DataFrame, companies: DataFrame, years=DEFAUL
     )
 
 
+def company_year_endpoints(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+    """Per company and year, first and last close under the ordered rule."""
+    return company_endpoints_from_tickers(ticker_year_endpoints_in(prices, years), companies)
+
+
+def groups_from_ticker_endpoints(per_ticker: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+    """Same-trend groups from per-ticker endpoints (used by the streaming report)."""
+    ends = company_endpoints_from_tickers(per_ticker, companies)
+    changes = ends.select("name", "year", whole_change("first_close", "last_close", "half_even").alias("pct_change"))
+    return group_by_signature(trend_signature(changes, years))
+
+
 def company_year_change(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS,
                         rounding: str = "half_even") -> DataFrame:
     """Whole-number yearly change per company under the ordered rule."""

@@ -9,15 +9,31 @@ wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrends.operators import dimensions, summaries
-from pricetrends.plans import sectors, tickers, trends
-from pricetrends.sources import listing_text, price_text
+from pricetrends.functions.prices import DEFAULT_YEARS
+from pricetrends.functions.prices import prices_after as _prices_after
+from pricetrends.operators import dimensions, graph, quality, summaries, upsert
+from pricetrends.plans import jobs, models, sectors, stored, tickers, trends
+from pricetrends.session import output_dir, replace_table, shared_dir
+from pricetrends.sources import json_records, listing_text, price_text
 from pricetrends.sources.tables import (
     read_companies, read_listing_lines, read_price_lines, read_price_updates, read_prices,
 )
-from pricetrends.functions.prices import prices_after as _prices_after
+from pricetrends.streaming import reports as streams
+
+
+def _run_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """A per-input folder for a job's output and progress, under the shared folder."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/runs/{name}/{tag}"
+
+
+def _table_glob(folder: str, name: str) -> str:
+    # A glob, so a file stream can watch a single Parquet file as well as a folder of them.
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
 # -- whole-period and yearly ticker reports ---------------------------------
@@ -177,3 +193,154 @@ def scan_companies_semicolon(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_text_split(spark: SparkSession, folder: str) -> DataFrame:
     return price_text.scan_text_split(read_price_lines(spark, folder))
+
+
+# -- data quality -----------------------------------------------------------
+
+def prices_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.prices_distinct(read_prices(spark, folder))
+
+
+def duplicate_price_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_price_keys(read_prices(spark, folder))
+
+
+def ignored_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ignored_price_rows(read_prices(spark, folder))
+
+
+def price_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return price_text.price_line_quarantine(read_price_lines(spark, folder))
+
+
+def listing_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_text.listing_line_quarantine(read_listing_lines(spark, folder))
+
+
+# -- stored tables ----------------------------------------------------------
+
+def prices_load_table(spark: SparkSession, folder: str) -> DataFrame:
+    return price_text.prices_load_table(read_price_lines(spark, folder))
+
+
+def companies_load_table(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_text.companies_load_table(read_listing_lines(spark, folder))
+
+
+def store_prices_since(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.store_prices_since(read_prices(spark, folder))
+
+
+def ticker_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.store_ticker_year_summary(read_prices(spark, folder))
+
+
+def merge_ticker_year_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.merge_delivery_summaries(read_prices(spark, folder), read_price_updates(spark, folder))
+
+
+def ticker_summary_from_year_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    table = stored.store_ticker_year_summary(read_prices(spark, folder))
+    return tickers.ticker_summary_from_year_summaries(table)
+
+
+def sector_year_trends_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    table = stored.store_ticker_year_summary(read_prices(spark, folder))
+    return sectors.year_trends_from_summaries(table, read_companies(spark, folder), "sector")
+
+
+def prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    merged = upsert.prices_upsert(read_prices(spark, folder), read_price_updates(spark, folder))
+    replace_table(merged, "prices_merged")
+    return spark.table("prices_merged")
+
+
+def prices_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return upsert.prices_as_of(read_prices(spark, folder), read_price_updates(spark, folder))
+
+
+# -- exports and end-to-end jobs -------------------------------------------
+
+def json_encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    return json_records.json_encode_records(read_prices(spark, folder), read_companies(spark, folder),
+                                            output_dir(spark, "json_records"))
+
+
+def ticker_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ticker_report_job(read_price_lines(spark, folder), output_dir(spark, "ticker_report"))
+
+
+def sector_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.sector_trends_job(read_price_lines(spark, folder), read_listing_lines(spark, folder),
+                                  output_dir(spark, "sector_trends"))
+
+
+def same_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.same_trend_job(read_price_lines(spark, folder), read_listing_lines(spark, folder),
+                               output_dir(spark, "same_trend"))
+
+
+def same_trend_hive_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.same_trend_hive_job(read_price_lines(spark, folder), read_listing_lines(spark, folder),
+                                    output_dir(spark, "same_trend_hive"))
+
+
+def run_three_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_three_reports(read_prices(spark, folder), read_companies(spark, folder),
+                                  output_dir(spark, "three_reports"))
+
+
+# -- streaming and incremental ----------------------------------------------
+
+def stream_ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_ticker_summary(spark, _table_glob(folder, "prices"),
+                                         _run_dir(spark, "stream_ticker_summary", folder))
+
+
+def stream_sector_year_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_sector_year_trends(spark, _table_glob(folder, "prices"), read_companies(spark, folder),
+                                             _run_dir(spark, "stream_sector_year_trends", folder))
+
+
+def stream_same_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_same_trend_groups(spark, _table_glob(folder, "prices"), read_companies(spark, folder),
+                                            _run_dir(spark, "stream_same_trend_groups", folder))
+
+
+def stream_ticker_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_ticker_year_summary(spark, read_prices(spark, folder),
+                                              _table_glob(folder, "price_updates"),
+                                              _run_dir(spark, "stream_ticker_year_summary", folder))
+
+
+def stream_prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"),
+                                        _run_dir(spark, "stream_prices_upsert", folder))
+
+
+def sector_year_trends_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.sector_year_trends_incremental(
+        spark, read_prices(spark, folder), read_companies(spark, folder), _table_glob(folder, "price_updates"),
+        _run_dir(spark, "sector_year_trends_incremental", folder))
+
+
+# -- identity, clustering and models -----------------------------------------
+
+def listing_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    from_table = read_companies(spark, folder).select("ticker", "name")
+    from_lines = listing_text.scan_companies_csv(read_listing_lines(spark, folder)).select("ticker", "name")
+    return graph.listing_identity_components(from_table.unionByName(from_lines))
+
+
+def trend_neighbor_components(spark: SparkSession, folder: str) -> DataFrame:
+    sig = trends.company_trend_signature(read_prices(spark, folder), read_companies(spark, folder))
+    return graph.trend_neighbor_components(sig, len(DEFAULT_YEARS))
+
+
+def trend_signature_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    sig = trends.company_trend_signature(read_prices(spark, folder), read_companies(spark, folder))
+    return models.trend_signature_clusters(sig)
+
+
+def next_year_direction_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.next_year_direction_model(read_prices(spark, folder))

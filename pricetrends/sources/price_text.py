@@ -93,3 +93,45 @@ def scan_text_split(lines: DataFrame) -> DataFrame:
     return (lines.where(~F.col("line").rlike(r"^\s*$"))
             .select("line_id", F.get(fields, 0).alias("ticker"), F.get(fields, 2).alias("close"),
                     F.get(fields, 7).alias("date")))
+
+
+_DEC = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_PARSED_LINES = r"""
+  SELECT line_id, line, list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: trim(x, ' ')) AS f
+  FROM price_lines
+"""
+
+
+def _num(i: int) -> str:
+    return f"CASE WHEN regexp_matches(f[{i}], '{_DEC}') THEN TRY_CAST(f[{i}] AS DOUBLE) END"
+
+
+_LOADABLE = (f"len(f) = 8 AND f[1] <> '' AND regexp_matches(f[3], '{_DEC}') "
+             "AND regexp_matches(f[8], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(f[8] AS DATE) IS NOT NULL")
+
+PRICES_LOAD_TABLE_SQL = f"""
+WITH l AS ({_PARSED_LINES})
+SELECT f[1] AS ticker, {_num(2)} AS open, {_num(3)} AS close, {_num(4)} AS adj_close,
+       {_num(5)} AS low, {_num(6)} AS high,
+       CASE WHEN regexp_matches(f[7], '^[+-]?[0-9]+$') THEN TRY_CAST(f[7] AS BIGINT) END AS volume,
+       CAST(f[8] AS DATE) AS date
+FROM l WHERE {_LOADABLE}
+"""
+
+_STRICT = (f"len(f) = 8 AND f[1] <> '' AND regexp_matches(f[8], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+           "AND TRY_CAST(f[8] AS DATE) IS NOT NULL "
+           + " ".join(f"AND (f[{i}] = '' OR regexp_matches(f[{i}], '{_DEC}'))" for i in range(2, 7))
+           + " AND (f[7] = '' OR (regexp_matches(f[7], '^[+-]?[0-9]+$') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL))")
+
+PRICE_LINE_QUARANTINE_SQL = f"""
+WITH l AS ({_PARSED_LINES})
+SELECT line_id, line FROM l
+WHERE NOT coalesce({_STRICT}, false)
+  AND array_to_string(f, ',') <> 'ticker,open,close,adj_close,low,high,volume,date'
+"""
+
+SCAN_TEXT_SPLIT_SQL = r"""
+WITH l AS (SELECT line_id, string_split(line, ',') AS f FROM price_lines
+           WHERE NOT regexp_full_match(line, '\s*'))
+SELECT line_id, f[1] AS ticker, f[3] AS close, f[8] AS date FROM l
+"""
