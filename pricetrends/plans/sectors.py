@@ -167,3 +167,27 @@ def _after_updates(query: str) -> str:
 
 
 SECTOR_YEAR_TRENDS_AFTER_UPDATES_SQL = _after_updates(SECTOR_YEAR_TRENDS_SQL)
+
+
+def sector_year_breadth(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Per sector and year: how many tickers rose within the year, and their share.
+
+    ``n_tickers`` counts the sector's tickers with a defined change that year,
+    ``n_up`` those whose change is positive, ``share_up`` their ratio.
+    """
+    joined = _joined_summaries(prices, companies, since, "sector")
+    change = pct_change("first_close", "last_close")
+    return (joined.where(change.isNotNull())
+            .groupBy("sector", "year")
+            .agg(F.count(F.lit(1)).alias("n_tickers"), F.count_if(change > 0).alias("n_up"))
+            .withColumn("share_up", F.col("n_up") / F.col("n_tickers")))
+
+
+SECTOR_YEAR_BREADTH_SQL = f"""
+WITH v AS ({_VALID_SINCE}),
+d AS (SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND sector IS NOT NULL),
+c AS ({_TICKER_YEAR_CHANGES})
+SELECT d.sector, c.year, count(*) AS n_tickers, count(*) FILTER (WHERE c.pct_change > 0) AS n_up,
+       count(*) FILTER (WHERE c.pct_change > 0) / count(*) AS share_up
+FROM c JOIN d ON c.ticker = d.ticker WHERE c.pct_change IS NOT NULL GROUP BY d.sector, c.year
+"""

@@ -200,3 +200,42 @@ def ticker_summary_from_year_summaries(summaries: DataFrame, since_year: int = 2
         "min_close", "max_close",
         F.try_divide(F.col("sum_volume"), F.col("n_volume")).alias("avg_volume"),
     ).orderBy(*summary_order())
+
+
+def ticker_year_drawdown(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Largest fall from a running peak close to a later close, per ticker and year.
+
+    Each day counts once with its highest close (the last row of the day by
+    ``(date, close)``).  Repeated rows are collapsed per ticker-day before the
+    window, so each window partition holds at most one row per trading day
+    of a year, however many copies a re-sent ticker has.  ``max_drawdown`` is
+    ``(peak - trough) / peak``; 0 when the closes never fall.
+    """
+    days = with_year(_since(prices, since)).groupBy("ticker", "year", "date").agg(F.max("close").alias("close"))
+    w = (Window.partitionBy("ticker", "year").orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = days.withColumn("peak", F.max("close").over(w))
+    marked = marked.withColumn("fall", F.try_divide(F.col("peak") - F.col("close"), F.col("peak")))
+    worst = marked.groupBy("ticker", "year").agg(
+        F.max_by(F.struct("fall", "peak", "close", "date"), F.struct(F.col("fall"), F.col("date"))).alias("w"))
+    return worst.select("ticker", "year", F.col("w.fall").alias("max_drawdown"),
+                        F.col("w.peak").alias("peak_close"), F.col("w.close").alias("trough_close"),
+                        F.col("w.date").alias("trough_date"))
+
+
+TICKER_YEAR_DRAWDOWN_SQL = """
+WITH d AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year, date, max(close) AS close FROM prices
+  WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL AND date >= DATE '2008-01-01'
+  GROUP BY ticker, year(date), date
+), m AS (
+  SELECT *, max(close) OVER (PARTITION BY ticker, year ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM d
+), f AS (
+  SELECT *, (peak - close) / nullif(peak, 0) AS fall,
+         row_number() OVER (PARTITION BY ticker, year
+                            ORDER BY (peak - close) / nullif(peak, 0) DESC NULLS LAST, date DESC) AS rn
+  FROM m
+)
+SELECT ticker, year, fall AS max_drawdown, peak AS peak_close, close AS trough_close, date AS trough_date
+FROM f WHERE rn = 1
+"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricetrends.functions.changes import pct_change, report_line, whole_change, year_change_label
-from pricetrends.functions.prices import DEFAULT_YEARS, in_years, valid_prices, with_year
+from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS, in_years, on_or_after, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
 from pricetrends.operators.ordering import with_position
 from pricetrends.operators.summaries import endpoint_aggs
@@ -273,3 +273,46 @@ SELECT coalesce(o.name, s.name) AS name, o.signature AS signature_ordered, s.sig
 FROM o FULL OUTER JOIN s ON o.name = s.name
 WHERE o.signature IS DISTINCT FROM s.signature
 """
+
+
+def company_trend_persistence(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Per company, its longest run of consecutive years whose whole-number change kept one sign.
+
+    Changes follow the ordered rule (half to even) for every year from
+    ``since``; a zero change, a NULL change or a year without rows ends a
+    run.  Runs are found with the gaps-and-islands method over one row per
+    company and year; among equally long runs the earliest is reported.
+    """
+    rows = with_year(valid_prices(prices).where(on_or_after(since)))
+    per_ticker = rows.groupBy("ticker", "year").agg(*endpoint_aggs())
+    ends = company_endpoints_from_tickers(per_ticker, companies)
+    signs = (ends.select("name", "year", F.signum(whole_change("first_close", "last_close")).cast("int").alias("sign"))
+             .where(F.col("sign").isNotNull() & (F.col("sign") != 0)))
+    w = Window.partitionBy("name", "sign").orderBy("year")
+    islands = signs.withColumn("island", F.col("year") - F.row_number().over(w))
+    runs = islands.groupBy("name", "sign", "island").agg(
+        F.count(F.lit(1)).alias("run_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    best = runs.groupBy("name").agg(F.max_by(
+        F.struct("run_years", "sign", "first_year", "last_year"),
+        F.struct(F.col("run_years"), (-F.col("first_year")).alias("earliest"))).alias("b"))
+    return best.select("name", F.col("b.run_years").alias("longest_run"), F.col("b.sign").alias("run_sign"),
+                       F.col("b.first_year").alias("first_year"), F.col("b.last_year").alias("last_year"))
+
+
+COMPANY_TREND_PERSISTENCE_SQL = """
+WITH v AS (
+  SELECT *, CAST(year(date) AS INTEGER) AS year FROM prices
+  WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL AND date >= DATE '2008-01-01'
+), n AS (SELECT DISTINCT ticker, name FROM companies WHERE ticker IS NOT NULL AND name IS NOT NULL),
+j AS (SELECT n.name, v.year, v.date, v.ticker, v.close FROM v JOIN n ON v.ticker = n.ticker),
+e AS (SELECT name, year, first(close ORDER BY date, ticker, close) AS f,
+             last(close ORDER BY date, ticker, close) AS l FROM j GROUP BY name, year),
+s AS (SELECT name, year, CAST(sign(CAST(round_even(100 * (l - f) / nullif(f, 0), 0) AS BIGINT)) AS INTEGER) AS sgn
+      FROM e),
+i AS (SELECT name, sgn, year, year - row_number() OVER (PARTITION BY name, sgn ORDER BY year) AS island
+      FROM s WHERE sgn IS NOT NULL AND sgn <> 0),
+r AS (SELECT name, sgn, count(*) AS run_years, min(year) AS first_year, max(year) AS last_year
+      FROM i GROUP BY name, sgn, island),
+b AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY run_years DESC, first_year) AS rn FROM r)
+SELECT name, run_years AS longest_run, sgn AS run_sign, first_year, last_year FROM b WHERE rn = 1
+"""

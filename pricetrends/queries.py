@@ -344,3 +344,15 @@ def trend_signature_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_year_direction_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.next_year_direction_model(read_prices(spark, folder))
+
+
+def ticker_year_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return tickers.ticker_year_drawdown(read_prices(spark, folder))
+
+
+def sector_year_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_year_breadth(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def company_trend_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.company_trend_persistence(read_prices(spark, folder), read_companies(spark, folder))

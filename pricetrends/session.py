@@ -69,13 +69,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Drop and recreate ``table`` with exactly the rows of ``df``.
 
-    The rows are first written to a staging table with a unique name, and only
-    a finished write replaces the target, so a run that stops half way leaves
-    either the old table or the new one, never a partial load.  Running it
-    again gives the same table.
+    The rows are first written in full to a new folder under the shared
+    folder; only then is the table dropped and recreated over that folder.
+    A run that stops half way therefore leaves the previous table untouched,
+    and a rerun gives the same table.  Dropping never deletes data files,
+    so earlier loads are left for the owner of the storage to expire.
     """
     spark = df.sparkSession
-    staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
-    df.write.format(fmt).mode("overwrite").saveAsTable(staging)
+    location = f"{shared_dir(spark)}/tables/{table}/{uuid.uuid4().hex}"
+    df.write.format(fmt).mode("errorifexists").save(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")

@@ -32,9 +32,12 @@ def read_trend_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a delimited file, naming columns from its header and inferring their types.
+    """Read delimited files, naming columns from the header line and inferring their types.
+
+    Every file under ``path`` (sub-folders included) starts with the header.
 
     Inference costs an extra pass over the file; declared schemas are
     preferred for production loads.
     """
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
+    return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+            .option("recursiveFileLookup", True).csv(path))

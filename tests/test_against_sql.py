@@ -21,6 +21,8 @@ CASES = [
     (named.yearly_top_movers, tickers.YEARLY_TOP_MOVERS_SQL, False),
     (named.ticker_summary_from_year_summaries, tickers.TICKER_SUMMARY_SQL, True),
     (named.ticker_year_endpoints, summaries.TICKER_YEAR_ENDPOINTS_SQL, False),
+    (named.ticker_year_drawdown, tickers.TICKER_YEAR_DRAWDOWN_SQL, False),
+    (named.sector_year_breadth, sectors.SECTOR_YEAR_BREADTH_SQL, False),
     (named.ticker_year_close_series, summaries.TICKER_YEAR_CLOSE_SERIES_SQL, False),
     (named.prices_after, prices.PRICES_AFTER_SQL, False),
     (named.sector_year_trends, sectors.SECTOR_YEAR_TRENDS_SQL, False),
@@ -33,6 +35,7 @@ CASES = [
     (named.company_year_change_summed, trends.COMPANY_YEAR_CHANGE_SUMMED_SQL, False),
     (named.company_year_endpoint_sums, trends.COMPANY_YEAR_ENDPOINT_SUMS_SQL, False),
     (named.company_trend_signature, trends.COMPANY_TREND_SIGNATURE_SQL, False),
+    (named.company_trend_persistence, trends.COMPANY_TREND_PERSISTENCE_SQL, False),
     (named.company_year_change_wide, trends.COMPANY_YEAR_CHANGE_WIDE_SQL, False),
     (named.company_trend_label, trends.COMPANY_TREND_LABEL_SQL, False),
     (named.same_trend_groups, trends.SAME_TREND_GROUPS_SQL, True),
