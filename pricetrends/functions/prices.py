@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from pricetrends.schemas import PRICE_COLUMNS
+
 # Default start of the whole-period and sector reports, and the default years
 # compared by the same-trend report.
 DEFAULT_SINCE = "2008-01-01"
@@ -67,9 +69,33 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("date"))
 
 
+def rows_since(df: DataFrame, since) -> DataFrame:
+    """Rows dated on or after ``since``.
+
+    When the table carries a ``year`` column (a price table stored
+    partitioned by year), the matching year bound is added too, so whole
+    year folders are pruned before any file is opened.
+    """
+    out = df.where(on_or_after(since))
+    if "year" in df.columns:
+        out = out.where(F.col("year") >= as_date(since).year)
+    return out
+
+
+def rows_in_years(df: DataFrame, years) -> DataFrame:
+    """Rows dated inside ``years``; prunes year folders of a partitioned table as well."""
+    out = df.where(in_years(years))
+    if "year" in df.columns:
+        out = out.where(F.col("year").isin([int(y) for y in years]))
+    return out
+
+
 def prices_after(prices: DataFrame, day="2016-01-01") -> DataFrame:
     """Daily rows strictly after ``day``; rows on that day and undated rows are left out."""
-    return prices.where(after(day))
+    out = prices.where(after(day))
+    if "year" in prices.columns:
+        out = out.where(F.col("year") >= as_date(day).year)
+    return out.select(*PRICE_COLUMNS)
 
 
 PRICES_AFTER_SQL = """

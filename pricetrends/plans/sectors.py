@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pricetrends.functions.changes import pct_change
-from pricetrends.functions.prices import DEFAULT_SINCE, on_or_after, valid_prices, with_year
+from pricetrends.functions.prices import DEFAULT_SINCE, rows_since, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
 from pricetrends.operators.summaries import summarize_prices
 from pricetrends.operators.upsert import PRICES_UPSERT_SQL
 
 
 def _joined_summaries(prices: DataFrame, companies: DataFrame, since, attribute: str) -> DataFrame:
-    rows = prices.where(on_or_after(since))
+    rows = rows_since(prices, since)
     summaries = summarize_prices(rows, ("ticker", "year"))
     return attach(summaries, companies, attribute)
 
@@ -79,7 +79,7 @@ def sector_year_ticker_count(prices: DataFrame, companies: DataFrame, since=DEFA
 
 
 def _joined_daily(prices: DataFrame, companies: DataFrame, since, attribute: str) -> DataFrame:
-    rows = with_year(valid_prices(prices).where(on_or_after(since)))
+    rows = with_year(rows_since(valid_prices(prices), since))
     return attach(rows.select("ticker", "year", "close"), companies, attribute)
 
 

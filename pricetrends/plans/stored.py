@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from pricetrends.functions.prices import DEFAULT_SINCE, on_or_after
+from pricetrends.functions.prices import DEFAULT_SINCE, rows_since
 from pricetrends.operators.summaries import merge_summaries, ticker_year_summary
 from pricetrends.schemas import PRICE_COLUMNS, SUMMARY_COLUMNS
 from pricetrends.session import replace_table
@@ -17,11 +17,25 @@ from pricetrends.session import replace_table
 
 def store_prices_since(prices: DataFrame, table: str = "prices_since", since=DEFAULT_SINCE) -> DataFrame:
     """Replace ``table`` with the dated rows on or after ``since`` (repeats and NULLs kept)."""
-    rows = prices.where(on_or_after(since)).select("ticker", "open", "close", "volume", "date")
+    rows = rows_since(prices, since).select("ticker", "open", "close", "volume", "date")
     replace_table(rows, table)
     return prices.sparkSession.table(table)
 
 
+def write_prices_by_year(prices: DataFrame, path: str) -> None:
+    """Store daily rows partitioned by calendar year, clustered by ticker and day inside each file.
+
+    Year folders let date-bounded reports skip whole years; clustering by
+    ticker keeps Parquet row-group statistics narrow, so ticker filters skip
+    row groups.  Each task writes the years present in its own input split,
+    so no year is funnelled through one task.  Undated rows go to the
+    ``year=__HIVE_DEFAULT_PARTITION__`` folder.
+    """
+    rows = prices.select(*PRICE_COLUMNS).withColumn("year", F.year("date"))
+    (rows.sortWithinPartitions("year", "ticker", "date")
+     .write.mode("overwrite").partitionBy("year").parquet(path))
+
+
 def store_ticker_year_summary(prices: DataFrame, table: str = "ticker_year_summary") -> DataFrame:
     """Replace ``table`` with the per-(ticker, year) summary of the valid daily rows."""
     replace_table(ticker_year_summary(prices), table)

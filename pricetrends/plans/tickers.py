@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricetrends.functions.changes import pct_change
-from pricetrends.functions.prices import DEFAULT_SINCE, on_or_after, valid_prices, with_year
+from pricetrends.functions.prices import DEFAULT_SINCE, rows_since, valid_prices, with_year
 from pricetrends.operators.summaries import endpoint_aggs, merge_summaries
 
 def summary_order() -> list:
@@ -19,7 +19,7 @@ def summary_order() -> list:
 
 
 def _since(prices: DataFrame, since) -> DataFrame:
-    return valid_prices(prices).where(on_or_after(since))
+    return rows_since(valid_prices(prices), since)
 
 
 def ticker_summary(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:

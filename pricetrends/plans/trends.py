@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pricetrends.functions.changes import pct_change, report_line, whole_change, year_change_label
-from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS, in_years, on_or_after, valid_prices, with_year
+from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS, rows_in_years, rows_since, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
 from pricetrends.operators.ordering import with_position
 from pricetrends.operators.summaries import endpoint_aggs
 
 
 def _year_rows(prices: DataFrame, years) -> DataFrame:
-    return with_year(valid_prices(prices).where(in_years(years)))
+    return with_year(rows_in_years(valid_prices(prices), years))
 
 
 def ticker_year_endpoints_in(prices: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
@@ -283,7 +283,7 @@ def company_trend_persistence(prices: DataFrame, companies: DataFrame, since=DEF
     run.  Runs are found with the gaps-and-islands method over one row per
     company and year; among equally long runs the earliest is reported.
     """
-    rows = with_year(valid_prices(prices).where(on_or_after(since)))
+    rows = with_year(rows_since(valid_prices(prices), since))
     per_ticker = rows.groupBy("ticker", "year").agg(*endpoint_aggs())
     ends = company_endpoints_from_tickers(per_ticker, companies)
     signs = (ends.select("name", "year", F.signum(whole_change("first_close", "last_close")).cast("int").alias("sign"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pricetrends.functions.prices import DEFAULT_YEARS, in_years, valid_prices
+from pricetrends.functions.prices import DEFAULT_YEARS, rows_in_years, valid_prices
 from pricetrends.operators.dimensions import attach
 from pricetrends.sources import sinks
 
@@ -52,7 +52,7 @@ def read_encoded(spark: SparkSession, path: str) -> DataFrame:
 def json_encode_records(prices: DataFrame, companies: DataFrame, out_dir: str,
                         years=DEFAULT_YEARS) -> DataFrame:
     """Export the valid rows of listed tickers in ``years`` as JSON lines; return them read back."""
-    rows = attach(valid_prices(prices).where(in_years(years)).select("ticker", "close", "date"),
+    rows = attach(rows_in_years(valid_prices(prices), years).select("ticker", "close", "date"),
                   companies, "name")
     sinks.write_lines(encode_records(rows), out_dir)
     return read_encoded(prices.sparkSession, out_dir)

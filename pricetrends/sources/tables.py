@@ -12,12 +12,21 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_prices_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Price rows from Parquet at ``path``; a ``year`` partition column is kept for pruning."""
+    df = spark.read.parquet(path)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICES.fields]
+    if "year" in df.columns:
+        cols.append(F.col("year").cast("int").alias("year"))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return conform(read_table(spark, folder, "prices"), PRICES)
+    return read_prices_folder(spark, f"{folder.rstrip('/')}/prices.parquet")
 
 
 def read_companies(spark: SparkSession, folder: str) -> DataFrame:

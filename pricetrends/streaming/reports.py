@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import (
-    DEFAULT_SINCE, DEFAULT_YEARS, in_years, on_or_after, valid_prices, with_year,
+    DEFAULT_SINCE, DEFAULT_YEARS, rows_in_years, rows_since, valid_prices, with_year,
 )
 from pricetrends.operators.summaries import (
     endpoint_aggs, merge_summaries, summary_aggs, ticker_year_summary,
@@ -83,7 +83,7 @@ def _ticker_report(per_ticker: DataFrame) -> DataFrame:
 def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEFAULT_SINCE,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole-period ticker report kept current over streamed daily rows."""
-    rows = valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)).where(on_or_after(since))
+    rows = rows_since(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), since)
     per_ticker = rows.groupBy("ticker").agg(
         *endpoint_aggs(), F.min("close").alias("min_close"), F.max("close").alias("max_close"),
         F.coalesce(F.sum("volume"), F.lit(0).cast("long")).alias("sum_volume"),
@@ -107,7 +107,7 @@ def stream_sector_year_trends(spark: SparkSession, source: str, companies: DataF
 
     The state is the ticker-year summary; the listing is joined only to it.
     """
-    rows = valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)).where(on_or_after(since))
+    rows = rows_since(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), since)
     summaries = with_year(rows).groupBy("ticker", "year").agg(*summary_aggs())
     state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
     since_year = int(str(since)[:4])
@@ -132,7 +132,7 @@ def stream_same_trend_groups(spark: SparkSession, source: str, companies: DataFr
     The state is one endpoint row per ticker and year; companies may move
     between groups while rows arrive, only the final state counts.
     """
-    rows = valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)).where(in_years(years))
+    rows = rows_in_years(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), years)
     per_ticker = with_year(rows).groupBy("ticker", "year").agg(*endpoint_aggs())
     state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
 
