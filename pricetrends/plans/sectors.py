@@ -78,35 +78,47 @@ def sector_year_ticker_count(prices: DataFrame, companies: DataFrame, since=DEFA
         F.count(F.lit(1)).alias("n_tickers"), F.sum("n_rows").alias("n_rows"))
 
 
-def _joined_daily(prices: DataFrame, companies: DataFrame, since, attribute: str) -> DataFrame:
+def ticker_year_sketches(prices: DataFrame, since=DEFAULT_SINCE, k: int = 1000, lg_k: int = 14) -> DataFrame:
+    """Per ticker and year: a KLL quantile sketch of the closes, an HLL sketch of the ticker, the row count.
+
+    The sketches are mergeable binaries, built map-side with partial
+    aggregation; they can be stored beside the ticker-year summary and
+    merged into any grouping without rereading daily rows.
+    """
     rows = with_year(rows_since(valid_prices(prices), since))
-    return attach(rows.select("ticker", "year", "close"), companies, attribute)
+    return rows.groupBy("ticker", "year").agg(
+        F.kll_sketch_agg_double("close", k).alias("close_sketch"),
+        F.hll_sketch_agg("ticker", lg_k).alias("ticker_sketch"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
 
 
 def approx_distinct_tickers(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE,
-                            attribute: str = "sector", rsd: float = 0.01) -> DataFrame:
+                            attribute: str = "sector", lg_k: int = 14) -> DataFrame:
     """Approximate distinct trading tickers per attribute value and year.
 
-    A HyperLogLog++ sketch per group is built map-side and merged after the
-    shuffle, so the cost is one pass over the daily rows with no distinct
-    shuffle.  ``rsd`` is the sketch's relative standard deviation.
+    HyperLogLog sketches are built per ticker and year, joined to the
+    listing (one row per ticker-year, never daily rows) and unioned per
+    group.  ``lg_k`` = 14 gives a relative standard error near 0.8 %.
     """
-    joined = _joined_daily(prices, companies, since, attribute)
+    joined = attach(ticker_year_sketches(prices, since, lg_k=lg_k), companies, attribute)
     return joined.groupBy(attribute, "year").agg(
-        F.approx_count_distinct("ticker", rsd).alias("n_tickers_approx"))
+        F.hll_sketch_estimate(F.hll_union_agg("ticker_sketch")).alias("n_tickers_approx"))
 
 
 def approx_median_close(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE,
-                        attribute: str = "sector", accuracy: int = 10000) -> DataFrame:
+                        attribute: str = "sector", k: int = 1000) -> DataFrame:
     """Approximate median daily close per attribute value and year, plus the exact row count.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per group; its
-    rank error is at most ``n_rows / accuracy``.
+    KLL sketches of the closes are built per ticker and year and merged per
+    group after the listing join.  The answer is one of the group's closes;
+    with ``k`` = 1000 its normalised rank error is about 0.3 %.
     """
-    joined = _joined_daily(prices, companies, since, attribute)
-    return joined.groupBy(attribute, "year").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile_approx("close", 0.5, accuracy).alias("median_close"))
+    joined = attach(ticker_year_sketches(prices, since, k=k), companies, attribute)
+    merged = joined.groupBy(attribute, "year").agg(
+        F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("close_sketch", k).alias("sketch"))
+    return merged.select(attribute, "year", "n_rows",
+                         F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_close"))
 
 
 _VALID_SINCE = """
