@@ -63,14 +63,14 @@ def _whole(s):
     return int(s) if re.fullmatch(r"[+-]?[0-9]+", s) and -2**63 <= int(s) < 2**63 else None
 
 
-def reference_price_parse(line):
+def plain_price_parse(line):
     f = [x.strip(" ") for x in re.sub("\r$", "", line).split(",")]
     if len(f) != 8 or f[0] == "" or _num(f[2]) is None or _date(f[7]) is None:
         return None
     return (f[0], _num(f[1]), _num(f[2]), _num(f[3]), _num(f[4]), _num(f[5]), _whole(f[6]), _date(f[7]))
 
 
-def reference_price_is_good(line):
+def plain_price_is_good(line):
     f = [x.strip(" ") for x in re.sub("\r$", "", line).split(",")]
     if ",".join(f) == price_text.PRICE_HEADER:
         return None
@@ -79,7 +79,7 @@ def reference_price_is_good(line):
             and (f[6] == "" or _whole(f[6]) is not None))
 
 
-def reference_split(line, sep):
+def plain_split(line, sep):
     """Character-by-character CSV field split; None for an unclosed quote or a stray quote."""
     fields, cur, i, quoted_field = [], "", 0, False
     at_start = True
@@ -129,7 +129,7 @@ def listing_lines(spark):
 
 def test_price_load_rule(price_lines):
     got = sorted(tuple(r) for r in price_text.parse_price_lines(price_lines).collect())
-    want = sorted(t for t in (reference_price_parse(l) for l in PRICE_LINES) if t is not None)
+    want = sorted(t for t in (plain_price_parse(l) for l in PRICE_LINES) if t is not None)
     assert got == want
     assert ("BBB", 1.0, 2.0, 3.0, 4.0, 5.0, 3000000000, dt.date(2016, 1, 5)) in got
 
@@ -137,9 +137,9 @@ def test_price_load_rule(price_lines):
 def test_price_quarantine_rule(price_lines):
     good, bad = price_text.split_price_lines(price_lines)
     bad_ids = sorted(r.line_id for r in bad.collect())
-    want_bad = sorted(i for i, l in enumerate(PRICE_LINES, start=1) if reference_price_is_good(l) is False)
+    want_bad = sorted(i for i, l in enumerate(PRICE_LINES, start=1) if plain_price_is_good(l) is False)
     assert bad_ids == want_bad
-    assert good.count() == sum(1 for l in PRICE_LINES if reference_price_is_good(l))
+    assert good.count() == sum(1 for l in PRICE_LINES if plain_price_is_good(l))
 
 
 def test_scan_text_split_keeps_text(price_lines):
@@ -156,7 +156,7 @@ def test_listing_dialects(listing_lines, dialect, sep):
     for d, line in LISTING_LINES:
         if d != dialect or not line.strip():
             continue
-        fields = reference_split(line, sep)
+        fields = plain_split(line, sep)
         if fields is None or len(fields) != 5 or (dialect == "comma" and fields == ["ticker", "exchange", "name", "sector", "industry"]):
             continue
         want.append(tuple(fields))
@@ -179,14 +179,14 @@ def test_listing_quarantine(listing_lines):
     for i, (d, line) in enumerate(LISTING_LINES, start=1):
         if not line.strip():
             continue
-        fields = reference_split(line, "," if d == "comma" else ";")
+        fields = plain_split(line, "," if d == "comma" else ";")
         if fields is None or len(fields) != 5:
             want.append(i)
     assert bad == want
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01"])
-def test_listing_parse_matches_reference_on_tables(spark, data_root, folder_name):
+def test_listing_parse_matches_plain_reader_on_tables(spark, data_root, folder_name):
     lines = read_listing_lines(spark, str(data_root / folder_name))
     rows = lines.collect()
     for dialect, sep in (("comma", ","), ("semicolon", ";")):
@@ -195,15 +195,15 @@ def test_listing_parse_matches_reference_on_tables(spark, data_root, folder_name
         for r in sorted(rows, key=lambda r: r.line_id):
             if r.dialect != dialect or not r.line.strip():
                 continue
-            fields = reference_split(r.line, sep)
+            fields = plain_split(r.line, sep)
             if fields is None or len(fields) != 5 or fields == ["ticker", "exchange", "name", "sector", "industry"]:
                 continue
             want.append(tuple(fields))
         assert got == want
 
 
-def test_price_parse_matches_reference_on_table(spark, data_root):
+def test_price_parse_matches_plain_reader_on_table(spark, data_root):
     lines = read_price_lines(spark, str(data_root / "sf0.001"))
     got = sorted(map(tuple, price_text.parse_price_lines(lines).collect()), key=repr)
-    want = sorted((t for t in (reference_price_parse(r.line) for r in lines.collect()) if t), key=repr)
+    want = sorted((t for t in (plain_price_parse(r.line) for r in lines.collect()) if t), key=repr)
     assert got == want
