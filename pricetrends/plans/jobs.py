@@ -8,7 +8,7 @@ rewrites the same folder with the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.plans import sectors, tickers, trends

@@ -9,7 +9,7 @@ mean of the tickers' within-year changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since, valid_prices, with_year
@@ -203,3 +203,38 @@ SELECT d.sector, c.year, count(*) AS n_tickers, count(*) FILTER (WHERE c.pct_cha
        count(*) FILTER (WHERE c.pct_change > 0) / count(*) AS share_up
 FROM c JOIN d ON c.ticker = d.ticker WHERE c.pct_change IS NOT NULL GROUP BY d.sector, c.year
 """
+
+
+def sector_rotation(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Sectors ranked each year by mean ticker change, with the rank they held the year before.
+
+    Ranks run 1, 2, 3, ... within a year (1 = best), ties broken by sector name;
+    ``rank_change`` is last year's rank minus this year's (positive = moved
+    up), NULL in a sector's first ranked year or after a year it was not
+    ranked.  Both windows run over one row per sector and year.
+    """
+    trends = sector_year_trends(prices, companies, since).where(F.col("avg_pct_change").isNotNull())
+    by_year = Window.partitionBy("year").orderBy(F.desc("avg_pct_change"), F.asc("sector"))
+    ranked = trends.select("sector", "year", "avg_pct_change", F.row_number().over(by_year).alias("rank"))
+    by_sector = Window.partitionBy("sector").orderBy("year")
+    prev_year = F.lag("year").over(by_sector)
+    prev_rank = F.lag("rank").over(by_sector)
+    return ranked.select(
+        "year", "rank", "sector", "avg_pct_change",
+        F.when(prev_year == F.col("year") - 1, prev_rank).alias("previous_rank"),
+        F.when(prev_year == F.col("year") - 1, prev_rank - F.col("rank")).alias("rank_change"),
+    )
+
+
+SECTOR_ROTATION_SQL = f"""
+WITH t AS ({SECTOR_YEAR_TRENDS_SQL}),
+r AS (SELECT sector, year, avg_pct_change,
+             CAST(row_number() OVER (PARTITION BY year ORDER BY avg_pct_change DESC, sector) AS INTEGER) AS rank
+      FROM t WHERE avg_pct_change IS NOT NULL),
+l AS (SELECT *, lag(year) OVER (PARTITION BY sector ORDER BY year) AS py,
+             lag(rank) OVER (PARTITION BY sector ORDER BY year) AS pr FROM r)
+SELECT year, rank, sector, avg_pct_change,
+       CASE WHEN py = year - 1 THEN pr END AS previous_rank,
+       CASE WHEN py = year - 1 THEN pr - rank END AS rank_change
+FROM l
+"""

@@ -356,3 +356,7 @@ def sector_year_breadth(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_trend_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return trends.company_trend_persistence(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_rotation(read_prices(spark, folder), read_companies(spark, folder))
