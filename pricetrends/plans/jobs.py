@@ -1,9 +1,11 @@
 """End-to-end jobs: raw text deliveries in, written report folders out.
 
 Each job reads the raw price lines (and listing lines) with fixed schemas,
-skips malformed lines, runs one of the reports, replaces its output folder
-and returns the rows read back from it.  Rerunning a job after a stop
-rewrites the same folder with the same rows.
+skips malformed lines, runs one of the reports, publishes it as a new
+version of its output folder (the newest finished version replaces the
+earlier ones for readers; see :func:`pricetrends.session.latest_version`)
+and returns the rows read back from it.  A run that stops half way leaves
+no finished version, so a rerun publishes the same rows.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.plans import sectors, tickers, trends
+from pricetrends.session import new_version_dir
 from pricetrends.sources import price_text, sinks
 from pricetrends.sources.listing_text import scan_companies_csv, scan_companies_semicolon
 from pricetrends.sources.price_text import parse_price_lines
@@ -37,8 +40,8 @@ def ticker_report_job(price_lines: DataFrame, out_dir: str, since=DEFAULT_SINCE)
     """Job 1: the whole-period ticker report from raw price lines, written best first."""
     spark = price_lines.sparkSession
     report = tickers.ticker_summary(parse_price_lines(price_lines), since)
-    sinks.write_delimited(report, out_dir)
-    return sinks.read_delimited(spark, out_dir, TICKER_REPORT)
+    written = sinks.write_delimited(report, out_dir)
+    return sinks.read_delimited(spark, written, TICKER_REPORT)
 
 
 def sector_trends_job(price_lines: DataFrame, listing_lines: DataFrame, out_dir: str,
@@ -47,8 +50,8 @@ def sector_trends_job(price_lines: DataFrame, listing_lines: DataFrame, out_dir:
     spark = price_lines.sparkSession
     report = sectors.sector_year_trends(parse_price_lines(price_lines),
                                         scan_companies_semicolon(listing_lines), since)
-    sinks.write_delimited(report.orderBy("sector", "year"), out_dir)
-    return sinks.read_delimited(spark, out_dir, SECTOR_REPORT)
+    written = sinks.write_delimited(report.orderBy("sector", "year"), out_dir)
+    return sinks.read_delimited(spark, written, SECTOR_REPORT)
 
 
 def same_trend_job(price_lines: DataFrame, listing_lines: DataFrame, out_dir: str,
@@ -62,8 +65,7 @@ def same_trend_job(price_lines: DataFrame, listing_lines: DataFrame, out_dir: st
     spark = price_lines.sparkSession
     groups = trends.same_trend_groups(parse_price_lines(price_lines), scan_companies_csv(listing_lines), years)
     numbered = trends.same_trend_report_lines(groups, years)
-    sinks.write_lines(numbered.orderBy("line_no"), out_dir)
-    written = sinks.read_lines(spark, out_dir)
+    written = sinks.read_lines(spark, sinks.write_lines(numbered.orderBy("line_no"), out_dir))
     return written.join(numbered, "line", "left").select("line_no", "line")
 
 
@@ -73,8 +75,7 @@ def same_trend_hive_job(price_lines: DataFrame, listing_lines: DataFrame, out_di
     spark = price_lines.sparkSession
     groups = trends.same_trend_groups_summed(parse_price_lines(price_lines),
                                              scan_companies_csv(listing_lines), years)
-    sinks.write_tsv_with_list(groups, out_dir, "names", "label")
-    written = sinks.read_lines(spark, out_dir)
+    written = sinks.read_lines(spark, sinks.write_tsv_with_list(groups, out_dir, "names", "label"))
     return written.select(
         F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 1).alias("names_text"),
         F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 2).alias("label"),
@@ -84,8 +85,10 @@ def same_trend_hive_job(price_lines: DataFrame, listing_lines: DataFrame, out_di
 def run_three_reports(prices: DataFrame, companies: DataFrame, out_root: str) -> DataFrame:
     """Run the three reports with their defaults, each into its own folder under ``out_root``.
 
-    Returns one row per report with the number of rows it wrote (counted
-    from the written folder).
+    Each report publishes a new version folder under its own folder (the
+    newest finished version is the current output; nothing is deleted).
+    Returns one row per report with the number of rows it wrote, counted
+    from the written folder.
     """
     spark = prices.sparkSession
     reports = {
@@ -95,8 +98,8 @@ def run_three_reports(prices: DataFrame, companies: DataFrame, out_root: str) ->
     }
     counts = None
     for name, df in reports.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = new_version_dir(f"{out_root.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
         row = written.select(F.lit(name).alias("report"), "n_rows")
         counts = row if counts is None else counts.unionByName(row)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since
 from pricetrends.operators.summaries import merge_summaries, ticker_year_summary
 from pricetrends.schemas import PRICE_COLUMNS, SUMMARY_COLUMNS
-from pricetrends.session import replace_table
+from pricetrends.session import new_version_dir, replace_table
 
 
 def store_prices_since(prices: DataFrame, table: str = "prices_since", since=DEFAULT_SINCE) -> DataFrame:
@@ -22,18 +22,21 @@ def store_prices_since(prices: DataFrame, table: str = "prices_since", since=DEF
     return prices.sparkSession.table(table)
 
 
-def write_prices_by_year(prices: DataFrame, path: str) -> None:
+def write_prices_by_year(prices: DataFrame, base: str) -> str:
     """Store daily rows partitioned by calendar year, clustered by ticker and day inside each file.
 
     Year folders let date-bounded reports skip whole years; clustering by
     ticker keeps Parquet row-group statistics narrow, so ticker filters skip
     row groups.  Each task writes the years present in its own input split,
     so no year is funnelled through one task.  Undated rows go to the
-    ``year=__HIVE_DEFAULT_PARTITION__`` folder.
+    ``year=__HIVE_DEFAULT_PARTITION__`` folder.  The table is published as a
+    new version folder under ``base``, whose path is returned.
     """
+    path = new_version_dir(base)
     rows = prices.select(*PRICE_COLUMNS).withColumn("year", F.year("date"))
     (rows.sortWithinPartitions("year", "ticker", "date")
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode("errorifexists").partitionBy("year").parquet(path))
+    return path
 
 
 def store_ticker_year_summary(prices: DataFrame, table: str = "ticker_year_summary") -> DataFrame:

@@ -8,6 +8,7 @@ storage on any cluster that has a catalog.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def new_version_dir(base: str) -> str:
+    """A folder name under ``base`` that no earlier run has used (sortable by creation time).
+
+    Writers never delete: each run writes a new version and readers take the
+    newest finished one, so a run that stops half way leaves earlier output
+    intact and the next run simply writes another version.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{base.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_versions(spark: SparkSession, base: str) -> list[str]:
+    """Full paths of the version folders under ``base`` whose write finished, oldest first."""
+    out = []
+    for name in list_dirs(spark, base):
+        path = f"{base.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            out.append(path)
+    return out
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest finished version folder under ``base``, if any."""
+    found = finished_versions(spark, base)
+    return found[-1] if found else None
+
+
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Drop and recreate ``table`` with exactly the rows of ``df``.
 

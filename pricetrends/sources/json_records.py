@@ -54,8 +54,8 @@ def json_encode_records(prices: DataFrame, companies: DataFrame, out_dir: str,
     """Export the valid rows of listed tickers in ``years`` as JSON lines; return them read back."""
     rows = attach(rows_in_years(valid_prices(prices), years).select("ticker", "close", "date"),
                   companies, "name")
-    sinks.write_lines(encode_records(rows), out_dir)
-    return read_encoded(prices.sparkSession, out_dir)
+    written = sinks.write_lines(encode_records(rows), out_dir)
+    return read_encoded(prices.sparkSession, written)
 
 
 JSON_ENCODE_RECORDS_SQL = """

@@ -1,22 +1,28 @@
 """Writers for reports, and readers of what they wrote.
 
-Every writer replaces its output folder.  Rows are written after a global
-range-partitioned sort when the order matters, so part files follow one
-another in that order.
+Every writer publishes a new version folder under the output folder it is
+given (see :func:`pricetrends.session.new_version_dir`) and returns its path;
+the newest finished version is the current output and nothing is deleted.
+Rows are written after a global range-partitioned sort when the order
+matters, so part files follow one another in that order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from pricetrends.session import new_version_dir
+
 HIVE_FIELD_SEP = "\x01"  # Hive's default field delimiter
 HIVE_ITEM_SEP = "\x02"   # Hive's default delimiter between items of a list
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = HIVE_FIELD_SEP) -> None:
-    """One text line per row, fields joined by ``sep`` (NULL as an empty field)."""
-    df.write.mode("overwrite").option("sep", sep).option("quote", "").option("emptyValue", "") \
+def write_delimited(df: DataFrame, base: str, sep: str = HIVE_FIELD_SEP) -> str:
+    """One text line per row, fields joined by ``sep`` (NULL as an empty field); returns the version path."""
+    path = new_version_dir(base)
+    df.write.mode("errorifexists").option("sep", sep).option("quote", "").option("emptyValue", "") \
         .option("nullValue", "").csv(path)
+    return path
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = HIVE_FIELD_SEP) -> DataFrame:
@@ -24,16 +30,18 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .csv(path)
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Write one string column as plain text lines."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+def write_lines(df: DataFrame, base: str, column: str = "line") -> str:
+    """Write one string column as plain text lines; returns the version path."""
+    path = new_version_dir(base)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
+    return path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_tsv_with_list(df: DataFrame, path: str, list_column: str, other: str) -> None:
-    """Tab-separated export of ``list_column`` (joined by ``\\x02``) and ``other``."""
+def write_tsv_with_list(df: DataFrame, base: str, list_column: str, other: str) -> str:
+    """Tab-separated export of ``list_column`` (joined by ``\\x02``) and ``other``; returns the version path."""
     line = F.concat(F.array_join(F.col(list_column), HIVE_ITEM_SEP), F.lit("\t"), F.col(other))
-    write_lines(df.select(line.alias("line")), path)
+    return write_lines(df.select(line.alias("line")), base)

@@ -8,7 +8,7 @@ watermark.  Each report keeps its state in two places:
   aggregate per key, emitted in ``update`` mode for the keys a batch touched;
 * a :class:`~pricetrends.streaming.state.VersionedTable` holds the current
   aggregate per key, replaced key by key for each batch, and the derived
-  result table is rewritten from it.
+  result table is written as a new version from it.  Nothing is deleted.
 
 A restart resumes from the checkpoint; a replayed batch rebuilds the same
 version, so nothing is counted twice.  The final result equals the batch
@@ -33,7 +33,7 @@ from pricetrends.plans.sectors import year_trends_from_summaries
 from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
 from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
-from pricetrends.session import path_exists
+from pricetrends.session import latest_version, new_version_dir
 from pricetrends.streaming.state import VersionedTable
 
 
@@ -52,9 +52,9 @@ def run_to_end(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int]
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and read back, so the stateful plan
         # runs exactly once per batch however often on_batch uses the rows;
-        # a replayed batch overwrites the same folder.
-        staged = f"{root}/batches/{batch_id:020d}"
-        batch.write.mode("overwrite").parquet(staged)
+        # a replayed batch writes a fresh attempt folder next to the old one.
+        staged = new_version_dir(f"{root}/batches/{batch_id:020d}")
+        batch.write.mode("errorifexists").parquet(staged)
         on_batch(batch.sparkSession.read.parquet(staged), batch_id)
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
@@ -62,9 +62,12 @@ def run_to_end(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
-def _ensure_base(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+def _ensure_base(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The starting table stored under ``base``, built once (a finished earlier build is reused)."""
+    path = latest_version(spark, base)
+    if path is None:
+        path = new_version_dir(base)
+        build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -89,10 +92,11 @@ def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEF
         F.coalesce(F.sum("volume"), F.lit(0).cast("long")).alias("sum_volume"),
         F.count("volume").alias("n_volume"))
     state = VersionedTable(spark, f"{root}/state", ["ticker"])
+    result = VersionedTable(spark, f"{root}/result", [])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = state.upsert(batch, batch_id)
-        _ticker_report(table).orderBy(*summary_order()).write.mode("overwrite").parquet(f"{root}/result")
+        result.write(_ticker_report(table).orderBy(*summary_order()), batch_id)
 
     run_to_end(per_ticker, root, on_batch)
     latest = state.read()
@@ -110,12 +114,12 @@ def stream_sector_year_trends(spark: SparkSession, source: str, companies: DataF
     rows = rows_since(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), since)
     summaries = with_year(rows).groupBy("ticker", "year").agg(*summary_aggs())
     state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
+    result = VersionedTable(spark, f"{root}/result", [])
     since_year = int(str(since)[:4])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = state.upsert(batch, batch_id)
-        year_trends_from_summaries(table, companies, "sector", since_year) \
-            .write.mode("overwrite").parquet(f"{root}/result")
+        result.write(year_trends_from_summaries(table, companies, "sector", since_year), batch_id)
 
     run_to_end(summaries, root, on_batch)
     latest = state.read()
@@ -135,10 +139,11 @@ def stream_same_trend_groups(spark: SparkSession, source: str, companies: DataFr
     rows = rows_in_years(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), years)
     per_ticker = with_year(rows).groupBy("ticker", "year").agg(*endpoint_aggs())
     state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
+    result = VersionedTable(spark, f"{root}/result", [])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = state.upsert(batch, batch_id)
-        groups_from_ticker_endpoints(table, companies, years).write.mode("overwrite").parquet(f"{root}/result")
+        result.write(groups_from_ticker_endpoints(table, companies, years), batch_id)
 
     run_to_end(per_ticker, root, on_batch)
     latest = state.read()
@@ -191,8 +196,9 @@ def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source:
     run_to_end(winners, root, on_batch)
     latest = state.read()
     merged = prices.select(*PRICE_COLUMNS) if latest is None else apply_updates(prices, latest)
-    merged.write.mode("overwrite").parquet(f"{root}/merged")
-    return spark.read.parquet(f"{root}/merged")
+    path = new_version_dir(f"{root}/merged")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # -- job 2 kept current under corrections -------------------------------------
@@ -211,6 +217,7 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
     winners_state = VersionedTable(spark, f"{root}/winners", ["ticker", "date"])
     summary_state = VersionedTable(spark, f"{root}/summary", keys)
+    result = VersionedTable(spark, f"{root}/result", [])
     since_year = int(str(since)[:4])
     price_rows = with_year(prices.select(*PRICE_COLUMNS))
 
@@ -226,8 +233,7 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
         touched_winners = with_year(winners).join(touched, keys, "left_semi").drop("year")
         refreshed = ticker_year_summary(apply_updates(touched_rows, touched_winners))
         table = summary_state.upsert(refreshed, batch_id, initial=base, replaced_keys=touched)
-        year_trends_from_summaries(table, companies, "sector", since_year) \
-            .write.mode("overwrite").parquet(f"{root}/result")
+        result.write(year_trends_from_summaries(table, companies, "sector", since_year), batch_id)
 
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
     run_to_end(updates, root, on_batch, output_mode="append")

@@ -1,16 +1,18 @@
 """A keyed table kept as numbered versions, one per micro-batch.
 
 Version ``n`` is written from the latest finished version before ``n`` and
-the rows of batch ``n``.  A batch that is replayed after a stop rebuilds the
-same version from the same inputs, so nothing is applied twice, and readers
-only ever see finished versions (those with a ``_SUCCESS`` marker).
+the rows of batch ``n``.  Every attempt at a version writes its own new
+folder (``v=<n>/<attempt>``) and nothing is ever deleted; a batch replayed
+after a stop rebuilds the same rows from the same inputs, so whichever
+finished attempt a reader picks, nothing is applied twice.  Readers only see
+finished attempts (those with a ``_SUCCESS`` marker).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrends.session import list_dirs, path_exists
+from pricetrends.session import finished_versions, list_dirs, new_version_dir
 
 _PREFIX = "v="
 
@@ -21,26 +23,31 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def _path(self, version: int) -> str:
+    def _version_dir(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:020d}"
 
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
+    def _numbers(self) -> list[int]:
+        return sorted(int(n[len(_PREFIX):]) for n in list_dirs(self.spark, self.root) if n.startswith(_PREFIX))
+
+    def path(self, version: int) -> str | None:
+        """A finished attempt of ``version`` (all finished attempts hold the same rows)."""
+        found = finished_versions(self.spark, self._version_dir(version))
+        return found[0] if found else None
 
     def latest(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
+        for version in reversed(self._numbers()):
+            if (before is None or version < before) and self.path(version) is not None:
+                return version
+        return None
 
     def read(self, before: int | None = None) -> DataFrame | None:
         version = self.latest(before)
-        return None if version is None else self.spark.read.parquet(self._path(version))
+        return None if version is None else self.spark.read.parquet(self.path(version))
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(version))
+    def write(self, df: DataFrame, version: int) -> str:
+        path = new_version_dir(self._version_dir(version))
+        df.write.mode("errorifexists").parquet(path)
+        return path
 
     def upsert(self, rows: DataFrame, version: int, initial: DataFrame | None = None,
                replaced_keys: DataFrame | None = None) -> DataFrame:
@@ -59,5 +66,4 @@ class VersionedTable:
             merged = rows
         else:
             merged = previous.join(replaced_keys, self.keys, "left_anti").unionByName(rows)
-        self.write(merged, version)
-        return self.spark.read.parquet(self._path(version))
+        return self.spark.read.parquet(self.write(merged, version))

@@ -13,10 +13,11 @@ def test_price_and_listing_files(spark, data_root, scratch):
     folder = str(data_root / "sf0.001")
     price_lines = read_price_lines(spark, folder)
     listing_lines = read_listing_lines(spark, folder)
-    prices_path, comma_path, semi_path = (str(scratch / n) for n in ("price_file", "comma_file", "semi_file"))
-    sinks.write_lines(price_lines.orderBy("line_id"), prices_path)
-    sinks.write_lines(listing_lines.where(F.col("dialect") == "comma").orderBy("line_id"), comma_path)
-    sinks.write_lines(listing_lines.where(F.col("dialect") == "semicolon").orderBy("line_id"), semi_path)
+    prices_path = sinks.write_lines(price_lines.orderBy("line_id"), str(scratch / "price_file"))
+    comma_path = sinks.write_lines(listing_lines.where(F.col("dialect") == "comma").orderBy("line_id"),
+                                   str(scratch / "comma_file"))
+    semi_path = sinks.write_lines(listing_lines.where(F.col("dialect") == "semicolon").orderBy("line_id"),
+                                  str(scratch / "semi_file"))
     assert same_rows(files.read_price_file(spark, prices_path).collect(),
                      price_text.parse_price_lines(price_lines).collect())
     assert same_rows(files.read_listing_file(spark, comma_path, "comma").collect(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrends import queries as named
 from pricetrends.plans import jobs, trends
-from pricetrends.session import replace_table
+from pricetrends.session import latest_version, replace_table
 from pricetrends.sources import exports, json_records, sinks
 from pricetrends.sources.listing_text import scan_companies_csv, scan_companies_semicolon
 from pricetrends.sources.price_text import parse_price_lines
@@ -35,7 +35,7 @@ def test_ticker_report_job_writes_ordered_hive_lines(spark, scratch, folder):
     back = jobs.ticker_report_job(read_price_lines(spark, folder), out)
     expected = tickers.ticker_summary(parse_price_lines(read_price_lines(spark, folder))).collect()
     assert same_rows(back.collect(), expected)
-    lines = _part_lines(out)
+    lines = _part_lines(latest_version(spark, out))
     assert [l.split("\x01")[0] for l in lines] == [r.ticker for r in expected]
 
 
@@ -55,7 +55,7 @@ def test_same_trend_job_lines(spark, scratch, folder):
     want = [(i + 1, "[" + ", ".join(g.names) + "]->{" + ", ".join(
         f"{y}:{c}%" for y, c in zip((2016, 2017, 2018), g.signature)) + "}") for i, g in enumerate(groups)]
     assert sorted(tuple(r) for r in back.collect()) == want
-    assert _part_lines(out) == [w[1] for w in want]
+    assert _part_lines(latest_version(spark, out)) == [w[1] for w in want]
 
 
 def test_same_trend_hive_job_export(spark, scratch, folder):
@@ -70,9 +70,9 @@ def test_same_trend_hive_job_export(spark, scratch, folder):
 def test_json_round_trip(spark, scratch, folder):
     out = str(scratch / "json")
     encoded = json_records.json_encode_records(read_prices(spark, folder), read_companies(spark, folder), out)
-    decoded = json_records.decode_records(sinks.read_lines(spark, out))
+    decoded = json_records.decode_records(sinks.read_lines(spark, latest_version(spark, out)))
     assert same_rows(decoded.withColumn("date", F.col("date").cast("string")).collect(), encoded.collect())
-    first = _part_lines(out)[0]
+    first = _part_lines(latest_version(spark, out))[0]
     assert first.startswith('{"ticker":') and '"name":{"name":' in first
 
 
@@ -89,12 +89,22 @@ def test_json_decode_tolerates_bad_lines(spark):
 def test_regroup_export_equals_summed_groups(spark, scratch, folder):
     prices, companies = read_prices(spark, folder), read_companies(spark, folder)
     labels = trends.summed_trend_labels(prices, companies)
-    path = str(scratch / "export")
-    sinks.write_lines(labels.select(F.concat("name", F.lit("\\"), "label").alias("line")), path)
+    path = sinks.write_lines(labels.select(F.concat("name", F.lit("\\"), "label").alias("line")),
+                             str(scratch / "export"))
     regrouped = exports.read_trend_export(spark, path)
     assert same_rows(regrouped.collect(), trends.same_trend_groups_summed(prices, companies).collect(), ordered=True)
 
 
+def test_rerun_publishes_a_new_version_and_keeps_the_old(spark, scratch, folder):
+    out = str(scratch / "rerun_report")
+    first = jobs.ticker_report_job(read_price_lines(spark, folder), out).collect()
+    second = jobs.ticker_report_job(read_price_lines(spark, folder), out).collect()
+    from pricetrends.session import finished_versions
+    versions = finished_versions(spark, out)
+    assert len(versions) == 2 and latest_version(spark, out) == versions[-1]
+    assert same_rows(first, second)
+
+
 def test_replace_table_twice_gives_same_rows(spark):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     replace_table(df, "replace_check")

@@ -14,8 +14,7 @@ from tests.helpers import same_rows
 def layouts(spark, data_root, scratch):
     folder = str(data_root / "sf0.01")
     flat = read_prices(spark, folder)
-    path = str(scratch / "prices_by_year")
-    stored.write_prices_by_year(flat, path)
+    path = stored.write_prices_by_year(flat, str(scratch / "prices_by_year"))
     return flat, read_prices_folder(spark, path), read_companies(spark, folder)
 
 

@@ -25,7 +25,7 @@ def _stage(df, folder, parts):
     """Write ``df`` as ``parts`` files in a random order of rows, one sub-run per part."""
     tagged = df.withColumn("_part", (F.abs(F.hash(*df.columns, F.rand(seed=11))) % parts))
     for p in range(parts):
-        tagged.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={p}")
+        tagged.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/part={p}")
 
 
 def _arrive(spark, staged, inbox, parts):
