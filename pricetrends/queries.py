@@ -25,10 +25,15 @@ from pricetrends.sources.tables import (
 from pricetrends.streaming import reports as streams
 
 
+# Bumped whenever the stored stream state changes shape, so progress kept
+# in an older shape is never read as if it were current.
+_STATE_LAYOUT = "state-v2"
+
+
 def _run_dir(spark: SparkSession, name: str, folder: str) -> str:
     """A per-input folder for a job's output and progress, under the shared folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/runs/{name}/{tag}"
+    return f"{shared_dir(spark)}/runs/{_STATE_LAYOUT}/{name}/{tag}"
 
 
 def _table_glob(folder: str, name: str) -> str:

@@ -54,6 +54,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries (files and folders) directly under ``path``."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _fs_and_path(spark, path)
     return bool(fs.exists(hadoop_path))

@@ -33,7 +33,7 @@ from pricetrends.plans.sectors import year_trends_from_summaries
 from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
 from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
-from pricetrends.session import latest_version, new_version_dir
+from pricetrends.session import latest_version, list_names, new_version_dir
 from pricetrends.streaming.state import VersionedTable
 
 
@@ -62,6 +62,18 @@ def run_to_end(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
+def _committed_batches(spark: SparkSession, root: str) -> int:
+    return len([n for n in list_names(spark, f"{root}/checkpoint/commits") if n.isdigit()])
+
+
+def _state_or_fail(spark: SparkSession, state: VersionedTable, root: str) -> DataFrame | None:
+    """The latest state; an error (not an empty result) if batches were committed without state."""
+    latest = state.read()
+    if latest is None and _committed_batches(spark, root) > 0:
+        raise RuntimeError(f"stream under {root} has committed batches but no finished state version")
+    return latest
+
+
 def _ensure_base(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The starting table stored under ``base``, built once (a finished earlier build is reused)."""
     path = latest_version(spark, base)
@@ -99,7 +111,7 @@ def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEF
         result.write(_ticker_report(table).orderBy(*summary_order()), batch_id)
 
     run_to_end(per_ticker, root, on_batch)
-    latest = state.read()
+    latest = _state_or_fail(spark, state, root)
     return _ticker_report(latest if latest is not None else _empty(spark, per_ticker))
 
 
@@ -122,7 +134,7 @@ def stream_sector_year_trends(spark: SparkSession, source: str, companies: DataF
         result.write(year_trends_from_summaries(table, companies, "sector", since_year), batch_id)
 
     run_to_end(summaries, root, on_batch)
-    latest = state.read()
+    latest = _state_or_fail(spark, state, root)
     latest = latest if latest is not None else _empty(spark, summaries)
     return year_trends_from_summaries(latest, companies, "sector", since_year)
 
@@ -146,7 +158,7 @@ def stream_same_trend_groups(spark: SparkSession, source: str, companies: DataFr
         result.write(groups_from_ticker_endpoints(table, companies, years), batch_id)
 
     run_to_end(per_ticker, root, on_batch)
-    latest = state.read()
+    latest = _state_or_fail(spark, state, root)
     latest = latest if latest is not None else _empty(spark, per_ticker)
     return groups_from_ticker_endpoints(latest, companies, years)
 
@@ -172,7 +184,7 @@ def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_s
         state.upsert(merged, batch_id, initial=base)
 
     run_to_end(running, root, on_batch)
-    latest = state.read()
+    latest = _state_or_fail(spark, state, root)
     return (latest if latest is not None else base).select(*SUMMARY_COLUMNS)
 
 
@@ -194,7 +206,7 @@ def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source:
         state.upsert(batch, batch_id)
 
     run_to_end(winners, root, on_batch)
-    latest = state.read()
+    latest = _state_or_fail(spark, state, root)
     merged = prices.select(*PRICE_COLUMNS) if latest is None else apply_updates(prices, latest)
     path = new_version_dir(f"{root}/merged")
     merged.write.mode("errorifexists").parquet(path)
@@ -237,5 +249,5 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
 
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
     run_to_end(updates, root, on_batch, output_mode="append")
-    latest = summary_state.read()
+    latest = _state_or_fail(spark, summary_state, root)
     return year_trends_from_summaries(latest if latest is not None else base, companies, "sector", since_year)
