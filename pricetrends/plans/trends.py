@@ -56,9 +56,19 @@ def groups_from_ticker_endpoints(per_ticker: DataFrame, companies: DataFrame, ye
 
 
 def company_year_change(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS,
-                        rounding: str = "half_even") -> DataFrame:
-    """Whole-number yearly change per company under the ordered rule."""
-    ends = company_year_endpoints(prices, companies, years)
+                        rounding: str = "half_even", endpoints: str = "ordered") -> DataFrame:
+    """Whole-number yearly change per company.
+
+    ``endpoints`` is ``"ordered"`` (first and last row by date, ticker,
+    close) or ``"sum"`` (closes summed over all rows on the first and last
+    day); ``rounding`` is ``"half_even"`` or ``"half_up"``.
+    """
+    if endpoints == "sum":
+        ends = company_year_endpoint_sums(prices, companies, years)
+    elif endpoints == "ordered":
+        ends = company_year_endpoints(prices, companies, years)
+    else:
+        raise ValueError(f"unknown endpoint rule {endpoints!r}")
     return ends.select("name", "year", whole_change("first_close", "last_close", rounding).alias("pct_change"))
 
 
@@ -90,8 +100,7 @@ def company_year_endpoint_sums(prices: DataFrame, companies: DataFrame, years=DE
 def company_year_change_summed(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS,
                                rounding: str = "half_up") -> DataFrame:
     """Whole-number yearly change per company from closes summed on its first and last day."""
-    sums = company_year_endpoint_sums(prices, companies, years)
-    return sums.select("name", "year", whole_change("first_close", "last_close", rounding).alias("pct_change"))
+    return company_year_change(prices, companies, years, rounding, endpoints="sum")
 
 
 def trend_signature(changes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
@@ -107,8 +116,10 @@ def trend_signature(changes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
             .select("name", F.transform("by_year", lambda x: x["pct_change"]).alias("signature")))
 
 
-def company_trend_signature(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
-    return trend_signature(company_year_change(prices, companies, years), years)
+def company_trend_signature(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS,
+                            rounding: str = "half_even", endpoints: str = "ordered") -> DataFrame:
+    """One row per company with a change in every year, its changes in year order."""
+    return trend_signature(company_year_change(prices, companies, years, rounding, endpoints), years)
 
 
 def company_year_change_wide(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
@@ -134,9 +145,10 @@ def group_by_signature(signatures: DataFrame) -> DataFrame:
             .orderBy(F.desc("n_companies"), F.asc("signature")))
 
 
-def same_trend_groups(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+def same_trend_groups(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS,
+                      rounding: str = "half_even", endpoints: str = "ordered") -> DataFrame:
     """Job 3: companies whose rounded changes in every year are equal, largest group first."""
-    return group_by_signature(company_trend_signature(prices, companies, years))
+    return group_by_signature(company_trend_signature(prices, companies, years, rounding, endpoints))
 
 
 def group_by_label(labelled: DataFrame) -> DataFrame:

@@ -141,3 +141,15 @@ def test_price_scan_is_pruned_and_filtered(spark, folder, query):
     assert len(scans) == 1, plan
     assert "GreaterThanOrEqual(date" in scans[0]
     assert "adj_close" not in scans[0] and "high" not in scans[0]
+
+
+@pytest.mark.parametrize("query", [named.ticker_summary, named.sector_year_trends, named.same_trend_groups,
+                                   named.duplicate_price_keys, named.approx_median_close_by_sector_year])
+def test_daily_rows_are_aggregated_before_the_first_exchange(spark, folder, query):
+    plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = max(i for i, l in enumerate(lines) if "FileScan" in l and "prices.parquet" in l)
+    above = [l for l in lines[:scan] if "Exchange" in l or "partial_" in l or "Aggregate" in l]
+    # Reading the plan bottom-up from the price scan, an aggregate comes before any exchange.
+    nearest = above[-1]
+    assert "Aggregate" in nearest and "Exchange" not in nearest, plan

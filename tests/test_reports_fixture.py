@@ -132,3 +132,19 @@ def test_empty_input(spark, companies):
     empty = spark.createDataFrame([], PRICES)
     assert tickers.ticker_summary(empty).count() == 0
     assert trends.same_trend_groups(empty, companies).count() == 0
+
+
+def test_any_number_of_years_and_both_rules(prices, companies):
+    years = (2016, 2017)
+    ordered = {r.name: list(r.signature) for r in trends.company_trend_signature(prices, companies, years).collect()}
+    assert ordered == {"ALPHA, INC.": [10, 0], "BETA&#39;S MART, INC.": [10, 0], "GAMMA CORP": [200, 0]}
+    summed = {r.name: list(r.signature)
+              for r in trends.company_trend_signature(prices, companies, years, "half_up", "sum").collect()}
+    assert summed["GAMMA CORP"] == [25, 0]
+    four = trends.same_trend_groups(prices, companies, (2008, 2016, 2017, 2018)).collect()
+    # Only ALPHA trades in 2008, so it is the one complete company over four years.
+    assert [(list(r.signature), list(r.names)) for r in four] == [([0, 10, 0, 2], ["ALPHA, INC."])]
+    labels = trends.company_trend_label(prices, companies, years).collect()
+    assert {r.name: r.label for r in labels}["GAMMA CORP"] == "2016:200%, 2017:0%"
+    with pytest.raises(ValueError):
+        trends.company_year_change(prices, companies, years, endpoints="median")

@@ -207,3 +207,16 @@ def test_price_parse_matches_plain_reader_on_table(spark, data_root):
     got = sorted(map(tuple, price_text.parse_price_lines(lines).collect()), key=repr)
     want = sorted((t for t in (plain_price_parse(r.line) for r in lines.collect()) if t), key=repr)
     assert got == want
+
+
+def test_listing_quarantine_on_table_with_bad_lines(spark, data_root):
+    lines = read_listing_lines(spark, str(data_root / "sf0.1"))
+    got = sorted(r.line_id for r in listing_text.bad_listing_lines(lines).collect())
+    want = []
+    for r in lines.collect():
+        if not r.line.strip():
+            continue
+        fields = plain_split(r.line, "," if r.dialect == "comma" else ";")
+        if fields is None or len(fields) != 5:
+            want.append(r.line_id)
+    assert got == sorted(want) and got
