@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pricetrends.plans.trends import COMPANY_TREND_SIGNATURE_SQL
 from pricetrends.session import cut_lineage
+from pricetrends.sources.listing_text import SCAN_COMPANIES_CSV_SQL
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -91,3 +93,33 @@ def trend_neighbor_components(signatures: DataFrame, dims: int) -> DataFrame:
     per_comp = named.groupBy("component").agg(F.min("name").alias("cluster"),
                                                F.count(F.lit(1)).alias("cluster_size"))
     return named.join(per_comp, "component").select("name", "cluster", "cluster_size")
+
+
+def _components_sql(pairs: str) -> str:
+    return f"""
+WITH RECURSIVE
+p AS (SELECT DISTINCT ticker, name FROM ({pairs}) AS q WHERE ticker IS NOT NULL AND name IS NOT NULL),
+tt AS (SELECT DISTINCT a.ticker AS t1, b.ticker AS t2 FROM p a JOIN p b ON a.name = b.name),
+r(t1, t2) AS (SELECT t1, t2 FROM tt UNION SELECT r.t1, tt.t2 FROM r JOIN tt ON r.t2 = tt.t1),
+root AS (SELECT t1 AS ticker, min(t2) AS root FROM r GROUP BY t1),
+tick AS (SELECT root, count(*) AS n_tickers FROM root GROUP BY root),
+nm AS (SELECT root.root, min(p.name) AS entity, count(DISTINCT p.name) AS n_names
+       FROM root JOIN p ON p.ticker = root.ticker GROUP BY root.root)
+SELECT root.ticker, nm.entity, tick.n_tickers, nm.n_names
+FROM root JOIN tick ON root.root = tick.root JOIN nm ON root.root = nm.root
+"""
+
+
+LISTING_IDENTITY_COMPONENTS_SQL = _components_sql(
+    f"SELECT ticker, name FROM companies UNION ALL SELECT ticker, name FROM ({SCAN_COMPANIES_CSV_SQL})")
+
+TREND_NEIGHBOR_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+s AS ({COMPANY_TREND_SIGNATURE_SQL}),
+e AS (SELECT a.name AS n1, b.name AS n2 FROM s a JOIN s b
+      ON abs(a.signature[1] - b.signature[1]) <= 1 AND abs(a.signature[2] - b.signature[2]) <= 1
+     AND abs(a.signature[3] - b.signature[3]) <= 1),
+r(n1, n2) AS (SELECT n1, n2 FROM e UNION SELECT r.n1, e.n2 FROM r JOIN e ON r.n2 = e.n1),
+c AS (SELECT n1 AS name, min(n2) AS cluster FROM r GROUP BY n1)
+SELECT name, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM c
+"""

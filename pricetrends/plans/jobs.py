@@ -16,7 +16,9 @@ from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.plans import sectors, tickers, trends
 from pricetrends.session import new_version_dir
 from pricetrends.sources import price_text, sinks
-from pricetrends.sources.listing_text import scan_companies_csv, scan_companies_semicolon
+from pricetrends.sources.listing_text import (
+    SCAN_COMPANIES_CSV_SQL, SCAN_COMPANIES_SEMICOLON_SQL, scan_companies_csv, scan_companies_semicolon,
+)
 from pricetrends.sources.price_text import parse_price_lines
 
 TICKER_REPORT = T.StructType([
@@ -118,3 +120,28 @@ SELECT 'sector_year_trends', (SELECT count(*) FROM ({sectors.SECTOR_YEAR_TRENDS_
 UNION ALL
 SELECT 'same_trend_groups', (SELECT count(*) FROM ({trends.SAME_TREND_GROUPS_SQL}))
 """
+
+_TEXT_INPUTS_SEMICOLON = f"""
+WITH prices AS ({price_text.PRICES_LOAD_TABLE_SQL}),
+companies AS ({SCAN_COMPANIES_SEMICOLON_SQL})"""
+
+_TEXT_INPUTS_COMMA = f"""
+WITH prices AS ({price_text.PRICES_LOAD_TABLE_SQL}),
+companies AS ({SCAN_COMPANIES_CSV_SQL})"""
+
+SECTOR_TRENDS_JOB_SQL = f"""{_TEXT_INPUTS_SEMICOLON}
+SELECT * FROM ({sectors.SECTOR_YEAR_TRENDS_SQL})
+"""
+
+SAME_TREND_JOB_SQL = f"""{_TEXT_INPUTS_COMMA},
+g AS ({trends.SAME_TREND_GROUPS_SQL})
+SELECT row_number() OVER (ORDER BY n_companies DESC, signature) AS line_no,
+       '[' || array_to_string(names, ', ') || ']->{{2016:' || signature[1] || '%, 2017:' || signature[2]
+           || '%, 2018:' || signature[3] || '%}}' AS line
+FROM g
+"""
+
+SAME_TREND_HIVE_JOB_SQL = f"""{_TEXT_INPUTS_COMMA},
+g AS ({trends.SAME_TREND_GROUPS_SUMMED_SQL})
+SELECT array_to_string(names, chr(2)) AS names_text, label FROM g
+"""

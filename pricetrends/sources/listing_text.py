@@ -73,3 +73,47 @@ def companies_load_table(lines: DataFrame, table: str = "companies_loaded") -> D
     """Drop and recreate ``table`` with the rows of the quoted comma listing file."""
     replace_table(scan_companies_csv(lines), table)
     return lines.sparkSession.table(table)
+
+
+def _field_sql(sep: str) -> str:
+    return f'("(?:[^"]|"")*"|[^{sep}"]*)'
+
+
+def _unquote_sql(expr: str) -> str:
+    return f"""CASE WHEN {expr} LIKE '"%' THEN replace(substr({expr}, 2, length({expr}) - 2), '""', '"') ELSE {expr} END"""
+
+
+def _listing_sql(dialect: str) -> str:
+    sep = DIALECT_SEPARATORS[dialect]
+    pattern = "^" + sep.join([_field_sql(sep)] * 5) + "$"
+    fields = ", ".join(f"{_unquote_sql(f'regexp_extract(line, {chr(39)}{pattern}{chr(39)}, {i + 1})')} AS {name}"
+                       for i, name in enumerate(LISTING_FIELDS))
+    header = " AND ".join(f"{name} = '{name}'" for name in LISTING_FIELDS)
+    skip_header = f"WHERE NOT ({header})" if dialect == "comma" else ""
+    return f"""
+SELECT ticker, exchange, name, sector, industry FROM (
+  SELECT line_id, {fields} FROM listing_lines
+  WHERE dialect = '{dialect}' AND NOT regexp_full_match(line, '\\s*') AND regexp_full_match(line, '{pattern}')
+) {skip_header}
+ORDER BY line_id
+"""
+
+
+SCAN_COMPANIES_CSV_SQL = _listing_sql("comma")
+SCAN_COMPANIES_SEMICOLON_SQL = _listing_sql("semicolon")
+
+
+def _bad_lines_sql() -> str:
+    conds = []
+    for dialect, sep in DIALECT_SEPARATORS.items():
+        pattern = "^" + sep.join([_field_sql(sep)] * 5) + "$"
+        conds.append(f"(dialect = '{dialect}' AND regexp_full_match(line, '{pattern}'))")
+    header = '"' + '","'.join(LISTING_FIELDS) + '"'
+    return f"""
+SELECT line_id, dialect, line FROM listing_lines
+WHERE NOT regexp_full_match(line, '\\s*') AND NOT ({' OR '.join(conds)})
+  AND NOT (dialect = 'comma' AND line = '{header}')
+"""
+
+
+LISTING_LINE_QUARANTINE_SQL = _bad_lines_sql()

@@ -6,9 +6,9 @@ import pytest
 
 from pricetrends import queries as named
 from pricetrends.functions import prices
-from pricetrends.operators import dimensions, quality, summaries, upsert
+from pricetrends.operators import dimensions, graph, quality, summaries, upsert
 from pricetrends.plans import jobs, sectors, stored, tickers, trends
-from pricetrends.sources import json_records, price_text
+from pricetrends.sources import json_records, listing_text, price_text
 from tests.helpers import diff, duck, same_rows
 
 CASES = [
@@ -64,6 +64,15 @@ CASES = [
     (named.json_encode_records, json_records.JSON_ENCODE_RECORDS_SQL, False),
     (named.ticker_report_job, jobs.TICKER_REPORT_JOB_SQL, False),
     (named.run_three_reports, jobs.RUN_THREE_REPORTS_SQL, False),
+    (named.sector_trends_job, jobs.SECTOR_TRENDS_JOB_SQL, False),
+    (named.same_trend_job, jobs.SAME_TREND_JOB_SQL, False),
+    (named.same_trend_hive_job, jobs.SAME_TREND_HIVE_JOB_SQL, False),
+    (named.scan_companies_csv, listing_text.SCAN_COMPANIES_CSV_SQL, True),
+    (named.scan_companies_semicolon, listing_text.SCAN_COMPANIES_SEMICOLON_SQL, True),
+    (named.companies_load_table, listing_text.SCAN_COMPANIES_CSV_SQL, False),
+    (named.listing_line_quarantine, listing_text.LISTING_LINE_QUARANTINE_SQL, False),
+    (named.listing_identity_components, graph.LISTING_IDENTITY_COMPONENTS_SQL, False),
+    (named.trend_neighbor_components, graph.TREND_NEIGHBOR_COMPONENTS_SQL, False),
 ]
 
 
@@ -71,8 +80,6 @@ CASES = [
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, folder_name, query, sql, ordered):
     folder = data_root / folder_name
-    if not folder.exists():
-        folder = data_root.parent / folder_name
     if not folder.exists():
         pytest.skip(f"no {folder_name} tables")
     actual = query(spark, str(folder)).collect()
