@@ -238,3 +238,36 @@ SELECT year, rank, sector, avg_pct_change,
        CASE WHEN py = year - 1 THEN pr - rank END AS rank_change
 FROM l
 """
+
+
+def ticker_relative_strength(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Each ticker's within-year change against its sector's mean change that year.
+
+    ``relative_change`` = ticker change minus the sector mean (tickers with a
+    defined change); ``rank_in_sector`` orders the sector's tickers by it,
+    1 = strongest, ties by ticker.  A ticker listed in two sectors appears in
+    both.  The windows run over one row per ticker and year.
+    """
+    joined = _joined_summaries(prices, companies, since, "sector")
+    changes = joined.select("sector", "year", "ticker", pct_change("first_close", "last_close").alias("pct_change"))
+    changes = changes.where(F.col("pct_change").isNotNull())
+    group = Window.partitionBy("sector", "year")
+    with_mean = changes.withColumn("sector_mean", F.avg("pct_change").over(group))
+    relative = with_mean.withColumn("relative_change", F.col("pct_change") - F.col("sector_mean"))
+    ranked = relative.withColumn("rank_in_sector", F.row_number().over(
+        group.orderBy(F.desc("relative_change"), F.asc("ticker"))))
+    return ranked.select("sector", "year", "ticker", "pct_change", "sector_mean", "relative_change", "rank_in_sector")
+
+
+TICKER_RELATIVE_STRENGTH_SQL = f"""
+WITH v AS ({_VALID_SINCE}),
+d AS (SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND sector IS NOT NULL),
+c AS ({_TICKER_YEAR_CHANGES}),
+j AS (SELECT d.sector, c.year, c.ticker, c.pct_change FROM c JOIN d ON c.ticker = d.ticker
+      WHERE c.pct_change IS NOT NULL),
+m AS (SELECT *, avg(pct_change) OVER (PARTITION BY sector, year) AS sector_mean FROM j)
+SELECT sector, year, ticker, pct_change, sector_mean, pct_change - sector_mean AS relative_change,
+       CAST(row_number() OVER (PARTITION BY sector, year ORDER BY pct_change - sector_mean DESC, ticker) AS INTEGER)
+           AS rank_in_sector
+FROM m
+"""

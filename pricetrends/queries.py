@@ -365,3 +365,7 @@ def company_trend_persistence(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_rotation(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def ticker_relative_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.ticker_relative_strength(read_prices(spark, folder), read_companies(spark, folder))

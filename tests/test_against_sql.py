@@ -24,6 +24,7 @@ CASES = [
     (named.ticker_year_drawdown, tickers.TICKER_YEAR_DRAWDOWN_SQL, False),
     (named.sector_year_breadth, sectors.SECTOR_YEAR_BREADTH_SQL, False),
     (named.sector_rotation, sectors.SECTOR_ROTATION_SQL, False),
+    (named.ticker_relative_strength, sectors.TICKER_RELATIVE_STRENGTH_SQL, False),
     (named.ticker_year_close_series, summaries.TICKER_YEAR_CLOSE_SERIES_SQL, False),
     (named.prices_after, prices.PRICES_AFTER_SQL, False),
     (named.sector_year_trends, sectors.SECTOR_YEAR_TRENDS_SQL, False),
