@@ -42,26 +42,27 @@ def after(day) -> Column:
     return F.col("date") > F.lit(as_date(day))
 
 
+def year_ranges(years) -> list[tuple[int, int]]:
+    """Consecutive years merged into ``(first, last)`` ranges: 2008, 2016, 2017 -> (2008, 2008), (2016, 2017)."""
+    ranges: list[tuple[int, int]] = []
+    for y in sorted({int(y) for y in years}):
+        if ranges and y == ranges[-1][1] + 1:
+            ranges[-1] = (ranges[-1][0], y)
+        else:
+            ranges.append((y, y))
+    return ranges
+
+
 def in_years(years) -> Column:
     """Rows dated inside the given calendar years, 1 January and 31 December included.
 
     Expressed as date ranges so the bounds are pushed to the scan.
     """
-    years = sorted(set(int(y) for y in years))
-    cond = None
-    # Merge consecutive years into one range.
-    start = prev = years[0]
-    ranges = []
-    for y in years[1:]:
-        if y == prev + 1:
-            prev = y
-            continue
-        ranges.append((start, prev))
-        start = prev = y
-    ranges.append((start, prev))
-    for first, last in ranges:
-        part = F.col("date").between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31)))
-        cond = part if cond is None else (cond | part)
+    parts = [F.col("date").between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31)))
+             for first, last in year_ranges(years)]
+    cond = parts[0]
+    for part in parts[1:]:
+        cond = cond | part
     return cond
 
 
