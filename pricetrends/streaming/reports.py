@@ -5,14 +5,16 @@ number of micro-batches; no row is dropped for lateness, so there is no
 watermark.  Each report keeps its state in two places:
 
 * Spark's state store (through the query checkpoint) holds the running
-  aggregate per key, emitted in ``update`` mode for the keys a batch touched;
-* a :class:`~pricetrends.streaming.state.VersionedTable` holds the current
-  aggregate per key, replaced key by key for each batch, and the derived
-  result table is written as a new version from it.  Nothing is deleted.
-
-A restart resumes from the checkpoint; a replayed batch rebuilds the same
-version, so nothing is counted twice.  The final result equals the batch
-report over all rows.
+  aggregate per key and emits, in ``update`` mode, the keys a batch changed;
+* a :class:`~pricetrends.streaming.state.BatchLog` records those emitted
+  rows batch by batch, so writing a batch costs in proportion to the keys it
+  touched.
+
+When the available input has been processed the current state (latest row
+per key) is read from the log and the result table is published as a new
+version folder.  A restart resumes from the checkpoint; a replayed batch
+writes the same log entry again, so nothing is counted twice.  The final
+result equals the batch report over all rows.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
 from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
 from pricetrends.session import latest_version, list_names, new_version_dir
-from pricetrends.streaming.state import VersionedTable
+from pricetrends.streaming.state import BatchLog
 
 
 def read_stream(spark: SparkSession, source: str, schema=PRICES, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,12 +68,18 @@ def _committed_batches(spark: SparkSession, root: str) -> int:
     return len([n for n in list_names(spark, f"{root}/checkpoint/commits") if n.isdigit()])
 
 
-def _state_or_fail(spark: SparkSession, state: VersionedTable, root: str) -> DataFrame | None:
-    """The latest state; an error (not an empty result) if batches were committed without state."""
-    latest = state.read()
-    if latest is None and _committed_batches(spark, root) > 0:
-        raise RuntimeError(f"stream under {root} has committed batches but no finished state version")
-    return latest
+def _current_or_fail(spark: SparkSession, log: BatchLog, root: str, initial: DataFrame | None = None):
+    """The current state; an error (not an empty result) if batches were committed without a log."""
+    if not log.batches() and _committed_batches(spark, root) > 0:
+        raise RuntimeError(f"stream under {root} has committed batches but no finished log entry")
+    return log.current(initial)
+
+
+def _publish(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as a new version folder under ``base`` and return it read back."""
+    path = new_version_dir(base)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _ensure_base(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -87,6 +95,12 @@ def _empty(spark: SparkSession, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema)
 
 
+def _keep_running(log: BatchLog) -> Callable[[DataFrame, int], None]:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+    return on_batch
+
+
 # -- job 1 ----------------------------------------------------------------
 
 def _ticker_report(per_ticker: DataFrame) -> DataFrame:
@@ -103,16 +117,11 @@ def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEF
         *endpoint_aggs(), F.min("close").alias("min_close"), F.max("close").alias("max_close"),
         F.coalesce(F.sum("volume"), F.lit(0).cast("long")).alias("sum_volume"),
         F.count("volume").alias("n_volume"))
-    state = VersionedTable(spark, f"{root}/state", ["ticker"])
-    result = VersionedTable(spark, f"{root}/result", [])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = state.upsert(batch, batch_id)
-        result.write(_ticker_report(table).orderBy(*summary_order()), batch_id)
-
-    run_to_end(per_ticker, root, on_batch)
-    latest = _state_or_fail(spark, state, root)
-    return _ticker_report(latest if latest is not None else _empty(spark, per_ticker))
+    log = BatchLog(spark, f"{root}/state", ["ticker"])
+    run_to_end(per_ticker, root, _keep_running(log))
+    state = _current_or_fail(spark, log, root)
+    state = state if state is not None else _empty(spark, per_ticker)
+    return _publish(_ticker_report(state).orderBy(*summary_order()), f"{root}/result")
 
 
 # -- job 2 ----------------------------------------------------------------
@@ -125,18 +134,12 @@ def stream_sector_year_trends(spark: SparkSession, source: str, companies: DataF
     """
     rows = rows_since(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), since)
     summaries = with_year(rows).groupBy("ticker", "year").agg(*summary_aggs())
-    state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
-    result = VersionedTable(spark, f"{root}/result", [])
+    log = BatchLog(spark, f"{root}/state", ["ticker", "year"])
+    run_to_end(summaries, root, _keep_running(log))
+    state = _current_or_fail(spark, log, root)
+    state = state if state is not None else _empty(spark, summaries)
     since_year = int(str(since)[:4])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = state.upsert(batch, batch_id)
-        result.write(year_trends_from_summaries(table, companies, "sector", since_year), batch_id)
-
-    run_to_end(summaries, root, on_batch)
-    latest = _state_or_fail(spark, state, root)
-    latest = latest if latest is not None else _empty(spark, summaries)
-    return year_trends_from_summaries(latest, companies, "sector", since_year)
+    return _publish(year_trends_from_summaries(state, companies, "sector", since_year), f"{root}/result")
 
 
 # -- job 3 ----------------------------------------------------------------
@@ -150,42 +153,37 @@ def stream_same_trend_groups(spark: SparkSession, source: str, companies: DataFr
     """
     rows = rows_in_years(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), years)
     per_ticker = with_year(rows).groupBy("ticker", "year").agg(*endpoint_aggs())
-    state = VersionedTable(spark, f"{root}/state", ["ticker", "year"])
-    result = VersionedTable(spark, f"{root}/result", [])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = state.upsert(batch, batch_id)
-        result.write(groups_from_ticker_endpoints(table, companies, years), batch_id)
-
-    run_to_end(per_ticker, root, on_batch)
-    latest = _state_or_fail(spark, state, root)
-    latest = latest if latest is not None else _empty(spark, per_ticker)
-    return groups_from_ticker_endpoints(latest, companies, years)
+    log = BatchLog(spark, f"{root}/state", ["ticker", "year"])
+    run_to_end(per_ticker, root, _keep_running(log))
+    state = _current_or_fail(spark, log, root)
+    state = state if state is not None else _empty(spark, per_ticker)
+    return _publish(groups_from_ticker_endpoints(state, companies, years), f"{root}/result")
 
 
 # -- stored summary fed by the update feed ----------------------------------
 
 def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_source: str, root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored ticker-year summary, updated in place as update rows stream in as extra rows.
+    """The stored ticker-year summary, updated key by key as update rows stream in as extra rows.
 
-    The summary of ``prices`` is stored once; each batch merges the running
-    summary of the streamed rows into the touched ticker-years only.
+    The summary of ``prices`` is stored once; each batch writes the merged
+    summary of only the ticker-years it touched (stored rows plus the running
+    summary of the streamed rows).
     """
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
     extra = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger).select(*PRICE_COLUMNS)
     running = with_year(valid_prices(extra)).groupBy("ticker", "year").agg(*summary_aggs())
     keys = ["ticker", "year"]
-    state = VersionedTable(spark, f"{root}/state", keys)
+    log = BatchLog(spark, f"{root}/state", keys)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched_base = base.join(batch.select(*keys), keys, "left_semi")
         merged = merge_summaries(touched_base.unionByName(batch.select(*SUMMARY_COLUMNS))).select(*SUMMARY_COLUMNS)
-        state.upsert(merged, batch_id, initial=base)
+        log.append(merged, batch_id)
 
     run_to_end(running, root, on_batch)
-    latest = _state_or_fail(spark, state, root)
-    return (latest if latest is not None else base).select(*SUMMARY_COLUMNS)
+    state = _current_or_fail(spark, log, root, initial=base)
+    return _publish(state.select(*SUMMARY_COLUMNS), f"{root}/result")
 
 
 # -- price table fed by the update feed ------------------------------------
@@ -195,22 +193,16 @@ def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source:
     """Apply the streamed update feed to the price table, newest correction winning per key.
 
     The stream keeps the winning update per ``(ticker, date)``; the merged
-    price table (untouched rows plus winners) is written when the available
-    input has been processed.
+    price table (untouched rows plus winners) is published when the
+    available input has been processed.
     """
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
     winners = latest_updates(updates)
-    state = VersionedTable(spark, f"{root}/winners", ["ticker", "date"])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch, batch_id)
-
-    run_to_end(winners, root, on_batch)
-    latest = _state_or_fail(spark, state, root)
-    merged = prices.select(*PRICE_COLUMNS) if latest is None else apply_updates(prices, latest)
-    path = new_version_dir(f"{root}/merged")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
+    run_to_end(winners, root, _keep_running(log))
+    state = _current_or_fail(spark, log, root)
+    merged = prices.select(*PRICE_COLUMNS) if state is None else apply_updates(prices, state)
+    return _publish(merged, f"{root}/merged")
 
 
 # -- job 2 kept current under corrections -------------------------------------
@@ -220,34 +212,36 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Sector-year trends kept equal to a full rerun on the merged prices, batch by batch.
 
-    For each batch of corrections: the stored winners per ``(ticker, date)``
-    are updated; only the ticker-years the batch touches are re-summarised
-    from their daily rows with all winners applied; the stored ticker-year
-    summary is updated for those keys; the trends are recomputed from it.
+    For each batch of corrections: the winning update per ``(ticker, date)``
+    is updated for the keys the batch touches; only the ticker-years the batch
+    touches are re-summarised from their daily rows with all winners applied;
+    the stored ticker-year summary is updated for those keys (a ticker-year
+    left without valid rows is removed).  The trends are computed from the
+    stored summary.
     """
     keys = ["ticker", "year"]
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
-    winners_state = VersionedTable(spark, f"{root}/winners", ["ticker", "date"])
-    summary_state = VersionedTable(spark, f"{root}/summary", keys)
-    result = VersionedTable(spark, f"{root}/result", [])
-    since_year = int(str(since)[:4])
+    winners_log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
+    summary_log = BatchLog(spark, f"{root}/summary", keys)
     price_rows = with_year(prices.select(*PRICE_COLUMNS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_winners = latest_updates(batch)
-        previous = winners_state.read(before=batch_id)
-        if previous is not None:
-            same_keys = previous.join(batch_winners.select("ticker", "date"), ["ticker", "date"], "left_semi")
+        earlier = winners_log.current(before=batch_id)
+        if earlier is not None:
+            same_keys = earlier.join(batch_winners.select("ticker", "date"), ["ticker", "date"], "left_semi")
             batch_winners = latest_updates(same_keys.unionByName(batch_winners))
-        winners = winners_state.upsert(batch_winners, batch_id)
+        winners_log.append(batch_winners, batch_id)
         touched = with_year(batch_winners).select(*keys).distinct()
+        winners = winners_log.current(before=batch_id + 1)
         touched_rows = price_rows.join(touched, keys, "left_semi").drop("year")
         touched_winners = with_year(winners).join(touched, keys, "left_semi").drop("year")
         refreshed = ticker_year_summary(apply_updates(touched_rows, touched_winners))
-        table = summary_state.upsert(refreshed, batch_id, initial=base, replaced_keys=touched)
-        result.write(year_trends_from_summaries(table, companies, "sector", since_year), batch_id)
+        emptied = touched.join(refreshed.select(*keys), keys, "left_anti")
+        summary_log.append(refreshed, batch_id, deleted_keys=emptied)
 
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
     run_to_end(updates, root, on_batch, output_mode="append")
-    latest = _state_or_fail(spark, summary_state, root)
-    return year_trends_from_summaries(latest if latest is not None else base, companies, "sector", since_year)
+    state = _current_or_fail(spark, summary_log, root, initial=base)
+    since_year = int(str(since)[:4])
+    return _publish(year_trends_from_summaries(state, companies, "sector", since_year), f"{root}/result")

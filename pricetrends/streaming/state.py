@@ -1,69 +1,71 @@
-"""A keyed table kept as numbered versions, one per micro-batch.
+"""Keyed state kept as an append-only log, one entry per micro-batch.
 
-Version ``n`` is written from the latest finished version before ``n`` and
-the rows of batch ``n``.  Every attempt at a version writes its own new
-folder (``v=<n>/<attempt>``) and nothing is ever deleted; a batch replayed
-after a stop rebuilds the same rows from the same inputs, so whichever
-finished attempt a reader picks, nothing is applied twice.  Readers only see
-finished attempts (those with a ``_SUCCESS`` marker).
+Each batch appends only the rows of the keys it changed (the running value of
+each such key), tagged with the batch id; the current state is, per key, the
+row of the highest batch id.  Every attempt at a batch writes its own new
+folder (``b=<batch>/<attempt>``) and nothing is ever deleted: a batch replayed
+after a stop writes the same rows again, and readers take one finished
+attempt per batch, so nothing is applied twice.  Writing a batch costs in
+proportion to the keys it touched, not to the whole state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pricetrends.session import finished_versions, list_dirs, new_version_dir
 
-_PREFIX = "v="
+_PREFIX = "b="
+BATCH = "_batch"
+DELETED = "_deleted"
 
 
-class VersionedTable:
+class BatchLog:
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:020d}"
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.root}/{_PREFIX}{batch_id:020d}"
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(n[len(_PREFIX):]) for n in list_dirs(self.spark, self.root) if n.startswith(_PREFIX))
+    def batches(self, before: int | None = None) -> list[tuple[int, str]]:
+        """``(batch id, finished attempt path)`` of every finished batch, in batch order."""
+        out = []
+        for name in list_dirs(self.spark, self.root):
+            if not name.startswith(_PREFIX):
+                continue
+            batch_id = int(name[len(_PREFIX):])
+            if before is not None and batch_id >= before:
+                continue
+            attempts = finished_versions(self.spark, f"{self.root}/{name}")
+            if attempts:
+                out.append((batch_id, attempts[0]))
+        return sorted(out)
 
-    def path(self, version: int) -> str | None:
-        """A finished attempt of ``version`` (all finished attempts hold the same rows)."""
-        found = finished_versions(self.spark, self._version_dir(version))
-        return found[0] if found else None
+    def append(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None) -> None:
+        """Record the new value of every key in ``rows`` (and the removal of ``deleted_keys``)."""
+        entries = rows.withColumn(DELETED, F.lit(False))
+        if deleted_keys is not None:
+            missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+                       if f.name not in self.keys]
+            tombstones = deleted_keys.select(*self.keys, *missing).withColumn(DELETED, F.lit(True))
+            entries = entries.unionByName(tombstones.select(*entries.columns))
+        path = new_version_dir(self._batch_dir(batch_id))
+        entries.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
-    def latest(self, before: int | None = None) -> int | None:
-        for version in reversed(self._numbers()):
-            if (before is None or version < before) and self.path(version) is not None:
-                return version
-        return None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        version = self.latest(before)
-        return None if version is None else self.spark.read.parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> str:
-        path = new_version_dir(self._version_dir(version))
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def upsert(self, rows: DataFrame, version: int, initial: DataFrame | None = None,
-               replaced_keys: DataFrame | None = None) -> DataFrame:
-        """Write version ``version``: the previous rows with ``rows`` replacing equal keys.
-
-        ``replaced_keys`` (default: the keys of ``rows``) are removed first, so
-        a key can also disappear.  Before the first version, ``initial`` (if
-        any) stands for the previous rows.
-        """
-        previous = self.read(before=version)
-        if previous is None:
-            previous = initial
-        if replaced_keys is None:
-            replaced_keys = rows.select(*self.keys)
-        if previous is None:
-            merged = rows
-        else:
-            merged = previous.join(replaced_keys, self.keys, "left_anti").unionByName(rows)
-        return self.spark.read.parquet(self.write(merged, version))
+    def current(self, initial: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """Per key, the latest logged row (batches before ``before``) over ``initial``."""
+        found = self.batches(before)
+        if not found:
+            return initial
+        log = self.spark.read.parquet(*[path for _, path in found])
+        latest = (log.withColumn("_rank", F.row_number().over(
+                      Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))))
+                  .where(F.col("_rank") == 1))
+        columns = [c for c in log.columns if c not in (BATCH, DELETED)]
+        live = latest.where(~F.col(DELETED)).select(*columns)
+        if initial is None:
+            return live
+        untouched = initial.join(latest.select(*self.keys), self.keys, "left_anti")
+        return untouched.select(*columns).unionByName(live)
