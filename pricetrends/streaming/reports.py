@@ -227,10 +227,9 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_winners = latest_updates(batch)
-        earlier = winners_log.current(before=batch_id)
+        earlier = winners_log.current(before=batch_id, only_keys=batch_winners)
         if earlier is not None:
-            same_keys = earlier.join(batch_winners.select("ticker", "date"), ["ticker", "date"], "left_semi")
-            batch_winners = latest_updates(same_keys.unionByName(batch_winners))
+            batch_winners = latest_updates(earlier.unionByName(batch_winners))
         winners_log.append(batch_winners, batch_id)
         touched = with_year(batch_winners).select(*keys).distinct()
         winners = winners_log.current(before=batch_id + 1)

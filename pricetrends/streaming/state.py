@@ -54,12 +54,19 @@ class BatchLog:
         path = new_version_dir(self._batch_dir(batch_id))
         entries.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
-    def current(self, initial: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
-        """Per key, the latest logged row (batches before ``before``) over ``initial``."""
+    def current(self, initial: DataFrame | None = None, before: int | None = None,
+                only_keys: DataFrame | None = None) -> DataFrame | None:
+        """Per key, the latest logged row (batches before ``before``) over ``initial``.
+
+        ``only_keys`` restricts the answer to those keys; the log is filtered
+        before ranking, so only their history is shuffled.
+        """
         found = self.batches(before)
         if not found:
             return initial
         log = self.spark.read.parquet(*[path for _, path in found])
+        if only_keys is not None:
+            log = log.join(only_keys.select(*self.keys), self.keys, "left_semi")
         latest = (log.withColumn("_rank", F.row_number().over(
                       Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))))
                   .where(F.col("_rank") == 1))
