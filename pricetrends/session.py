@@ -108,10 +108,17 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     The rows are first written in full to a new folder under the shared
     folder; only then is the table dropped and recreated over that folder.
     A run that stops half way therefore leaves the previous table untouched,
-    and a rerun gives the same table.  Dropping never deletes data files,
-    so earlier loads are left for the owner of the storage to expire.
+    and a rerun gives the same table.  The table is always external, so
+    dropping it never deletes data files; earlier loads are left for the
+    owner of the storage to expire.  A managed table of the same name is
+    refused rather than dropped, because dropping it would delete its files.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind == "MANAGED":
+            # Dropping a managed table deletes its files, which this library did not write.
+            raise ValueError(f"{table} is a managed table; choose another name to load into")
     location = f"{shared_dir(spark)}/tables/{table}/{uuid.uuid4().hex}"
     df.write.format(fmt).mode("errorifexists").save(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")

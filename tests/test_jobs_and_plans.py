@@ -105,6 +105,13 @@ def test_rerun_publishes_a_new_version_and_keeps_the_old(spark, scratch, folder)
     assert same_rows(first, second)
 
 
+def test_replace_table_refuses_a_managed_table(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_elsewhere")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(5), "managed_elsewhere")
+    assert spark.table("managed_elsewhere").count() == 3
+
+
 def test_replace_table_twice_gives_same_rows(spark):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     replace_table(df, "replace_check")
