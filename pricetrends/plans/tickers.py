@@ -239,3 +239,41 @@ WITH d AS (
 SELECT ticker, year, fall AS max_drawdown, peak AS peak_close, close AS trough_close, date AS trough_date
 FROM f WHERE rn = 1
 """
+
+
+def ticker_volume_spikes(prices: DataFrame, since=DEFAULT_SINCE, factor: float = 3.0, window_days: int = 20) -> DataFrame:
+    """Trading days whose volume exceeds ``factor`` times the ticker's mean over the previous ``window_days`` days.
+
+    Each day counts once, with the volume of its last row by ``(date, close)``
+    (repeated rows are collapsed per ticker-day before the window, so a
+    window partition holds one row per trading day of a ticker).  Days with
+    fewer than ``window_days`` earlier days with a volume are not judged.
+    """
+    rows = _since(prices, since).where(F.col("volume").isNotNull())
+    days = rows.groupBy("ticker", "date").agg(F.max_by("volume", F.struct("close", "volume")).alias("volume"))
+    trailing = Window.partitionBy("ticker").orderBy("date").rowsBetween(-window_days, -1)
+    marked = days.select(
+        "ticker", "date", "volume",
+        F.avg("volume").over(trailing).alias("trailing_mean"),
+        F.count("volume").over(trailing).alias("n_prior"),
+    )
+    spikes = marked.where((F.col("n_prior") == window_days) & (F.col("volume") > F.lit(factor) * F.col("trailing_mean")))
+    return spikes.select("ticker", "date", "volume", "trailing_mean",
+                         (F.col("volume") / F.col("trailing_mean")).alias("ratio"))
+
+
+TICKER_VOLUME_SPIKES_SQL = """
+WITH v AS (
+  SELECT ticker, date, arg_max(volume, (close, volume)) AS volume FROM prices
+  WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+    AND date >= DATE '2008-01-01'
+  GROUP BY ticker, date
+), m AS (
+  SELECT ticker, date, volume,
+         avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS trailing_mean,
+         count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS n_prior
+  FROM v
+)
+SELECT ticker, date, volume, trailing_mean, volume / trailing_mean AS ratio
+FROM m WHERE n_prior = 20 AND volume > 3.0 * trailing_mean
+"""

@@ -369,3 +369,7 @@ def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticker_relative_strength(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.ticker_relative_strength(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def ticker_volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return tickers.ticker_volume_spikes(read_prices(spark, folder))
