@@ -112,23 +112,35 @@ GROUP BY ticker
 """
 
 
+def _endpoint_pairs(prices: DataFrame, since, extra_aggs: list) -> DataFrame:
+    rows = _since(prices, since).select("ticker", "date", "close", "volume")
+    ends = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                                      *extra_aggs)
+    on_ends = (rows.join(ends, "ticker")
+               .where((F.col("date") == F.col("first_date")) | (F.col("date") == F.col("last_date"))))
+    carried = [c for c in ends.columns if c != "ticker"]
+    per_ticker = on_ends.groupBy("ticker", *carried).agg(
+        F.collect_list(F.when(F.col("date") == F.col("first_date"), F.col("close"))).alias("first_closes"),
+        F.collect_list(F.when(F.col("date") == F.col("last_date"), F.col("close"))).alias("last_closes"),
+    )
+    return (per_ticker
+            .withColumn("first_close", F.explode("first_closes"))
+            .withColumn("last_close", F.explode("last_closes"))
+            .drop("first_closes", "last_closes"))
+
+
 def ticker_endpoint_pairs(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Every row on a ticker's first day paired with every row on its last day.
 
-    Repeated endpoint days multiply (a rows x b rows).  The per-ticker first
-    and last day come from an aggregate (one row per ticker), which is joined
-    back to the daily rows; only rows on the two endpoint days reach the
-    final join on ticker.
+    Repeated endpoint days multiply (a rows x b rows).  One aggregate finds
+    each ticker's first and last day (one row per ticker); one pass over the
+    daily rows keeps the rows on those two days; their closes are gathered
+    per ticker (bounded by the copies of two days) and the pairs are formed
+    from the two lists.  The price table is read twice, and only rows on
+    endpoint days are shuffled.
     """
-    rows = _since(prices, since).select("ticker", "date", "close")
-    ends = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    on_ends = (rows.join(ends, "ticker")
-               .where((F.col("date") == F.col("first_date")) | (F.col("date") == F.col("last_date"))))
-    firsts = on_ends.where(F.col("date") == F.col("first_date")).select(
-        "ticker", "first_date", F.col("close").alias("first_close"))
-    lasts = on_ends.where(F.col("date") == F.col("last_date")).select(
-        "ticker", "last_date", F.col("close").alias("last_close"))
-    return firsts.join(lasts, "ticker").select("ticker", "first_date", "first_close", "last_date", "last_close")
+    pairs = _endpoint_pairs(prices, since, [])
+    return pairs.select("ticker", "first_date", "first_close", "last_date", "last_close")
 
 
 TICKER_ENDPOINT_PAIRS_SQL = """
@@ -143,14 +155,16 @@ FROM e JOIN v a ON a.ticker = e.ticker AND a.date = e.fd
 
 
 def ticker_summary_multiplied(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
-    """The whole-period summary under the join rule: one row per endpoint pairing."""
-    pairs = ticker_endpoint_pairs(prices, since)
-    stats = _since(prices, since).groupBy("ticker").agg(
+    """The whole-period summary under the join rule: one row per endpoint pairing.
+
+    The close range and mean volume ride along in the same per-ticker
+    aggregate that finds the endpoint days.
+    """
+    pairs = _endpoint_pairs(prices, since, [
         F.min("close").alias("min_close"), F.max("close").alias("max_close"),
-        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume"))
-    return (pairs.join(stats, "ticker")
-            .select("ticker", pct_change("first_close", "last_close").alias("pct_change"),
-                    "min_close", "max_close", "avg_volume")
+        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume")])
+    return (pairs.select("ticker", pct_change("first_close", "last_close").alias("pct_change"),
+                         "min_close", "max_close", "avg_volume")
             .orderBy(*summary_order()))
 
 
