@@ -103,7 +103,7 @@ def test_label_and_wide_layout(prices, companies):
 
 
 def test_endpoints_resolve_repeated_days(spark):
-    # Two versions of one day: the lowest close is first, the highest is last.
+    # Made-up rows: two versions of one day; the lowest close is first, the highest is last.
     rows = [("QQQ", None, 5.0, None, None, None, 1, dt.date(2016, 3, 1)),
             ("QQQ", None, 4.0, None, None, None, 1, dt.date(2016, 3, 1)),
             ("QQQ", None, 6.0, None, None, None, None, dt.date(2016, 3, 1))]
