@@ -27,7 +27,7 @@ from pricetrends.streaming import reports as streams
 
 # Bumped whenever the stored stream state changes shape, so progress kept
 # in an older shape is never read as if it were current.
-_STATE_LAYOUT = "state-v3"
+_STATE_LAYOUT = "state-v4"
 
 
 def _run_dir(spark: SparkSession, name: str, folder: str) -> str:

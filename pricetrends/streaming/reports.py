@@ -69,9 +69,10 @@ def _committed_batches(spark: SparkSession, root: str) -> int:
 
 
 def _current_or_fail(spark: SparkSession, log: BatchLog, root: str, initial: DataFrame | None = None):
-    """The current state; an error (not an empty result) if batches were committed without a log."""
+    """The current state after a snapshot of the log; an error if batches were committed without a log."""
     if not log.batches() and _committed_batches(spark, root) > 0:
         raise RuntimeError(f"stream under {root} has committed batches but no finished log entry")
+    log.snapshot()
     return log.current(initial)
 
 

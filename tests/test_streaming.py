@@ -111,3 +111,13 @@ def test_replayed_run_changes_nothing(spark, scratch, tables, staged_prices):
     first = reports.stream_ticker_summary(spark, inbox, root).collect()
     again = reports.stream_ticker_summary(spark, inbox, root).collect()
     assert same_rows(first, again)
+
+
+def test_snapshot_then_more_batches(spark, scratch, tables, staged_prices):
+    # Three runs with a snapshot after each; later reads start from the newest snapshot.
+    inbox, root = str(scratch / "in_snap"), str(scratch / "st_snap")
+    for parts in (range(0, 1), range(1, 3), range(3, N_FILES)):
+        _arrive(spark, staged_prices, inbox, parts)
+        out = reports.stream_ticker_summary(spark, inbox, root, max_files_per_trigger=1)
+    assert len(list((scratch / "st_snap" / "state").glob("s=*"))) == 3
+    assert same_rows(out.collect(), tickers.ticker_summary(tables[0]).collect())
