@@ -40,9 +40,13 @@ def write_prices_by_year(prices: DataFrame, base: str) -> str:
 
 
 def store_ticker_year_summary(prices: DataFrame, table: str = "ticker_year_summary") -> DataFrame:
-    """Replace ``table`` with the per-(ticker, year) summary of the valid daily rows."""
-    replace_table(ticker_year_summary(prices), table)
-    return prices.sparkSession.table(table)
+    """Replace ``table`` with the per-(ticker, year) summary of the valid daily rows.
+
+    The table is partitioned by year, so reports that read a range of years
+    from it open only those years' files.
+    """
+    replace_table(ticker_year_summary(prices), table, partition_by=["year"])
+    return prices.sparkSession.table(table).select(*SUMMARY_COLUMNS)
 
 
 def merge_delivery_summaries(prices: DataFrame, extra_rows: DataFrame,

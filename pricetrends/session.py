@@ -102,7 +102,7 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return found[-1] if found else None
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
+def replace_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Drop and recreate ``table`` with exactly the rows of ``df``.
 
     The rows are first written in full to a new folder under the shared
@@ -120,6 +120,11 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
             # Dropping a managed table deletes its files, which this library did not write.
             raise ValueError(f"{table} is a managed table; choose another name to load into")
     location = f"{shared_dir(spark)}/tables/{table}/{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(location)
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
