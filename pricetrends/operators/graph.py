@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def listing_identity_components(pairs: DataFrame) -> DataFrame:

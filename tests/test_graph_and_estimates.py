@@ -41,6 +41,12 @@ def test_components_on_a_chain_and_a_star(spark):
     assert got[200] == 200
 
 
+def test_components_fail_loudly_when_rounds_run_out(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(edges, max_rounds=1)
+
+
 def test_listing_identity_matches_union_find(spark, data_root):
     folder = str(data_root / "sf0.01")
     pairs = (read_companies(spark, folder).select("ticker", "name")
