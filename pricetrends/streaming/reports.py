@@ -233,9 +233,12 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
             batch_winners = latest_updates(earlier.unionByName(batch_winners))
         winners_log.append(batch_winners, batch_id)
         touched = with_year(batch_winners).select(*keys).distinct()
-        winners = winners_log.current(before=batch_id + 1)
+
+        def in_touched_years(log: DataFrame) -> DataFrame:
+            return with_year(log).join(touched, keys, "left_semi").drop("year")
+
+        touched_winners = winners_log.current(before=batch_id + 1, restrict=in_touched_years)
         touched_rows = price_rows.join(touched, keys, "left_semi").drop("year")
-        touched_winners = with_year(winners).join(touched, keys, "left_semi").drop("year")
         refreshed = ticker_year_summary(apply_updates(touched_rows, touched_winners))
         emptied = touched.join(refreshed.select(*keys), keys, "left_anti")
         summary_log.append(refreshed, batch_id, deleted_keys=emptied)

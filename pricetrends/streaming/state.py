@@ -16,6 +16,8 @@ scans stays bounded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pricetrends.session import finished_versions, list_dirs, new_version_dir
@@ -98,17 +100,21 @@ class BatchLog:
         latest.write.mode("errorifexists").parquet(path)
 
     def current(self, initial: DataFrame | None = None, before: int | None = None,
-                only_keys: DataFrame | None = None) -> DataFrame | None:
+                only_keys: DataFrame | None = None,
+                restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
         """Per key, the latest logged row (batches before ``before``) over ``initial``.
 
-        ``only_keys`` restricts the answer to those keys; the log is filtered
-        before ranking, so only their history is shuffled.
+        ``only_keys`` (a frame of keys) or ``restrict`` (a row filter) narrow
+        the answer; the log is filtered before ranking, so only the matching
+        history is shuffled.
         """
         log = self._entries(before)
         if log is None:
             return initial
         if only_keys is not None:
             log = log.join(only_keys.select(*self.keys), self.keys, "left_semi")
+        if restrict is not None:
+            log = restrict(log)
         latest = self._latest_per_key(log, self.keys)
         columns = [c for c in log.columns if c not in (BATCH, DELETED)]
         live = latest.where(~F.col(DELETED)).select(*columns)
