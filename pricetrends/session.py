@@ -1,9 +1,10 @@
-"""Session-level helpers: shared work folders and catalog table swaps.
+"""Session-level helpers: shared work folders, write-once version folders, catalog table swaps.
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; jobs that must
 cut lineage or stage output write there.  When the setting is absent (as in a
 local session) the catalog warehouse folder is used instead, which is shared
-storage on any cluster that has a catalog.
+storage on any cluster that has a catalog.  Nothing here deletes files: output
+is published as new version folders and tables are re-pointed at them.
 """
 
 from __future__ import annotations
