@@ -17,7 +17,7 @@ CASES = [
     (named.ticker_extremes, tickers.TICKER_EXTREMES_SQL, False),
     (named.ticker_totals, tickers.TICKER_TOTALS_SQL, False),
     (named.ticker_endpoint_pairs, tickers.TICKER_ENDPOINT_PAIRS_SQL, False),
-    (named.ticker_summary_multiplied, tickers.TICKER_SUMMARY_MULTIPLIED_SQL, False),
+    (named.ticker_summary_multiplied, tickers.TICKER_SUMMARY_MULTIPLIED_SQL, True),
     (named.yearly_top_movers, tickers.YEARLY_TOP_MOVERS_SQL, False),
     (named.ticker_summary_from_year_summaries, tickers.TICKER_SUMMARY_SQL, True),
     (named.ticker_year_endpoints, summaries.TICKER_YEAR_ENDPOINTS_SQL, False),
