@@ -224,7 +224,12 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
     winners_log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
     summary_log = BatchLog(spark, f"{root}/summary", keys)
-    price_rows = with_year(prices.select(*PRICE_COLUMNS))
+    # A year-partitioned price table keeps its partition column, so the
+    # per-batch semi-join on touched ticker-years can prune year folders.
+    if "year" in prices.columns:
+        price_rows = prices.select(*PRICE_COLUMNS, "year")
+    else:
+        price_rows = with_year(prices.select(*PRICE_COLUMNS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_winners = latest_updates(batch)
@@ -238,7 +243,11 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
             return with_year(log).join(touched, keys, "left_semi").drop("year")
 
         touched_winners = winners_log.current(before=batch_id + 1, restrict=in_touched_years)
-        touched_rows = price_rows.join(touched, keys, "left_semi").drop("year")
+        # The calendar years a batch touches are a handful of values; bounding
+        # the read by them prunes year folders (or row groups by date).
+        years = [r.year for r in touched.select("year").distinct().collect()]
+        candidates = rows_in_years(price_rows, years) if years else price_rows.limit(0)
+        touched_rows = candidates.join(touched, keys, "left_semi").drop("year")
         refreshed = ticker_year_summary(apply_updates(touched_rows, touched_winners))
         emptied = touched.join(refreshed.select(*keys), keys, "left_anti")
         summary_log.append(refreshed, batch_id, deleted_keys=emptied)

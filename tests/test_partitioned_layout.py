@@ -39,3 +39,18 @@ def test_year_folders_are_pruned(layouts):
     plan = trends.same_trend_groups(by_year, companies)._jdf.queryExecution().executedPlan().toString()
     scan = next(l for l in plan.splitlines() if "FileScan" in l and "prices_by_year" in l)
     assert "PartitionFilters: [" in scan and "year" in scan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_incremental_trends_on_partitioned_prices(spark, data_root, scratch):
+    from pricetrends.operators.upsert import prices_upsert
+    from pricetrends.sources.tables import read_price_updates
+    from pricetrends.streaming.reports import sector_year_trends_incremental
+    folder = str(data_root / "sf0.001")
+    flat = read_prices(spark, folder)
+    by_year = read_prices_folder(spark, stored.write_prices_by_year(flat, str(scratch / "inc_prices_by_year")))
+    companies = read_companies(spark, folder)
+    updates_path = str(scratch / "inc_updates")
+    read_price_updates(spark, folder).write.parquet(updates_path)
+    out = sector_year_trends_incremental(spark, by_year, companies, updates_path, str(scratch / "inc_root"))
+    expected = sectors.sector_year_trends(prices_upsert(flat, read_price_updates(spark, folder)), companies)
+    assert same_rows(out.collect(), expected.collect())
