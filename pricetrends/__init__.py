@@ -12,7 +12,10 @@ into three families of reports:
 
 Every function takes and returns Spark DataFrames; nothing is collected to
 the driver.  Raw delimited text, JSON lines and catalog tables are handled in
-:mod:`pricetrends.sources`.
+:mod:`pricetrends.sources`; streamed and incremental versions of the reports
+live in :mod:`pricetrends.streaming`.  :mod:`pricetrends.queries` runs each
+named report over a folder of tables, and ``python -m pricetrends`` does the
+same from a shell.
 """
 
 __all__ = ["schemas"]
