@@ -17,3 +17,9 @@ def test_runs_and_publishes(spark, data_root, scratch, capsys):
     path = latest_version(spark, out)
     assert path is not None and capsys.readouterr().out.strip() == path
     assert spark.read.parquet(path).count() > 0
+
+
+def test_show_prints_rows(data_root, capsys):
+    assert main(["sector_year_trends", str(data_root / "sf0.001"), "--show", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "avg_pct_change" in out and "only showing top 3 rows" in out
