@@ -1,49 +1,14 @@
-"""Connected components of an undirected graph given as an edge DataFrame.
-
-Min-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round takes the smallest
-label among the neighbours and then jumps to the label's own label.  The
-component id is the smallest node id in it.  Rounds are joins and
-aggregates over the edge list; each round's labels are checkpointed to the
-shared folder so the plan does not grow, and the loop stops when a round
-changes no label (one count per round, no rows brought to the driver).
-"""
+"""Entities and clusters found as connected components: linked listings, neighbouring trends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pricetrends.operators.components import connected_components
 from pricetrends.plans.trends import COMPANY_TREND_SIGNATURE_SQL
-from pricetrends.session import cut_lineage
 from pricetrends.sources.listing_text import SCAN_COMPANIES_CSV_SQL
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
-    """``node``, ``component`` for every node that appears in ``edges``."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("label"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-                         .groupBy("a").agg(F.min("lb").alias("nl")))
-        stepped = labels.join(neighbour_min.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-
-
 def listing_identity_components(pairs: DataFrame) -> DataFrame:
     """Tickers and names linked by any listing row form one entity.
 

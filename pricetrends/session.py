@@ -48,6 +48,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` written as Parquet to a new folder under the shared folder, and read back.
+
+    For results that several later steps read: they are computed once, survive
+    the loss of executors and are scanned by column.
+    """
+    path = f"{shared_dir(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ def test_components_on_a_chain_and_a_star(spark):
     assert got[200] == 200
 
 
-def test_components_fail_loudly_when_rounds_run_out(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
-    with pytest.raises(RuntimeError):
-        graph.connected_components(edges, max_rounds=1)
+def test_components_settle_on_long_shuffled_chains(spark):
+    ids = list(range(3000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(2999) if i != 1500], "src long, dst long")
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert {got[x] for x in ids[:1501]} == {min(ids[:1501])}
+    assert {got[x] for x in ids[1501:]} == {min(ids[1501:])}
 
 
 def test_listing_identity_matches_union_find(spark, data_root):
