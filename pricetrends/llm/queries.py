@@ -7,9 +7,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricetrends.llm import exact_dedup, mixing, sharding
+from pricetrends.llm import bpe, exact_dedup, mixing, sharding, simhash
 from pricetrends.llm.text import word_count
 from pricetrends.session import stored
 from pricetrends.sources.tables import read_table
@@ -39,3 +41,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     placed = mixing.taken(sized, mixing.planned(sized, F.col("size")))
     return placed.select("doc_id", "size", "source_size", "target",
                          (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, path).drop("text")
+    return bpe.decode(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: three-word shingles, fingerprints at most two bits apart."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
