@@ -30,7 +30,7 @@ from pricetrends.llm.text import slices
 REMEMBERED = 200_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte: itself where printable, else the next code point from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -48,7 +48,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([ids[letters[b]] for b in range(256)], dtype=np.int64)
         self.last = np.array([ids[letters[b] + end] for b in range(256)], dtype=np.int64)
         self.size = 1 + max(self.names)

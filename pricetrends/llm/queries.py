@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricetrends.llm import bpe, exact_dedup, mixing, sharding, simhash
-from pricetrends.llm.text import word_count
+from pricetrends.llm import bpe, exact_dedup, language, mixing, quality, sharding, simhash
+from pricetrends.llm.text import fold_bucket, word_count
 from pricetrends.session import stored
 from pricetrends.sources.tables import read_table
 
@@ -58,3 +58,21 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: three-word shingles, fingerprints at most two bits apart."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    held_out = fold_bucket("doc_id", 5) == 0
+    machine = quality.train(docs.where(~held_out), read_table(spark, folder, "labels"), "quality")
+    return quality.scored(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold_bucket("doc_id", 4) == 2
+    pieces = language.train(docs.where(~held_out), path)
+    return language.identified(docs.drop("lang"), pieces).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

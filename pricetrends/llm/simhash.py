@@ -144,3 +144,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, text:
     groups = points.join(found, points["id"] == found["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return prints.join(groups, "fingerprint").select(F.col("id").alias(row_id), "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2, text: str = "text", row_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, NULL ids last.
+
+    Rows are told apart by id and text; rows that repeat both stay or go together.
+    """
+    row = F.struct(F.col(row_id).isNull().alias("unknown"), F.coalesce(F.col(row_id).cast("long"), F.lit(0)).alias("id"),
+                   F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+    found = near_duplicates(docs.select(row.alias("row"), F.col(text).alias("text")), shingle, distance, "text", "row")
+    others = found.where("row <> component_id").select(F.col("row").alias("_other"))
+    return docs.join(others, row == F.col("_other"), "left_anti")

@@ -67,3 +67,12 @@ def test_manhattan_distance_is_a_lower_bound(spark):
     worse = pairs.where(simhash._manhattan(simhash._popcounts(F.col("a")), simhash._popcounts(F.col("b")))
                         > F.bit_count(F.col("a").bitwiseXOR(F.col("b"))))
     assert worse.count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{i % 91}x{i % 17}" for i in range(3000))
+    rows = [(4, long, "a"), (2, long + " end", "b"), (2, "other words here", "c"), (None, long + " fin", "d"), (None, "alone", "e"), (9, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and {r.row for r in kept.collect()} == {"b", "c", "e", None}
+    assert simhash.keep_one_of_each(docs.where("doc_id = 77")).collect() == []
