@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricetrends.llm import bpe, exact_dedup, language, mixing, quality, sharding, simhash
+from pricetrends.llm import bpe, exact_dedup, language, language_model, mixing, near_vectors, quality, sharding, simhash
 from pricetrends.llm.text import fold_bucket, word_count
 from pricetrends.session import stored
 from pricetrends.sources.tables import read_table
@@ -76,3 +76,17 @@ def languages(spark: SparkSession, folder: str, tokenizer: str | None = None) ->
     held_out = fold_bucket("doc_id", 4) == 2
     pieces = language.train(docs.where(~held_out), path)
     return language.identified(docs.drop("lang"), pieces).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold_bucket("doc_id", 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.scored(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings with the same label."""
+    return near_vectors.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
