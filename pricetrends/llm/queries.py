@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pricetrends.llm import bpe, exact_dedup, language, language_model, mixing, near_vectors, quality, sharding, simhash
+from pricetrends.llm import bpe, exact_dedup, language, language_model, mixing, near_vectors, privacy, quality, sharding, simhash
 from pricetrends.llm.text import fold_bucket, word_count
 from pricetrends.session import stored
 from pricetrends.sources.tables import read_table
@@ -90,3 +90,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings with the same label."""
     return near_vectors.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans as ``kind:start:end``."""
+    found = privacy.personal_data(read_table(spark, folder, "documents"))
+    names = F.array(*[F.lit(k) for k in (*privacy.KINDS, "term")])
+
+    def told(spans: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(privacy.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(told(F.col("base")), 256).alias("base_sha256"), told(F.concat("base", "terms")).alias("spans"))
