@@ -52,7 +52,8 @@ def whole_or_null(text: Column) -> Column:
 def _field_re(sep: str) -> str:
     # A field is either double-quoted (a doubled quote stands for one quote)
     # or plain text without the separator or quotes.
-    return f'"(?:[^"]|"")*"|[^{sep}"]*'
+    # Possessive repeats never go back, so a field of any length needs no deep stack.
+    return f'"(?:[^"]++|"")*+"|[^{sep}"]*+'
 
 
 def quoted_line_pattern(sep: str, n_fields: int) -> str:
@@ -66,7 +67,8 @@ def quoted_fields(line: Column, sep: str) -> Column:
 
     Only meaningful for lines that match :func:`quoted_line_pattern`.
     """
-    raw = F.regexp_extract_all(line, F.lit(f"(?:^|{sep})({_field_re(sep)})"), 1)
+    # With a separator before every field, the first one too, no match is empty and none is skipped.
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({_field_re(sep)})"), 1)
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))

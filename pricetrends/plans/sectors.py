@@ -27,7 +27,7 @@ def _joined_summaries(prices: DataFrame, companies: DataFrame, since, attribute:
 def _trend_aggs():
     return {
         "avg_pct_change": F.avg(pct_change("first_close", "last_close")).alias("avg_pct_change"),
-        "avg_volume": F.try_divide(F.sum("sum_volume"), F.sum("n_volume")).alias("avg_volume"),
+        "avg_volume": F.try_divide(F.sum(F.col("sum_volume").cast("double")), F.sum("n_volume")).alias("avg_volume"),
         "avg_close": F.try_divide(F.sum("sum_close"), F.sum("n_rows")).alias("avg_close"),
     }
 

@@ -33,7 +33,7 @@ def ticker_summary(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
         *endpoint_aggs(),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
-        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume"),
+        F.avg("volume").alias("avg_volume"),
     )
     return agg.select(
         "ticker", pct_change("first_close", "last_close").alias("pct_change"),
@@ -162,7 +162,7 @@ def ticker_summary_multiplied(prices: DataFrame, since=DEFAULT_SINCE) -> DataFra
     """
     pairs = _endpoint_pairs(prices, since, [
         F.min("close").alias("min_close"), F.max("close").alias("max_close"),
-        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume")])
+        F.avg("volume").alias("avg_volume")])
     return (pairs.select("ticker", pct_change("first_close", "last_close").alias("pct_change"),
                          "min_close", "max_close", "avg_volume")
             .orderBy(*summary_order()))
@@ -273,7 +273,7 @@ def ticker_volume_spikes(prices: DataFrame, since=DEFAULT_SINCE, factor: float =
     )
     spikes = marked.where((F.col("n_prior") == window_days) & (F.col("volume") > F.lit(factor) * F.col("trailing_mean")))
     return spikes.select("ticker", "date", "volume", "trailing_mean",
-                         (F.col("volume") / F.col("trailing_mean")).alias("ratio"))
+                         F.try_divide("volume", "trailing_mean").alias("ratio"))
 
 
 TICKER_VOLUME_SPIKES_SQL = """

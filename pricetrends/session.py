@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share; the warehouse is on a local disk")
     return warehouse.rstrip("/") + "/_pricetrends_work"
 
 

@@ -6,7 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricetrends.functions.text import quoted_fields, quoted_line_pattern
+from pricetrends.plans import tickers
 from pricetrends.sources import listing_text, price_text
 from pricetrends.sources.tables import read_listing_lines, read_price_lines
 
@@ -220,3 +223,26 @@ def test_listing_quarantine_on_table_with_bad_lines(spark, data_root):
         if fields is None or len(fields) != 5:
             want.append(r.line_id)
     assert got == sorted(want) and got
+
+
+@pytest.mark.parametrize("sep", [",", ";"])
+@pytest.mark.parametrize("empty", [0, 1, 2])
+def test_empty_and_very_long_fields_keep_their_place(spark, sep, empty):
+    long = "x" * 200_000 + '""' * 20_000
+    cells = ["a", f'"{long}"', "c"]
+    cells[empty] = ""
+    want = ["a", long.replace('""', '"'), "c"]
+    want[empty] = ""
+    df = spark.createDataFrame([(sep.join(cells),), ('"' + "y" * 200_000,)], "line string")
+    rows = df.select(F.col("line").rlike(quoted_line_pattern(sep, 3)).alias("ok"), quoted_fields(F.col("line"), sep).alias("f")).collect()
+    assert [r.ok for r in rows] == [True, False] and rows[0].f == want
+
+
+def test_mean_volume_beyond_64_bits_and_quiet_histories(spark):
+    day = dt.date(2010, 1, 1)
+    rows = [("BIG", 1.0, 5 * 10**18, day + dt.timedelta(days=i)) for i in range(2)]
+    rows += [("QUIET", 1.0, 0 if i < 20 else 7, day + dt.timedelta(days=i)) for i in range(21)]
+    prices = spark.createDataFrame(rows, "ticker string, close double, volume long, date date")
+    means = {r.ticker: r.avg_volume for r in tickers.ticker_summary(prices).collect()}
+    assert means["BIG"] == 5e18
+    assert [r.ratio for r in tickers.ticker_volume_spikes(prices.where("ticker = 'QUIET'")).collect()] == [None]
