@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, types as T
 from pricetrends.llm.text import slices
 
 #: Words remembered by a Python worker between batches, at most.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -162,7 +162,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
-        for part in slices(batches, text):
+        for part in slices(batches, text, 1_000_000):
             yield _with_column(part, schema, ids, vocabulary.encode(part.column(text).to_pylist()))
 
     return docs.mapInArrow(run, schema)
@@ -181,7 +181,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         names = pa.array([vocabulary.names.get(i, "") for i in range(vocabulary.size)])
-        for part in slices(batches, ids):
+        for part in slices(batches, ids, 2_000_000):
             lists = part.column(ids).fill_null([])
             counts = pc.list_value_length(lists)
             offsets = pa.array(np.append(0, np.cumsum(counts.to_numpy(zero_copy_only=False))).astype(np.int32))
