@@ -29,13 +29,15 @@ from pricetrends.session import stored
 #: Contexts besides "none so far"; words whose probabilities every task holds (a table of 20,000 by 64 numbers).
 CONTEXTS, COMMON = 63, 20_000
 #: The token after the last word of a text.
-END = np.uint64(0x5BD1E995)
+END = np.uint64(0x5BD1E995 << 6)
+#: The low bits of a word's hash make room for its context, so that a pair is one number.
+LOW = np.uint64(CONTEXTS)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and its end, and where each text's tokens begin (one entry more than texts)."""
     words = hashed(texts)
-    return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
+    return np.insert(words.hashes & ~LOW, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
 def _contexts(found: np.ndarray, first: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -53,8 +55,9 @@ def _counted(docs: DataFrame, text: str, common: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             found, first = tokens(part.column(text))
-            pairs, counts = np.unique(np.rec.fromarrays([found.view(np.int64), _contexts(found, first, common).astype(np.int32)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs.f0)), pa.array(np.ascontiguousarray(pairs.f1)), pa.array(counts)], ["word", "context", "n"])
+            pairs, counts = np.unique(found | _contexts(found, first, common).astype(np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array((pairs & ~LOW).view(np.int64)), pa.array((pairs & LOW).astype(np.int32)), pa.array(counts)],
+                                             ["word", "context", "n"])
 
     return docs.select(text).mapInArrow(run, "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
@@ -138,21 +141,25 @@ def train(docs: DataFrame, text: str = "text", sweeps: int = 2, samples: int = 3
     size = seats.count()
     totals = Totals(customers, tables, float(size), size)
     for sweep in range(sweeps):
-        def count(batches: Iterator[pa.RecordBatch], totals: Totals = totals, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+        drawn = totals
+
+        def count(batches: Iterator[pa.RecordBatch], drawn: Totals = drawn, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
             for part in batches:
-                *_, (_, context, _, found, _, parents) = _seatings(part, totals, sweep, 2)
-                sums = np.append(np.bincount(context, found, CONTEXTS + 1), parents.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 2)), pa.array(sums.astype(float))], ["context", "tables"])
+                sums = np.zeros(CONTEXTS + 2)
+                for _, context, _, found, _, parents in list(_seatings(part, drawn, sweep, samples + 1))[1:]:
+                    sums += np.append(np.bincount(context, found, CONTEXTS + 1), parents.sum()) / samples
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 2)), pa.array(sums)], ["context", "tables"])
 
         found = {r[0]: r[1] for r in seats.mapInArrow(count, "context long, tables double").groupBy("context").agg(F.sum("tables")).collect()}
         totals = replace(totals, tables=np.array([found.get(i, 0.0) for i in range(CONTEXTS + 1)]), parent_tables=found.get(CONTEXTS + 1, 0.0))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last sweep's seatings again, now with the totals they add up to: probabilities then sum to 1.
         for part in batches:
             parent, own = 0.0, 0.0
-            for word, context, customers, found, above, above_tables in _seatings(part, totals, sweeps, samples + 1):
-                parent = parent + totals.parent(above, above_tables) / (samples + 1)
-                own = own + (customers - totals.discount * found) / (totals.strength + totals.customers[context]) / (samples + 1)
+            for word, context, customers, found, above, above_tables in list(_seatings(part, drawn, sweeps - 1, samples + 1))[1:]:
+                parent = parent + totals.parent(above, above_tables) / samples
+                own = own + (customers - totals.discount * found) / (totals.strength + totals.customers[context]) / samples
             sizes = np.append(0, np.cumsum(np.bincount(word, minlength=part.num_rows))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("word"), part.column("n"), pa.array(parent), pa.ListArray.from_arrays(pa.array(sizes), pa.array(context)),

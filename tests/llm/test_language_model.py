@@ -18,12 +18,12 @@ def test_base_scores_and_total_probability(spark):
     rows = language_model.scored(new, model).collect()
     assert sorted((r.n_tokens, r.n_known) for r in rows) == [(1, 1), (4, 3), (5001, 1)]
     assert sorted(r.base_score for r in rows) == pytest.approx(sorted([base("a zz b"), base(None), base("q " * 5000)]))
-    # The first word of a text is any known word, its end, or the one unseen word.
-    first = spark.createDataFrame([(i, w) for i, w in enumerate(["", "a", "b", "c", "the", "zz"])], "doc_id long, text string")
-    vocabulary = {r.word: r for r in model.vocabulary.collect()}
-    total = sum(r.parent * model.totals.new[0] + sum(o for c, o in zip(r.contexts, r.own) if c == 0) for r in vocabulary.values())
-    unseen = model.totals.parent(0, 0) * model.totals.new[0]
-    assert first.count() == 6 and total + unseen == pytest.approx(1, abs=0.05)
+    # In every context, all known tokens and the one unseen word share a probability of 1.
+    vocabulary = model.vocabulary.collect()
+    for context in (0, 1, 3):
+        new = model.totals.new[context]
+        known = sum(r.parent * new + sum(o for c, o in zip(r.contexts, r.own) if c == context) for r in vocabulary)
+        assert known + model.totals.parent(0, 0) * new == pytest.approx(1, abs=1e-9)
 
 
 def test_unseen_documents_score_above_the_base(spark, data_root):
