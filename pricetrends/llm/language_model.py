@@ -211,8 +211,8 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
     rare = parts.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("t")).select("row", "t.words", "t.contexts")
     rare = rare.withColumnsRenamed({"words": "word", "contexts": "context"}).join(model.vocabulary, "word", "left")
     new = F.element_at(F.array(*[F.lit(float(x)) for x in totals.new]), F.col("context") + 1)
-    own = F.coalesce(F.aggregate(F.arrays_zip("contexts", "own"), F.lit(0.0), lambda found, x: F.when(
-        x["contexts"] == F.col("context"), x["own"]).otherwise(found)), F.lit(0.0))
+    at = F.array_position("contexts", F.col("context")).cast("int")
+    own = F.coalesce(F.get("own", at - 1), F.lit(0.0))
     sums = rare.groupBy("row").agg(
         F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + words + 1)))).alias("base2"),
         F.sum(F.log10(own + new * F.coalesce("parent", F.lit(floor)))).alias("score2"))
