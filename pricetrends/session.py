@@ -96,8 +96,9 @@ def new_version_dir(base: str) -> str:
     newest finished one, so a run that stops half way leaves earlier output
     intact and the next run simply writes another version.
     """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
+    seconds, nanos = divmod(time.time_ns(), 10**9)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{base.rstrip('/')}/{stamp}{nanos:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def finished_versions(spark: SparkSession, base: str) -> list[str]:
@@ -125,19 +126,17 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by:
     and a rerun gives the same table.  The table is always external, so
     dropping it never deletes data files; earlier loads are left for the
     owner of the storage to expire.  A managed table of the same name is
-    refused rather than dropped, because dropping it would delete its files.
+    renamed to ``<table>_replaced_<unique>`` rather than dropped, because
+    dropping it would delete its files.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind == "MANAGED":
-            # Dropping a managed table deletes its files, which this library did not write.
-            raise ValueError(f"{table} is a managed table; choose another name to load into")
     location = f"{shared_dir(spark)}/tables/{table}/{uuid.uuid4().hex}"
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{uuid.uuid4().hex[:12]}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
     if partition_by:

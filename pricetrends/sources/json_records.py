@@ -49,13 +49,17 @@ def read_encoded(spark: SparkSession, path: str) -> DataFrame:
         F.col("r.close").alias("close"), F.col("r.date").alias("date"))
 
 
-def json_encode_records(prices: DataFrame, companies: DataFrame, out_dir: str,
-                        years=DEFAULT_YEARS) -> DataFrame:
-    """Export the valid rows of listed tickers in ``years`` as JSON lines; return them read back."""
+def write_records(prices: DataFrame, companies: DataFrame, out_dir: str, years=DEFAULT_YEARS) -> str:
+    """Export the valid rows of listed tickers in ``years`` as JSON lines; returns the version path."""
     rows = attach(rows_in_years(valid_prices(prices), years).select("ticker", "close", "date"),
                   companies, "name")
-    written = sinks.write_lines(encode_records(rows), out_dir)
-    return read_encoded(prices.sparkSession, written)
+    return sinks.write_lines(encode_records(rows), out_dir)
+
+
+def json_encode_records(prices: DataFrame, companies: DataFrame, out_dir: str,
+                        years=DEFAULT_YEARS) -> DataFrame:
+    """The records that :func:`write_records` exports, read back from the files."""
+    return read_encoded(prices.sparkSession, write_records(prices, companies, out_dir, years))
 
 
 JSON_ENCODE_RECORDS_SQL = """

@@ -9,25 +9,35 @@ matters, so part files follow one another in that order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pricetrends.session import new_version_dir
 
 HIVE_FIELD_SEP = "\x01"  # Hive's default field delimiter
+HIVE_NULL = "\\N"        # Hive's default text for NULL
 HIVE_ITEM_SEP = "\x02"   # Hive's default delimiter between items of a list
 
 
 def write_delimited(df: DataFrame, base: str, sep: str = HIVE_FIELD_SEP) -> str:
-    """One text line per row, fields joined by ``sep`` (NULL as an empty field); returns the version path."""
+    """One text line per row, fields joined by ``sep``; returns the version path.
+
+    Text is written as it is, outer spaces too.  NULL is written as ``\\N``
+    and so differs from an empty field.
+    """
     path = new_version_dir(base)
-    df.write.mode("errorifexists").option("sep", sep).option("quote", "").option("emptyValue", "") \
-        .option("nullValue", "").csv(path)
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit(HIVE_NULL)) for c in df.columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = HIVE_FIELD_SEP) -> DataFrame:
-    return spark.read.schema(schema).option("sep", sep).option("quote", "").option("mode", "PERMISSIVE") \
-        .csv(path)
+    """Rows that :func:`write_delimited` wrote; a field that does not fit its type is NULL."""
+    fields = spark.read.option("lineSep", "\n").text(path).select(F.split("value", re.escape(sep), -1).alias("fields"))
+    return fields.select(*[
+        F.nullif(F.get("fields", F.lit(i)), F.lit(HIVE_NULL)).try_cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema)])
 
 
 def write_lines(df: DataFrame, base: str, column: str = "line") -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrends import queries as named
 from pricetrends.plans import jobs, trends
-from pricetrends.session import latest_version, replace_table
+from pricetrends.session import latest_version, new_version_dir, output_dir, replace_table
 from pricetrends.sources import exports, json_records, sinks
 from pricetrends.sources.listing_text import scan_companies_csv, scan_companies_semicolon
 from pricetrends.sources.price_text import parse_price_lines
@@ -105,11 +105,25 @@ def test_rerun_publishes_a_new_version_and_keeps_the_old(spark, scratch, folder)
     assert same_rows(first, second)
 
 
-def test_replace_table_refuses_a_managed_table(spark):
+def test_replace_table_keeps_the_rows_of_a_managed_table_under_another_name(spark):
     spark.range(3).write.mode("overwrite").saveAsTable("managed_elsewhere")
-    with pytest.raises(ValueError):
-        replace_table(spark.range(5), "managed_elsewhere")
-    assert spark.table("managed_elsewhere").count() == 3
+    before = {t.name for t in spark.catalog.listTables()}
+    replace_table(spark.range(5), "managed_elsewhere")
+    assert spark.table("managed_elsewhere").count() == 5
+    aside, = {t.name for t in spark.catalog.listTables()} - before
+    assert aside.startswith("managed_elsewhere_replaced_") and spark.table(aside).count() == 3
+
+
+def test_delimited_reports_keep_text_exact(spark):
+    rows = [("ENERGY ", 1, 0.5), ("ENERGY", 1, None), ("", 2, -1e300), (None, None, 0.1), (' "a", b\\', 3, 2.0)]
+    df = spark.createDataFrame(rows, "sector string, n long, x double")
+    path = sinks.write_delimited(df, output_dir(spark, "exact_text"))
+    assert set(sinks.read_delimited(spark, path, df.schema).collect()) == set(df.collect())
+
+
+def test_later_version_folders_sort_last():
+    names = [new_version_dir("base") for _ in range(50)]
+    assert names == sorted(names)
 
 
 def test_replace_table_twice_gives_same_rows(spark):
