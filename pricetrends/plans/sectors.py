@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
+from pricetrends.operators.ordering import with_position
 from pricetrends.operators.summaries import summarize_prices
 from pricetrends.operators.upsert import PRICES_UPSERT_SQL
 
@@ -205,6 +206,42 @@ FROM c JOIN d ON c.ticker = d.ticker WHERE c.pct_change IS NOT NULL GROUP BY d.s
 """
 
 
+def sector_year_dispersion(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Per sector and year: how far its tickers' within-year changes lie apart.
+
+    ``std_pct_change`` is their sample standard deviation (NULL below two
+    changes), ``iqr_pct_change`` the exact third minus first quartile, each
+    interpolated between its neighbours (NULL without changes).  Ranks come
+    from one range sort, so a sector of any size is spread over many tasks.
+    """
+    joined = _joined_summaries(prices, companies, since, "sector")
+    changes = with_position(
+        joined.select("sector", "year", pct_change("first_close", "last_close").alias("change")), ["sector", "year", "change"])
+    groups = changes.groupBy("sector", "year").agg(
+        F.count("change").alias("n_tickers"), F.stddev_samp("change").alias("std_pct_change"), F.max("position").alias("last"))
+    # NULL changes sort first, so the others are the last n_tickers positions of their group.
+    rank = F.col("position") - F.col("last") + F.col("n_tickers")
+
+    def share(p: float):
+        """What a change adds to quantile ``p``: nothing unless it is one of the two neighbours."""
+        return F.greatest(F.lit(0.0), 1 - F.abs(rank - (1 + (F.col("n_tickers") - 1) * p)))
+
+    weight = share(0.75) - share(0.25)
+    part = F.when(F.col("change").isNotNull(), F.when(weight != 0, weight * F.col("change")).otherwise(0.0))
+    return (changes.join(groups, ["sector", "year"])
+            .groupBy("sector", "year", "n_tickers", "std_pct_change").agg(F.sum(part).alias("iqr_pct_change")))
+
+
+SECTOR_YEAR_DISPERSION_SQL = f"""
+WITH v AS ({_VALID_SINCE}),
+d AS (SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND sector IS NOT NULL),
+c AS ({_TICKER_YEAR_CHANGES})
+SELECT d.sector, c.year, count(c.pct_change) AS n_tickers, stddev_samp(c.pct_change) AS std_pct_change,
+       quantile_cont(c.pct_change, 0.75) - quantile_cont(c.pct_change, 0.25) AS iqr_pct_change
+FROM c JOIN d ON c.ticker = d.ticker GROUP BY d.sector, c.year
+"""
+
+
 def sector_rotation(prices: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Sectors ranked each year by mean ticker change, with the rank they held the year before.
 

@@ -359,6 +359,10 @@ def sector_year_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_year_breadth(read_prices(spark, folder), read_companies(spark, folder))
 
 
+def sector_year_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_year_dispersion(read_prices(spark, folder), read_companies(spark, folder))
+
+
 def company_trend_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return trends.company_trend_persistence(read_prices(spark, folder), read_companies(spark, folder))
 

@@ -24,6 +24,7 @@ CASES = [
     (named.ticker_year_drawdown, tickers.TICKER_YEAR_DRAWDOWN_SQL, False),
     (named.ticker_volume_spikes, tickers.TICKER_VOLUME_SPIKES_SQL, False),
     (named.sector_year_breadth, sectors.SECTOR_YEAR_BREADTH_SQL, False),
+    (named.sector_year_dispersion, sectors.SECTOR_YEAR_DISPERSION_SQL, False),
     (named.sector_rotation, sectors.SECTOR_ROTATION_SQL, False),
     (named.ticker_relative_strength, sectors.TICKER_RELATIVE_STRENGTH_SQL, False),
     (named.ticker_year_close_series, summaries.TICKER_YEAR_CLOSE_SERIES_SQL, False),
