@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from pricetrends.functions.changes import pct_change
 from pricetrends.operators.summaries import ticker_year_summary
+from pricetrends.session import stored
 
 FEATURES = ["pct_change", "range_ratio", "log_avg_volume", "n_rows", "close_to_mean"]
 
@@ -28,25 +29,27 @@ def yearly_features(summaries: DataFrame) -> DataFrame:
 
 
 def next_year_examples(prices: DataFrame) -> DataFrame:
-    """Features of year ``y`` with the label "change in year ``y + 1`` is positive"."""
+    """Features of year ``y`` with the label "change in year ``y + 1`` is positive" (NULL while that is not known)."""
     feats = yearly_features(ticker_year_summary(prices))
     nxt = feats.select("ticker", (F.col("year") - 1).alias("year"), F.col("pct_change").alias("next_change"))
-    joined = feats.join(nxt, ["ticker", "year"])
-    return joined.where(F.col("next_change").isNotNull()).dropna(subset=FEATURES).select(
+    return feats.join(nxt, ["ticker", "year"], "left").select(
         "ticker", "year", *FEATURES, (F.col("next_change") > 0).cast("double").alias("label"))
 
 
 def next_year_direction_model(prices: DataFrame, test_from_year: int = 2016) -> DataFrame:
-    """Train on years before ``test_from_year``, predict the held-out later years.
+    """Train on years before ``test_from_year``, predict the year after each later one.
 
-    Returns one row per held-out ticker-year with the actual direction, the
-    predicted direction and the predicted probability of a rise.
+    Returns one row per ticker and year from ``test_from_year`` on, with the
+    actual direction of the next year (NULL while it is not known), the
+    predicted direction and the predicted probability of a rise.  A missing
+    feature counts as the mean of the training years.
     """
-    examples = next_year_examples(prices)
-    train = examples.where(F.col("year") < test_from_year)
+    examples = stored(next_year_examples(prices), "next-year-examples")
+    train = examples.where((F.col("year") < test_from_year) & F.col("label").isNotNull())
     test = examples.where(F.col("year") >= test_from_year)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="skip"),
+        Imputer(inputCols=FEATURES, outputCols=[f"known_{c}" for c in FEATURES]),
+        VectorAssembler(inputCols=[f"known_{c}" for c in FEATURES], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])

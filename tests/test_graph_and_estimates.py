@@ -134,9 +134,12 @@ def test_direction_model_scores_held_out_years(spark, data_root):
     prices = read_prices(spark, str(data_root / "sf0.01"))
     scored = models.next_year_direction_model(prices)
     rows = scored.collect()
-    assert rows and {r.year for r in rows} <= {2016, 2017}
+    years = models.ticker_year_summary(prices).where("year >= 2016").select("ticker", "year").collect()
+    assert sorted((r.ticker, r.year) for r in rows) == sorted(tuple(r) for r in years)
     assert all(0.0 <= r.probability_up <= 1.0 for r in rows)
     assert all(r.predicted_up == (r.probability_up > 0.5) for r in rows)
+    assert all(r.actual_up is None for r in rows if r.year == 2018)
+    rows = [r for r in rows if r.actual_up is not None]
     accuracy = sum(r.actual_up == r.predicted_up for r in rows) / len(rows)
     majority = max(sum(r.actual_up for r in rows), sum(not r.actual_up for r in rows)) / len(rows)
     # Held out by time; the model must at least not be worse than chance by a wide margin.
