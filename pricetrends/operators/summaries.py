@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pricetrends.functions.prices import valid_prices, with_year
-from pricetrends.schemas import SUMMARY_COLUMNS
+from pricetrends.schemas import TICKER_YEAR_SUMMARY
 
 
 def _first(value: str, date: str = "date") -> Column:
@@ -39,6 +39,16 @@ def endpoint_aggs() -> list[Column]:
     ]
 
 
+def volume_total(column: str) -> Column:
+    """``sum_volume`` as a whole number of up to 38 digits; totals of a much-repeated ticker pass 64 bits."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)").alias("sum_volume")
+
+
+def as_stored(summaries: DataFrame) -> DataFrame:
+    """Summary columns in the declared order and types; raises if a volume total does not fit them."""
+    return summaries.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TICKER_YEAR_SUMMARY.fields])
+
+
 def summary_aggs() -> list[Column]:
     """All summary columns over daily rows; NULL volumes count only in ``n_rows``."""
     return endpoint_aggs() + [
@@ -46,7 +56,7 @@ def summary_aggs() -> list[Column]:
         F.max("close").alias("max_close"),
         F.sum("close").alias("sum_close"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("volume"), F.lit(0).cast("long")).alias("sum_volume"),
+        volume_total("volume"),
         F.count("volume").alias("n_volume"),
     ]
 
@@ -64,7 +74,7 @@ def summarize_prices(prices: DataFrame, keys=("ticker", "year")) -> DataFrame:
 
 def ticker_year_summary(prices: DataFrame) -> DataFrame:
     """The stored per-(ticker, year) summary, in the declared column order."""
-    return summarize_prices(prices, ("ticker", "year")).select(*SUMMARY_COLUMNS)
+    return as_stored(summarize_prices(prices, ("ticker", "year")))
 
 
 def merge_aggs() -> list[Column]:
@@ -78,7 +88,7 @@ def merge_aggs() -> list[Column]:
         F.max("max_close").alias("max_close"),
         F.sum("sum_close").alias("sum_close"),
         F.sum("n_rows").alias("n_rows"),
-        F.sum("sum_volume").alias("sum_volume"),
+        volume_total("sum_volume"),
         F.sum("n_volume").alias("n_volume"),
     ]
 

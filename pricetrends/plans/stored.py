@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since
-from pricetrends.operators.summaries import merge_summaries, ticker_year_summary
+from pricetrends.operators.summaries import as_stored, merge_summaries, ticker_year_summary
 from pricetrends.schemas import PRICE_COLUMNS, SUMMARY_COLUMNS
 from pricetrends.session import new_version_dir, replace_table
 
@@ -58,7 +58,7 @@ def merge_delivery_summaries(prices: DataFrame, extra_rows: DataFrame,
     """
     first = ticker_year_summary(prices)
     second = ticker_year_summary(extra_rows.select(*PRICE_COLUMNS))
-    merged = merge_summaries(first.unionByName(second)).select(*SUMMARY_COLUMNS)
+    merged = as_stored(merge_summaries(first.unionByName(second)))
     replace_table(merged, table)
     return prices.sparkSession.table(table)
 

@@ -116,17 +116,17 @@ def _endpoint_pairs(prices: DataFrame, since, extra_aggs: list) -> DataFrame:
     rows = _since(prices, since).select("ticker", "date", "close", "volume")
     ends = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                                       *extra_aggs)
-    on_ends = (rows.join(ends, "ticker")
-               .where((F.col("date") == F.col("first_date")) | (F.col("date") == F.col("last_date"))))
-    carried = [c for c in ends.columns if c != "ticker"]
-    per_ticker = on_ends.groupBy("ticker", *carried).agg(
-        F.collect_list(F.when(F.col("date") == F.col("first_date"), F.col("close"))).alias("first_closes"),
-        F.collect_list(F.when(F.col("date") == F.col("last_date"), F.col("close"))).alias("last_closes"),
-    )
-    return (per_ticker
-            .withColumn("first_close", F.explode("first_closes"))
-            .withColumn("last_close", F.explode("last_closes"))
-            .drop("first_closes", "last_closes"))
+    carried = ends.columns
+    days = ends.withColumn("date", F.explode(F.array_distinct(F.array("first_date", "last_date"))))
+    closes = rows.drop("volume").join(days, ["ticker", "date"]).groupBy(*carried, "date", "close").agg(
+        F.count(F.lit(1)).cast("int").alias("n"))
+    on = lambda day: F.collect_list(F.when(F.col("date") == F.col(day), F.struct("close", "n")))
+    pairs = (closes.groupBy(*carried).agg(on("first_date").alias("firsts"), on("last_date").alias("lasts"))
+             .withColumn("first", F.explode("firsts")).withColumn("last", F.explode("lasts")).drop("firsts", "lasts"))
+    # One row per copy on the first day, dealt out to all tasks before each meets the copies of the last day.
+    copies = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "first.n"))).repartition("ticker", "first", "last", "copy")
+    return (copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "last.n")))
+            .select(*carried, F.col("first.close").alias("first_close"), F.col("last.close").alias("last_close")))
 
 
 def ticker_endpoint_pairs(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
@@ -134,10 +134,9 @@ def ticker_endpoint_pairs(prices: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
 
     Repeated endpoint days multiply (a rows x b rows).  One aggregate finds
     each ticker's first and last day (one row per ticker); one pass over the
-    daily rows keeps the rows on those two days; their closes are gathered
-    per ticker (bounded by the copies of two days) and the pairs are formed
-    from the two lists.  The price table is read twice, and only rows on
-    endpoint days are shuffled.
+    daily rows, joined by ticker and day, counts equal closes on those two
+    days.  Pairs of different closes are formed first, and their copies are
+    spread over all tasks, so no task holds all copies of a ticker.
     """
     pairs = _endpoint_pairs(prices, since, [])
     return pairs.select("ticker", "first_date", "first_close", "last_date", "last_close")
@@ -212,7 +211,7 @@ def ticker_summary_from_year_summaries(summaries: DataFrame, since_year: int = 2
     return merged.select(
         "ticker", pct_change("first_close", "last_close").alias("pct_change"),
         "min_close", "max_close",
-        F.try_divide(F.col("sum_volume"), F.col("n_volume")).alias("avg_volume"),
+        F.try_divide(F.col("sum_volume").cast("double"), F.col("n_volume")).alias("avg_volume"),
     ).orderBy(*summary_order())
 
 

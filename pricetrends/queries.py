@@ -27,13 +27,14 @@ from pricetrends.streaming import reports as streams
 
 # Bumped whenever the stored stream state changes shape, so progress kept
 # in an older shape is never read as if it were current.
-_STATE_LAYOUT = "state-v4"
+_STATE_LAYOUT = "state-v5"
 
 
-def _run_dir(spark: SparkSession, name: str, folder: str) -> str:
-    """A per-input folder for a job's output and progress, under the shared folder."""
+def _run_dir(spark: SparkSession, name: str, folder: str, streamed: str, *fixed: str) -> str:
+    """Where a stream over the table ``streamed`` keeps its progress while its input and the ``fixed`` tables last."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/runs/{_STATE_LAYOUT}/{name}/{tag}"
+    base = f"{shared_dir(spark)}/runs/{_STATE_LAYOUT}/{name}/{tag}"
+    return streams.progress_dir(spark, base, _table_glob(folder, streamed), tuple(_table_glob(folder, t) for t in fixed))
 
 
 def _table_glob(folder: str, name: str) -> str:
@@ -299,34 +300,34 @@ def run_three_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_ticker_summary(spark, _table_glob(folder, "prices"),
-                                         _run_dir(spark, "stream_ticker_summary", folder))
+                                         _run_dir(spark, "stream_ticker_summary", folder, "prices"))
 
 
 def stream_sector_year_trends(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_sector_year_trends(spark, _table_glob(folder, "prices"), read_companies(spark, folder),
-                                             _run_dir(spark, "stream_sector_year_trends", folder))
+                                             _run_dir(spark, "stream_sector_year_trends", folder, "prices"))
 
 
 def stream_same_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_same_trend_groups(spark, _table_glob(folder, "prices"), read_companies(spark, folder),
-                                            _run_dir(spark, "stream_same_trend_groups", folder))
+                                            _run_dir(spark, "stream_same_trend_groups", folder, "prices"))
 
 
 def stream_ticker_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_ticker_year_summary(spark, read_prices(spark, folder),
                                               _table_glob(folder, "price_updates"),
-                                              _run_dir(spark, "stream_ticker_year_summary", folder))
+                                              _run_dir(spark, "stream_ticker_year_summary", folder, "price_updates", "prices"))
 
 
 def stream_prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"),
-                                        _run_dir(spark, "stream_prices_upsert", folder))
+                                        _run_dir(spark, "stream_prices_upsert", folder, "price_updates"))
 
 
 def sector_year_trends_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return streams.sector_year_trends_incremental(
         spark, read_prices(spark, folder), read_companies(spark, folder), _table_glob(folder, "price_updates"),
-        _run_dir(spark, "sector_year_trends_incremental", folder))
+        _run_dir(spark, "sector_year_trends_incremental", folder, "price_updates", "prices"))
 
 
 # -- identity, clustering and models -----------------------------------------

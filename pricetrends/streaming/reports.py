@@ -28,14 +28,14 @@ from pricetrends.functions.prices import (
     DEFAULT_SINCE, DEFAULT_YEARS, rows_in_years, rows_since, valid_prices, with_year,
 )
 from pricetrends.operators.summaries import (
-    endpoint_aggs, merge_summaries, summary_aggs, ticker_year_summary,
+    as_stored, endpoint_aggs, merge_summaries, summary_aggs, ticker_year_summary, volume_total,
 )
 from pricetrends.operators.upsert import apply_updates, latest_updates
 from pricetrends.plans.sectors import year_trends_from_summaries
 from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
 from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
-from pricetrends.session import latest_version, list_names, new_version_dir
+from pricetrends.session import latest_version, list_dirs, list_names, new_version_dir
 from pricetrends.streaming.state import BatchLog
 
 
@@ -47,6 +47,40 @@ def read_stream(spark: SparkSession, source: str, schema=PRICES, max_files_per_t
     return reader.parquet(source)
 
 
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Path, size and time of every file under ``paths``; no content is read."""
+    return spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+
+
+def progress_dir(spark: SparkSession, base: str, streamed: str, fixed: tuple[str, ...] = ()) -> str:
+    """The folder of a stream's progress under ``base``: the last one if it still fits the input, else a new one.
+
+    Progress fits while the files of ``streamed`` that were there before are
+    unchanged (more may have come) and those of ``fixed``, from which a
+    starting table was built, are exactly the same.  After a table was
+    replaced at its path the stream thus starts afresh, and its result equals
+    the batch report again.
+    """
+    now = _files(spark, [streamed]).withColumn("fixed", F.lit(False))
+    if fixed:
+        now = now.unionByName(_files(spark, list(fixed)).withColumn("fixed", F.lit(True)))
+    for name in reversed(list_dirs(spark, base)):
+        root = f"{base}/{name}"
+        known = latest_version(spark, f"{root}/inputs")
+        if known is None:
+            continue
+        before = spark.read.schema(now.schema).parquet(known)
+        added = now.exceptAll(before)
+        if not before.exceptAll(now).isEmpty() or not added.where("fixed").isEmpty():
+            break
+        if not added.isEmpty():
+            now.write.mode("errorifexists").parquet(new_version_dir(f"{root}/inputs"))
+        return root
+    root = new_version_dir(base)
+    now.write.mode("errorifexists").parquet(new_version_dir(f"{root}/inputs"))
+    return root
+
+
 def run_to_end(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None],
                output_mode: str = "update") -> None:
     """Process everything available now, then stop; progress is kept under ``root``."""
@@ -107,7 +141,7 @@ def _keep_running(log: BatchLog) -> Callable[[DataFrame, int], None]:
 def _ticker_report(per_ticker: DataFrame) -> DataFrame:
     return per_ticker.select(
         "ticker", pct_change("first_close", "last_close").alias("pct_change"), "min_close", "max_close",
-        F.try_divide(F.col("sum_volume"), F.col("n_volume")).alias("avg_volume"))
+        F.try_divide(F.col("sum_volume").cast("double"), F.col("n_volume")).alias("avg_volume"))
 
 
 def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEFAULT_SINCE,
@@ -116,7 +150,7 @@ def stream_ticker_summary(spark: SparkSession, source: str, root: str, since=DEF
     rows = rows_since(valid_prices(read_stream(spark, source, PRICES, max_files_per_trigger)), since)
     per_ticker = rows.groupBy("ticker").agg(
         *endpoint_aggs(), F.min("close").alias("min_close"), F.max("close").alias("max_close"),
-        F.coalesce(F.sum("volume"), F.lit(0).cast("long")).alias("sum_volume"),
+        volume_total("volume"),
         F.count("volume").alias("n_volume"))
     log = BatchLog(spark, f"{root}/state", ["ticker"])
     run_to_end(per_ticker, root, _keep_running(log))
@@ -184,7 +218,7 @@ def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_s
 
     run_to_end(running, root, on_batch)
     state = _current_or_fail(spark, log, root, initial=base)
-    return _publish(state.select(*SUMMARY_COLUMNS), f"{root}/result")
+    return _publish(as_stored(state), f"{root}/result")
 
 
 # -- price table fed by the update feed ------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrends import queries as named
 from pricetrends.operators.summaries import merge_summaries, ticker_year_summary
 from pricetrends.operators.upsert import prices_upsert
 from pricetrends.plans import sectors, tickers, trends
@@ -121,3 +122,29 @@ def test_snapshot_then_more_batches(spark, scratch, tables, staged_prices):
         out = reports.stream_ticker_summary(spark, inbox, root, max_files_per_trigger=1)
     assert len(list((scratch / "st_snap" / "state").glob("s=*"))) == 3
     assert same_rows(out.collect(), tickers.ticker_summary(tables[0]).collect())
+
+
+def test_replaced_input_starts_afresh(spark, scratch, tables):
+    folder = str(scratch / "replaced")
+    prices = tables[0]
+    half = prices.where(F.crc32("ticker") % 2 == 0)
+    for rows in (half, prices):
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/prices.parquet")
+        got = named.stream_ticker_summary(spark, folder).collect()
+        assert same_rows(got, tickers.ticker_summary(rows).collect())
+    half.coalesce(1).write.mode("append").parquet(f"{folder}/prices.parquet")
+    glob = f"{folder}/prices.parque[t]"
+    root = reports.progress_dir(spark, f"{folder}/progress", glob)
+    half.coalesce(1).write.mode("append").parquet(f"{folder}/prices.parquet")
+    assert reports.progress_dir(spark, f"{folder}/progress", glob) == root
+    assert reports.progress_dir(spark, f"{folder}/progress", glob, (glob,)) != root
+
+
+def test_volume_totals_beyond_64_bits(spark, scratch, tables):
+    folder = str(scratch / "large_volumes")
+    day = tables[0].where("date >= '2010-01-01' and close > 0").limit(1).withColumn("volume", F.lit(5 * 10**18))
+    day.unionByName(day).coalesce(1).write.parquet(f"{folder}/prices.parquet")
+    listing = day.select("ticker", F.lit("E").alias("exchange"), F.lit("N").alias("name"), F.lit("S").alias("sector"), F.lit("I").alias("industry"))
+    listing.write.parquet(f"{folder}/companies.parquet")
+    for report in (named.ticker_summary, named.stream_ticker_summary, named.sector_year_trends, named.stream_sector_year_trends):
+        assert [r.avg_volume for r in report(spark, folder).collect()] == [5e18]
