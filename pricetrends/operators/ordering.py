@@ -31,3 +31,13 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
     numbered = sorted_rows.join(F.broadcast(offsets), "_part")
     position = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1).cast("long")
     return numbered.select(*df.columns, position.alias(name))
+
+
+def with_group_position(df: DataFrame, group: list[str], order: list, name: str = "position", size: str = "size") -> DataFrame:
+    """Add ``name`` = 1-based rank within ``group`` (columns without NULL) and ``size`` = its rows.
+
+    One distributed sort ranks all groups, so a large group is not sorted by one task.
+    """
+    placed = with_position(df, [*group, *order], name)
+    starts = placed.groupBy(*group).agg(F.min(name).alias("_start"), F.count(F.lit(1)).alias(size))
+    return placed.join(starts, group).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pricetrends.schemas import PRICE_COLUMNS
+from pricetrends.session import replace_table
 
 
 def prices_distinct(prices: DataFrame) -> DataFrame:
@@ -64,3 +65,36 @@ SELECT ticker, count(*) FILTER (WHERE date IS NULL) AS n_null_date,
 FROM prices GROUP BY ticker
 HAVING count(*) FILTER (WHERE date IS NULL OR close IS NULL OR close = 0) > 0
 """
+
+
+def price_sanity_audit(prices: DataFrame, updates: DataFrame, table: str = "prices_for_review") -> DataFrame:
+    """Price rows and corrections whose values contradict each other, with the rules they break, written to ``table``.
+
+    A comparison with NULL breaks no rule; the row's other values are still checked.
+    """
+    rules = {
+        "close_outside_range": (F.col("close") < F.col("low")) | (F.col("close") > F.col("high")),
+        "low_above_high": F.col("low") > F.col("high"),
+        "negative_volume": F.col("volume") < 0,
+        "open_outside_range": (F.col("open") < F.col("low")) | (F.col("open") > F.col("high")),
+        "price_not_positive": F.least("open", "close", "adj_close", "low", "high") <= 0,
+    }
+    problems = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    rows = prices.select(F.lit("prices").alias("source"), *PRICE_COLUMNS).unionByName(
+        updates.select(F.lit("price_updates").alias("source"), *PRICE_COLUMNS))
+    replace_table(rows.withColumn("problems", problems).where(F.size("problems") > 0), table)
+    return prices.sparkSession.table(table)
+
+
+PRICE_SANITY_AUDIT_SQL = """
+WITH r AS (SELECT 'prices' AS source, * FROM prices
+           UNION ALL SELECT 'price_updates', * EXCLUDE (received_at) FROM price_updates),
+p AS (SELECT source, ticker, open, close, adj_close, low, high, volume, date, list_filter([
+        CASE WHEN close < low OR close > high THEN 'close_outside_range' END,
+        CASE WHEN low > high THEN 'low_above_high' END,
+        CASE WHEN volume < 0 THEN 'negative_volume' END,
+        CASE WHEN open < low OR open > high THEN 'open_outside_range' END,
+        CASE WHEN open <= 0 OR close <= 0 OR adj_close <= 0 OR low <= 0 OR high <= 0 THEN 'price_not_positive' END],
+        lambda x: x IS NOT NULL) AS problems FROM r)
+SELECT * FROM p WHERE len(problems) > 0
+"""

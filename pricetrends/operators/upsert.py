@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pricetrends.schemas import PRICE_COLUMNS
+from pricetrends.session import replace_table
 
 # Order in which competing updates of one key are ranked (largest wins).
 UPDATE_RANK = ["received_at", "close", "volume", "open", "adj_close", "low", "high"]
@@ -81,3 +82,34 @@ SELECT ticker, open, close, adj_close, low, high, volume, date FROM w
 
 PRICES_UPSERT_SQL = _upsert_sql("")
 PRICES_AS_OF_SQL = _upsert_sql("AND received_at <= TIMESTAMPTZ '2019-03-01 00:00:00+00'")
+
+
+def price_version_history(prices: DataFrame, updates: DataFrame, table: str = "price_versions") -> DataFrame:
+    """Every version of each daily price with the span in which it was the known one, written to ``table``.
+
+    Original rows are known from the start (NULL), updates from when they were
+    received; each ends where the next update of its ticker and day begins.
+    The versions known at a moment are the rows of :func:`prices_as_of`.
+    """
+    keyed = updates.where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("received_at").isNotNull())
+    value = F.struct(*PRICE_COLUMNS)
+    sent = keyed.groupBy("ticker", "date", "received_at").agg(F.max_by(value, update_rank()).alias("row"))
+    following = Window.partitionBy("ticker", "date").orderBy("received_at")
+    later = sent.select("row.*", F.col("received_at").alias("known_from"), F.lead("received_at").over(following).alias("known_to"))
+    first = keyed.groupBy("ticker", "date").agg(F.min("received_at").alias("known_to"))
+    original = prices.join(first, ["ticker", "date"], "left").select(
+        *PRICE_COLUMNS, F.lit(None).cast("timestamp").alias("known_from"), "known_to")
+    replace_table(original.unionByName(later), table)
+    return prices.sparkSession.table(table)
+
+
+PRICE_VERSION_HISTORY_SQL = """
+WITH u AS (SELECT * FROM price_updates WHERE ticker IS NOT NULL AND date IS NOT NULL AND received_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY ticker, date, received_at ORDER BY close DESC NULLS LAST,
+               volume DESC NULLS LAST, open DESC NULLS LAST, adj_close DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST) = 1)
+SELECT ticker, open, close, adj_close, low, high, volume, date, NULL AS known_from,
+       (SELECT min(received_at) FROM u WHERE u.ticker = p.ticker AND u.date = p.date) AS known_to FROM prices p
+UNION ALL
+SELECT ticker, open, close, adj_close, low, high, volume, date, received_at,
+       (SELECT min(l.received_at) FROM u l WHERE l.ticker = u.ticker AND l.date = u.date AND l.received_at > u.received_at) FROM u
+"""

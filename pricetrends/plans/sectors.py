@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
-from pricetrends.operators.ordering import with_position
+from pricetrends.operators.ordering import with_group_position, with_position
 from pricetrends.operators.summaries import summarize_prices
-from pricetrends.operators.upsert import PRICES_UPSERT_SQL
+from pricetrends.operators.upsert import PRICES_UPSERT_SQL, prices_upsert
 
 
 def _joined_summaries(prices: DataFrame, companies: DataFrame, since, attribute: str) -> DataFrame:
@@ -283,17 +283,17 @@ def ticker_relative_strength(prices: DataFrame, companies: DataFrame, since=DEFA
     ``relative_change`` = ticker change minus the sector mean (tickers with a
     defined change); ``rank_in_sector`` orders the sector's tickers by it,
     1 = strongest, ties by ticker.  A ticker listed in two sectors appears in
-    both.  The windows run over one row per ticker and year.
+    both.  One distributed sort of ticker-years ranks all sectors.
     """
     joined = _joined_summaries(prices, companies, since, "sector")
     changes = joined.select("sector", "year", "ticker", pct_change("first_close", "last_close").alias("pct_change"))
     changes = changes.where(F.col("pct_change").isNotNull())
-    group = Window.partitionBy("sector", "year")
-    with_mean = changes.withColumn("sector_mean", F.avg("pct_change").over(group))
-    relative = with_mean.withColumn("relative_change", F.col("pct_change") - F.col("sector_mean"))
-    ranked = relative.withColumn("rank_in_sector", F.row_number().over(
-        group.orderBy(F.desc("relative_change"), F.asc("ticker"))))
-    return ranked.select("sector", "year", "ticker", "pct_change", "sector_mean", "relative_change", "rank_in_sector")
+    group = ["sector", "year"]
+    means = changes.groupBy(*group).agg(F.avg("pct_change").alias("sector_mean"))
+    relative = changes.join(means, group).withColumn("relative_change", F.col("pct_change") - F.col("sector_mean"))
+    ranked = with_group_position(relative, group, [F.desc("relative_change"), F.asc("ticker")])
+    return ranked.select(*group, "ticker", "pct_change", "sector_mean", "relative_change",
+                         F.col("position").cast("int").alias("rank_in_sector"))
 
 
 TICKER_RELATIVE_STRENGTH_SQL = f"""
@@ -308,3 +308,24 @@ SELECT sector, year, ticker, pct_change, sector_mean, pct_change - sector_mean A
            AS rank_in_sector
 FROM m
 """
+
+
+def sector_trend_restatement(prices: DataFrame, updates: DataFrame, companies: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """Sector-year trends before and after the corrections, and how many ticker-days were corrected."""
+    figures = ["avg_pct_change", "avg_volume", "avg_close"]
+    keys = ["sector", "year"]
+    before = sector_year_trends(prices, companies, since).withColumnsRenamed({c: f"{c}_before" for c in figures})
+    after = sector_year_trends(prices_upsert(prices, updates), companies, since).withColumnsRenamed({c: f"{c}_after" for c in figures})
+    days = with_year(rows_since(updates, since).select("ticker", "date").distinct()).groupBy("ticker", "year").agg(F.count(F.lit(1)).alias("n"))
+    updated = attach(days, companies, "sector").groupBy(*keys).agg(F.sum("n").alias("n"))
+    return before.join(after, keys, "full").join(updated, keys, "left").select(
+        *keys, *[f"{c}_{side}" for c in figures for side in ("before", "after")], F.coalesce("n", F.lit(0)).alias("n_updated_days"))
+
+
+SECTOR_TREND_RESTATEMENT_SQL = f"""
+WITH b AS ({SECTOR_YEAR_TRENDS_SQL}), a AS ({SECTOR_YEAR_TRENDS_AFTER_UPDATES_SQL}),
+u AS (SELECT c.sector, year(p.date) AS year, count(DISTINCT (p.ticker, p.date)) AS n
+      FROM price_updates p JOIN companies c ON c.ticker = p.ticker WHERE p.date >= DATE '2008-01-01' GROUP BY ALL)
+SELECT sector, year, b.avg_pct_change, a.avg_pct_change, b.avg_volume, a.avg_volume, b.avg_close, a.avg_close, coalesce(u.n, 0)
+FROM b FULL JOIN a USING (sector, year) LEFT JOIN u USING (sector, year)
+"""

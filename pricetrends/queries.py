@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrends.functions.prices import DEFAULT_YEARS
 from pricetrends.functions.prices import prices_after as _prices_after
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import jobs, models, sectors, stored, tickers, trends
+from pricetrends.plans import jobs, markets, models, sectors, stored, tickers, trends
 from pricetrends.session import output_dir, replace_table, shared_dir
 from pricetrends.sources import json_records, listing_text, price_text
 from pricetrends.sources.tables import (
@@ -378,3 +378,39 @@ def ticker_relative_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticker_volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return tickers.ticker_volume_spikes(read_prices(spark, folder))
+
+
+def listing_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_text.listing_snapshot_merge(read_companies(spark, folder), read_listing_lines(spark, folder))
+
+
+def market_new_highs_lows(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.market_new_highs_lows(read_prices(spark, folder))
+
+
+def momentum_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.momentum_deciles(read_prices(spark, folder))
+
+
+def price_sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_sanity_audit(read_prices(spark, folder), read_price_updates(spark, folder))
+
+
+def price_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return upsert.price_version_history(read_prices(spark, folder), read_price_updates(spark, folder))
+
+
+def sector_trend_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_trend_restatement(read_prices(spark, folder), read_price_updates(spark, folder), read_companies(spark, folder))
+
+
+def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.ticker_risk_report(read_prices(spark, folder))
+
+
+def sector_index_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.sector_index_daily(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def traded_value_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.traded_value_rollup(read_prices(spark, folder), read_companies(spark, folder))

@@ -11,7 +11,7 @@ fields are skipped (or set apart by :func:`listing_line_quarantine`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pricetrends.functions.text import LISTING_FIELDS, quoted_fields, quoted_line_pattern
 from pricetrends.schemas import COMPANY_COLUMNS
@@ -117,3 +117,34 @@ WHERE NOT regexp_full_match(line, '\\s*') AND NOT ({' OR '.join(conds)})
 
 
 LISTING_LINE_QUARANTINE_SQL = _bad_lines_sql()
+
+
+def listing_snapshot_merge(companies: DataFrame, lines: DataFrame, table: str = "listing_history") -> DataFrame:
+    """The current listing merged with a newer snapshot, written to ``table``: what is new, kept or ended.
+
+    ``ticker_change`` says the same for the ticker as a whole.  Rows compare
+    by exact text, NULL equals NULL, and repeated listings count once.
+    """
+    newer = scan_companies_csv(lines).unionByName(scan_companies_semicolon(lines)).select(*COMPANY_COLUMNS)
+    both = companies.select(*COMPANY_COLUMNS, F.lit(True).alias("old"), F.lit(False).alias("new")).unionByName(
+        newer.select("*", F.lit(False).alias("old"), F.lit(True).alias("new")))
+    rows = both.groupBy(*COMPANY_COLUMNS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    ticker = Window.partitionBy("ticker")
+    status = F.when(~F.col("old"), "new").when(~F.col("new"), "ended").otherwise("kept")
+    change = (F.when(~F.max("old").over(ticker), "added").when(~F.max("new").over(ticker), "dropped")
+              .when(F.min(F.col("old") & F.col("new")).over(ticker), "same").otherwise("changed"))
+    replace_table(rows.select(*COMPANY_COLUMNS, status.alias("status"), change.alias("ticker_change")), table)
+    return companies.sparkSession.table(table)
+
+
+LISTING_SNAPSHOT_MERGE_SQL = f"""
+WITH n AS (SELECT * FROM ({SCAN_COMPANIES_CSV_SQL}) UNION SELECT * FROM ({SCAN_COMPANIES_SEMICOLON_SQL})),
+o AS (SELECT DISTINCT ticker, exchange, name, sector, industry FROM companies),
+r AS (SELECT *, 'kept' AS status FROM (SELECT * FROM o INTERSECT SELECT * FROM n)
+      UNION ALL SELECT *, 'ended' FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
+      UNION ALL SELECT *, 'new' FROM (SELECT * FROM n EXCEPT SELECT * FROM o)),
+t AS (SELECT ticker, list(DISTINCT status) AS found FROM r GROUP BY ticker)
+SELECT r.*, CASE WHEN found = ['new'] THEN 'added' WHEN found = ['ended'] THEN 'dropped'
+                 WHEN found = ['kept'] THEN 'same' ELSE 'changed' END
+FROM r JOIN t ON t.ticker IS NOT DISTINCT FROM r.ticker
+"""

@@ -7,7 +7,7 @@ import pytest
 from pricetrends import queries as named
 from pricetrends.functions import prices
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import jobs, sectors, stored, tickers, trends
+from pricetrends.plans import jobs, markets, sectors, stored, tickers, trends
 from pricetrends.sources import json_records, listing_text, price_text
 from tests.helpers import diff, duck, same_rows
 
@@ -76,6 +76,15 @@ CASES = [
     (named.listing_line_quarantine, listing_text.LISTING_LINE_QUARANTINE_SQL, False),
     (named.listing_identity_components, graph.LISTING_IDENTITY_COMPONENTS_SQL, False),
     (named.trend_neighbor_components, graph.TREND_NEIGHBOR_COMPONENTS_SQL, False),
+    (named.listing_snapshot_merge, listing_text.LISTING_SNAPSHOT_MERGE_SQL, False),
+    (named.market_new_highs_lows, markets.MARKET_NEW_HIGHS_LOWS_SQL, False),
+    (named.momentum_deciles, markets.MOMENTUM_DECILES_SQL, False),
+    (named.price_sanity_audit, quality.PRICE_SANITY_AUDIT_SQL, False),
+    (named.price_version_history, upsert.PRICE_VERSION_HISTORY_SQL, False),
+    (named.sector_trend_restatement, sectors.SECTOR_TREND_RESTATEMENT_SQL, False),
+    (named.ticker_risk_report, markets.TICKER_RISK_REPORT_SQL, False),
+    (named.sector_index_daily, markets.SECTOR_INDEX_DAILY_SQL, False),
+    (named.traded_value_rollup, markets.TRADED_VALUE_ROLLUP_SQL, False),
 ]
 
 
