@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrends.functions.prices import DEFAULT_YEARS
+from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.functions.prices import prices_after as _prices_after
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
 from pricetrends.plans import jobs, markets, models, sectors, stored, tickers, trends
@@ -44,12 +44,12 @@ def _table_glob(folder: str, name: str) -> str:
 
 # -- whole-period and yearly ticker reports ---------------------------------
 
-def ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return tickers.ticker_summary(read_prices(spark, folder))
+def ticker_summary(spark: SparkSession, folder: str, since=DEFAULT_SINCE) -> DataFrame:
+    return tickers.ticker_summary(read_prices(spark, folder), since)
 
 
-def ticker_year_change(spark: SparkSession, folder: str) -> DataFrame:
-    return tickers.ticker_year_change(read_prices(spark, folder))
+def ticker_year_change(spark: SparkSession, folder: str, since=DEFAULT_SINCE) -> DataFrame:
+    return tickers.ticker_year_change(read_prices(spark, folder), since)
 
 
 def ticker_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +86,8 @@ def prices_after(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- sector and industry reports --------------------------------------------
 
-def sector_year_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return sectors.sector_year_trends(read_prices(spark, folder), read_companies(spark, folder))
+def sector_year_trends(spark: SparkSession, folder: str, since=DEFAULT_SINCE) -> DataFrame:
+    return sectors.sector_year_trends(read_prices(spark, folder), read_companies(spark, folder), since)
 
 
 def sector_year_volume_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +98,8 @@ def sector_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_year_change(read_prices(spark, folder), read_companies(spark, folder))
 
 
-def industry_year_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return sectors.industry_year_trends(read_prices(spark, folder), read_companies(spark, folder))
+def industry_year_trends(spark: SparkSession, folder: str, since=DEFAULT_SINCE) -> DataFrame:
+    return sectors.industry_year_trends(read_prices(spark, folder), read_companies(spark, folder), since)
 
 
 def sector_year_ticker_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +140,8 @@ def company_trend_label(spark: SparkSession, folder: str) -> DataFrame:
     return trends.company_trend_label(read_prices(spark, folder), read_companies(spark, folder))
 
 
-def same_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.same_trend_groups(read_prices(spark, folder), read_companies(spark, folder))
+def same_trend_groups(spark: SparkSession, folder: str, years=DEFAULT_YEARS) -> DataFrame:
+    return trends.same_trend_groups(read_prices(spark, folder), read_companies(spark, folder), years)
 
 
 def same_trend_groups_summed(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,7 +255,7 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
     stored summary.
     """
     keys = ["ticker", "year"]
-    base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
+    base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(rows_since(prices, since)))
     winners_log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
     summary_log = BatchLog(spark, f"{root}/summary", keys)
     # A year-partitioned price table keeps its partition column, so the
@@ -282,7 +282,7 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
         years = [r.year for r in touched.select("year").distinct().collect()]
         candidates = rows_in_years(price_rows, years) if years else price_rows.limit(0)
         touched_rows = candidates.join(touched, keys, "left_semi").drop("year")
-        refreshed = ticker_year_summary(apply_updates(touched_rows, touched_winners))
+        refreshed = ticker_year_summary(rows_since(apply_updates(touched_rows, touched_winners), since))
         emptied = touched.join(refreshed.select(*keys), keys, "left_anti")
         summary_log.append(refreshed, batch_id, deleted_keys=emptied)
 
