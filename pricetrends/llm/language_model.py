@@ -1,21 +1,24 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Each context has a restaurant whose customers are the words that followed
-it; a context is the last very common word before a word.  All context
-restaurants share one parent, the restaurant of words without context: every
-table of a context is a customer there.  The parent's own parent gives each
-word of the vocabulary, and one unseen word, the same probability.
-
-How many tables serve a word is not observed.  It is sampled by Gibbs
-sweeps: given the totals of all restaurants, the words are independent, so a
-sweep is one pass over the vocabulary and returns new totals.  Predictive
-probabilities are averaged over several seatings.
+Each word is the context of the word after it, and has a restaurant whose
+customers are the words that followed it; the end of a text is the context
+of the first word of a text.  All restaurants share one parent, the
+restaurant of words without context: every table of a context is a customer
+there.  The parent's own parent gives each word of the vocabulary, and one
+unseen word, the same probability.
+
+How many tables serve a word is not observed.  It is sampled in sweeps: given
+the totals of all restaurants, the pairs of context and word are independent,
+so a sweep is one pass over the pairs and returns new totals.
+
+Pairs and words are counted, sampled and looked up in joins: neither the
+driver nor a task holds the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,64 +26,45 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.taskcontext import TaskContext
 
 from pricetrends.llm.text import slices
-from pricetrends.llm.words import hashed
+from pricetrends.llm.words import hashed, mixed_bits
 from pricetrends.session import stored
 
-#: Contexts besides "none so far"; words whose probabilities every task holds (a table of 20,000 by 64 numbers).
-CONTEXTS, COMMON = 63, 20_000
-#: The token after the last word of a text.
+DISCOUNT, STRENGTH = 0.7, 10.0
+#: Most frequent words and pairs that every task holds, at most; the others are joined.
+COMMON = 1_000_000
+#: The token after the last word of a text, and before the first.
 END = np.uint64(0x5BD1E995 << 6)
-#: The low bits of a word's hash make room for its context, so that a pair is one number.
-LOW = np.uint64(CONTEXTS)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and its end, and where each text's tokens begin (one entry more than texts)."""
     words = hashed(texts)
-    return np.insert(words.hashes & ~LOW, words.first[1:], END), words.first + np.arange(len(words.first))
+    return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _contexts(found: np.ndarray, first: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """For each token, 1 + the place in ``common`` (sorted) of the last such word before it in its text, or 0."""
-    at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
-    is_one = common[at] == found if len(common) else np.zeros(len(found), bool)
-    last = np.maximum.accumulate(np.where(is_one, np.arange(len(found)), -1))
-    before = np.append(-1, last[:-1])
-    begin = np.repeat(first[:-1], np.diff(first))
-    return np.where(before >= begin, at[before] + 1, 0)
+def _contexts(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token directly before each token; the end of a text comes before its first word."""
+    before = np.append(END, found[:-1])
+    before[first[:-1]] = END
+    return before
 
 
-def _counted(docs: DataFrame, text: str, common: np.ndarray) -> DataFrame:
-    """``word``, ``context`` and how often they occur together, added up over all documents."""
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each pair of context and word."""
+    return mixed_bits(mixed_bits(contexts + np.uint64(1)) + words)
+
+
+def _counted(docs: DataFrame, text: str) -> DataFrame:
+    """``context``, ``word`` and how often they occur together, added up over all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             found, first = tokens(part.column(text))
-            pairs, counts = np.unique(found | _contexts(found, first, common).astype(np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array((pairs & ~LOW).view(np.int64)), pa.array((pairs & LOW).astype(np.int32)), pa.array(counts)],
-                                             ["word", "context", "n"])
-
-    return docs.select(text).mapInArrow(run, "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Totals:
-    """Customers and tables of each context, of the parent, and the size of the vocabulary."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    words: int
-    discount: float = 0.7
-    strength: float = 10.0
-
-    @property
-    def new(self) -> np.ndarray:
-        """Share of each context that goes to the parent."""
-        return (self.strength + self.discount * self.tables) / (self.strength + self.customers)
+            before = _contexts(found, first)
+            _, at, counts = np.unique(pair_keys(before, found), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(found[at].view(np.int64)), pa.array(counts)],
+                                             ["context", "word", "n"])
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        rest = (self.strength + self.discount * self.parent_tables) / (self.words + 1)
-        return (customers - self.discount * tables + rest) / (self.strength + self.tables.sum())
+    return docs.select(text).mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seated(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -99,124 +83,132 @@ def seated(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.ran
     return tables
 
 
-def _seatings(part: pa.RecordBatch, totals: Totals, seed: int, times: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Several seatings of a part of the vocabulary: word, context, customers, tables, parent's customers and tables."""
-    lists = part.column("seats")
-    word = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    seats = lists.flatten()
-    context, customers = seats.field("context").to_numpy(), seats.field("n").to_numpy()
-    rng = np.random.default_rng([seed, len(word), int(customers.sum()) if len(customers) else 0])
-    above = np.bincount(word, minlength=len(lists))
-    above_tables = np.ones(len(lists), np.int64)
-    for _ in range(times):
-        chance = totals.parent(above, above_tables)
-        tables = seated(customers, (totals.strength + totals.discount * totals.tables)[context] * chance[word], totals.discount, rng)
-        above = np.bincount(word, tables, len(lists)).astype(np.int64)
-        pull = np.full(len(lists), (totals.strength + totals.discount * totals.parent_tables) / (totals.words + 1))
-        above_tables = seated(above, pull, totals.discount, rng)
-        yield word, context, customers, tables, above, above_tables
+def _drawn(rows: DataFrame, customers: str, draws: int, seed: int) -> DataFrame:
+    """``rows`` with ``tables``, the mean number over several seatings of ``customers`` with the given ``pull``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            n, pull = part.column(customers).to_numpy(), part.column("pull").to_numpy()
+            rng = np.random.default_rng([seed, len(n), int(n.sum())])
+            tables = sum(seated(n, pull, DISCOUNT, rng) for _ in range(draws)) / draws
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tables, pa.float64())], [*part.schema.names, "tables"])
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("tables", T.DoubleType())]))
 
 
 @dataclass(frozen=True)
 class Model:
-    """``vocabulary``: word, its count ``n``, ``parent`` probability and, by context, its ``own`` share; and the totals."""
+    """What training found.
+
+    ``words``: each word, its count ``n``, its ``parent`` probability, and ``new``, the share that its restaurant leaves
+    to the parent.  ``pairs``: each context and word, how often they occur together and on how many ``tables``.
+    ``unseen``: the parent's probability of the one unseen word.
+    """
 
-    vocabulary: DataFrame
-    totals: Totals
-    common: np.ndarray
+    words: DataFrame
+    pairs: DataFrame
+    unseen: float
+    size: int
     tokens: int
 
 
+def _restaurants(pairs: DataFrame, draws: int, seed: int) -> Model:
+    """The words that follow from the tables of all pairs."""
+    # The tables of a pair are customers of its word at the parent, and tables in the restaurant of its context.
+    sides = "array(struct(word, n, tables AS above, 0D AS within), struct(context AS word, 0L AS n, 0D AS above, tables AS within))"
+    sums = stored(pairs.select(F.expr(f"inline({sides})")).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "above", "within")]), "word-totals")
+    size, above, tokens_ = sums.agg(F.count(F.lit(1)), F.coalesce(F.sum("above"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    guests = sums.withColumns({"guests": F.round("above").cast("long"), "pull": F.lit((STRENGTH + DISCOUNT * size) / (size + 1))})
+    roots = stored(_drawn(guests, "guests", draws, seed), "words")
+    unseen = (STRENGTH + DISCOUNT * (roots.agg(F.sum("tables")).first()[0] or 0.0)) / (size + 1) / (STRENGTH + above)
+    words = roots.select("word", "n", ((F.col("above") - DISCOUNT * F.col("tables")) / (STRENGTH + above) + unseen).alias("parent"),
+                         ((STRENGTH + DISCOUNT * F.col("within")) / (STRENGTH + F.col("n"))).alias("new"))
+    return Model(words, pairs, unseen, size, tokens_)
+
+
+def beside(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with their context's count ``visits`` and share ``new``, and their word's ``parent`` probability."""
+    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("visits"), "new")
+    return pairs.join(contexts, "context").join(words.select("word", "parent"), "word")
+
+
 def train(docs: DataFrame, text: str = "text", sweeps: int = 2, samples: int = 3) -> Model:
     """Learn from all of ``docs``; NULL texts count as empty ones and have only their end."""
-    plain = _counted(docs, text, np.zeros(0, np.uint64)).where(F.col("word") != int(END))
-    top = plain.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-    common = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    counts = _counted(docs, text, common)
-    seats = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seats")), "vocabulary")
-    rows = seats.select(F.explode("seats").alias("s")).groupBy("s.context").agg(F.sum("s.n"), F.count(F.lit(1))).collect()
-    customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)
-    for context, n, words in rows:
-        customers[context], tables[context] = n, words
-    size = seats.count()
-    totals = Totals(customers, tables, float(size), size)
-    for sweep in range(sweeps):
-        drawn = totals
-
-        def count(batches: Iterator[pa.RecordBatch], drawn: Totals = drawn, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
-            for part in batches:
-                sums = np.zeros(CONTEXTS + 2)
-                for _, context, _, found, _, parents in list(_seatings(part, drawn, sweep, samples + 1))[1:]:
-                    sums += np.append(np.bincount(context, found, CONTEXTS + 1), parents.sum()) / samples
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 2)), pa.array(sums)], ["context", "tables"])
-
-        found = {r[0]: r[1] for r in seats.mapInArrow(count, "context long, tables double").groupBy("context").agg(F.sum("tables")).collect()}
-        totals = replace(totals, tables=np.array([found.get(i, 0.0) for i in range(CONTEXTS + 1)]), parent_tables=found.get(CONTEXTS + 1, 0.0))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last sweep's seatings again, now with the totals they add up to: probabilities then sum to 1.
+    pairs = stored(_counted(docs, text), "word-pairs")
+    model = _restaurants(pairs.withColumn("tables", F.lit(1.0)), samples, 0)
+    # A single customer always has one table.
+    single = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    for sweep in range(1, sweeps + 1):
+        pull = F.col("new") * (STRENGTH + F.col("visits")) * F.col("parent")
+        several = beside(pairs.where("n > 1"), model.words).select("context", "word", "n", pull.alias("pull"))
+        drawn = stored(_drawn(several, "n", samples, sweep).drop("pull"), "seated-pairs")
+        model = _restaurants(single.unionByName(drawn), samples, sweep)
+    return model
+
+
+def _terms(model: Model) -> DataFrame:
+    """What each word and each pair adds to a text's scores: ``key``, ``n``, ``score`` and ``base``.
+
+    A word adds its parent probability over that of the unseen word, and the
+    share it leaves to the parent for the token after it.  A pair adds what
+    its own customers make of that.  Words and pairs never seen add nothing.
+    """
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            parent, own = 0.0, 0.0
-            for word, context, customers, found, above, above_tables in list(_seatings(part, drawn, sweeps - 1, samples + 1))[1:]:
-                parent = parent + totals.parent(above, above_tables) / samples
-                own = own + (customers - totals.discount * found) / (totals.strength + totals.customers[context]) / samples
-            sizes = np.append(0, np.cumsum(np.bincount(word, minlength=part.num_rows))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                part.column("word"), part.column("n"), pa.array(parent), pa.ListArray.from_arrays(pa.array(sizes), pa.array(context)),
-                pa.ListArray.from_arrays(pa.array(sizes), pa.array(own))], ["word", "n", "parent", "contexts", "own"])
+            keys = pair_keys(*[part.column(c).to_numpy().view(np.uint64) for c in ("context", "word")])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("n"), part.column("score")], ["key", "n", "score"])
 
-    vocabulary = stored(seats.mapInArrow(predict, "word long, n long, parent double, contexts array<int>, own array<double>"), "language-model")
-    return Model(vocabulary, totals, common, int(customers.sum()))
+    words = model.words.select(F.col("word").alias("key"), "n", F.log10(F.col("parent") / model.unseen * F.col("new")).alias("score"),
+                               F.log10(F.col("n") + 1).alias("base"))
+    own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("visits"))
+    pairs = beside(model.pairs, model.words).select("context", "word", "n", F.log10(1 + own / F.col("new") / F.col("parent")).alias("score"))
+    return stored(words.unionByName(pairs.mapInArrow(keyed, "key long, n long, score double").withColumn("base", F.lit(0.0))), "language-model")
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """Each row's id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, the last two as log10 probabilities.
 
     ``base_score`` is the sum over tokens of log10((n + 1) / (all + vocabulary + 1)).
-    Common words are scored where they stand; the others meet the vocabulary
-    in a join on the word.
+    Frequent words and pairs are scored where they stand; the others meet the
+    model in a join.
     """
-    totals, words = model.totals, model.totals.words
-    floor = float(totals.parent(np.zeros(1), np.zeros(1))[0])
-    often = model.vocabulary.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().combine_chunks()
-    hashes = np.array(often["word"].to_pylist(), np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    chance = np.outer(np.array(often["parent"].to_pylist(), float), totals.new)
-    for row, (contexts, own) in enumerate(zip(often["contexts"].to_pylist(), often["own"].to_pylist())):
-        chance[row, contexts] += own
-    base = np.log10((np.array(often["n"].to_pylist(), float) + 1) / (model.tokens + words + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], np.log10(chance[order]).astype(np.float32), base[order], model.common))
+    terms = _terms(model)
+    least, held = 1, 0
+    for n, keys in terms.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += keys
+        if held > COMMON:
+            least = n + 1
+            break
+    often = terms.where(F.col("n") >= least).toArrow().combine_chunks()
+    keys = often["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], *[often[c].to_numpy()[order] for c in ("score", "base")]))
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[row_id].dataType), *[
         T.StructField(n, t) for n, t in (("tokens", T.LongType()), ("known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
-                                         ("words", T.ArrayType(T.LongType())), ("contexts", T.ArrayType(T.IntegerType())))]])
+                                         ("keys", T.ArrayType(T.LongType())))]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, bases, common = shared.value
+        known, scores, bases = shared.value
         row = TaskContext.get().partitionId() << 40
         for part in slices(batches, text):
             found, first = tokens(part.column(text))
-            context, of = _contexts(found, first, common), np.repeat(np.arange(part.num_rows), np.diff(first))
-            at = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
-            here = known[at] == found if len(known) else np.zeros(len(found), bool)
-            add = lambda v: pa.array(np.bincount(of[here], v, part.num_rows))
-            rest = pa.array(np.append(0, np.cumsum(np.bincount(of[~here], minlength=part.num_rows))).astype(np.int32))
+            # Each token's word and pair stand next to each other, so that a text's keys do.
+            keys = np.stack([found, pair_keys(_contexts(found, first), found)], axis=1).ravel()
+            of = np.repeat(np.arange(part.num_rows), 2 * np.diff(first))
+            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+            at, rest = at[here], np.append(0, np.cumsum(np.bincount(of[~here], minlength=part.num_rows))).astype(np.int32)
+            add = lambda v: np.bincount(of[here], v, part.num_rows).astype(float)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + part.num_rows)), part.column(row_id), pa.array(np.diff(first)),
-                pa.array(np.bincount(of[here], minlength=part.num_rows)), add(bases[at[here]]), add(logs[at[here], context[here]].astype(float)),
-                pa.ListArray.from_arrays(rest, pa.array(found[~here].view(np.int64))),
-                pa.ListArray.from_arrays(rest, pa.array(context[~here].astype(np.int32)))], schema.names)
+                pa.array(add(bases[at] > 0).astype(np.int64)), pa.array(add(bases[at])), pa.array(add(scores[at])),
+                pa.ListArray.from_arrays(rest, pa.array(keys[~here].view(np.int64)))], schema.names)
             row += part.num_rows
 
     parts = stored(docs.select(row_id, text).mapInArrow(run, schema), "common-scores")
-    rare = parts.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("t")).select("row", "t.words", "t.contexts")
-    rare = rare.withColumnsRenamed({"words": "word", "contexts": "context"}).join(model.vocabulary, "word", "left")
-    new = F.element_at(F.array(*[F.lit(float(x)) for x in totals.new]), F.col("context") + 1)
-    at = F.array_position("contexts", F.col("context")).cast("int")
-    own = F.coalesce(F.get("own", at - 1), F.lit(0.0))
-    sums = rare.groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + words + 1)))).alias("base2"),
-        F.sum(F.log10(own + new * F.coalesce("parent", F.lit(floor)))).alias("score2"))
-    zero = lambda name: F.coalesce(name, F.lit(0))
-    return parts.drop("words", "contexts").join(sums, "row", "left").select(
-        F.col("id").alias(row_id), F.col("tokens").alias("n_tokens"), (F.col("known") + zero("more")).alias("n_known"),
-        (F.col("base") + zero("base2")).alias("base_score"), (F.col("score") + zero("score2")).alias("score"))
+    rare = parts.select("row", F.explode("keys").alias("key")).join(terms.where(F.col("n") < least), "key")
+    sums = rare.groupBy("row").agg(F.count_if(F.col("base") > 0).alias("more"), F.sum("base").alias("base2"), F.sum("score").alias("score2"))
+    total = lambda name, more, each: F.col(name) + F.coalesce(more, F.lit(0)) + F.col("tokens") * F.lit(each)
+    return parts.drop("keys").join(sums, "row", "left").select(
+        F.col("id").alias(row_id), F.col("tokens").alias("n_tokens"), total("known", "more", 0).alias("n_known"),
+        total("base", "base2", -float(np.log10(model.tokens + model.size + 1))).alias("base_score"),
+        total("score", "score2", float(np.log10(model.unseen))).alias("score"))

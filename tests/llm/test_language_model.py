@@ -1,7 +1,7 @@
 """Language-model scores: counts by hand, a proper distribution, and better scores for unseen documents."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -19,11 +19,24 @@ def test_base_scores_and_total_probability(spark):
     assert sorted((r.n_tokens, r.n_known) for r in rows) == [(1, 1), (4, 3), (5001, 1)]
     assert sorted(r.base_score for r in rows) == pytest.approx(sorted([base("a zz b"), base(None), base("q " * 5000)]))
     # In every context, all known tokens and the one unseen word share a probability of 1.
-    vocabulary = model.vocabulary.collect()
-    for context in (0, 1, 3):
-        new = model.totals.new[context]
-        known = sum(r.parent * new + sum(o for c, o in zip(r.contexts, r.own) if c == context) for r in vocabulary)
-        assert known + model.totals.parent(0, 0) * new == pytest.approx(1, abs=1e-9)
+    words, own = model.words.collect(), defaultdict(float)
+    assert len(words) == len(seen)
+    for r in language_model.beside(model.pairs, model.words).collect():
+        own[r.context] += (r.n - language_model.DISCOUNT * r.tables) / (language_model.STRENGTH + r.visits)
+    for context in words:
+        assert own[context.word] + context.new * (sum(r.parent for r in words) + model.unseen) == pytest.approx(1, abs=1e-9)
+
+
+@pytest.mark.parametrize("common", [0, 20, 1_000_000])
+def test_the_word_directly_before_is_the_context(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    # 80 frequent words, and rare ones that come in fixed pairs.
+    often = " ".join(f"w{i}" for i in range(80))
+    texts = [often] * 30 + [f"w{i} left{i % 9} right{i % 9} w{i + 1}" for i in range(45)]
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    new = spark.createDataFrame([(1, "left3 right3"), (2, "left3 right4"), (3, "left4 right4"), (4, "left4 right3")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.scored(new, model).collect()}
+    assert min(score[1], score[3]) > max(score[2], score[4]) + 0.5
 
 
 def test_unseen_documents_score_above_the_base(spark, data_root):
