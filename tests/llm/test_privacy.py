@@ -48,3 +48,14 @@ def test_terms_that_reveal_an_entity(spark):
         assert named == ({"Quentarius", "wrote", "from"} if i < 6 else set())
     assert privacy.sanitised("ask Bo at b@c.de now", [(7, 4, 9), (10, 0, 16)]) == "ask Bo  [email] now"
     assert privacy.personal_data(docs.where("doc_id < 0")).collect() == []
+
+
+def test_revealing_terms_are_marked_wherever_they_stand(spark):
+    rng = random.Random(5)
+    noise = lambda n: " ".join(rng.choices(["the", "and", "report", "mail", "about", "with", "office"], k=n))
+    texts = [f"Quentarius {noise(40)} q.v@example.com {noise(40)} Quentarius" for _ in range(6)]
+    texts += [f"{noise(30)} QUENTARIUS {noise(5)}"] + [noise(40) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.personal_data(docs).collect():
+        named = [texts[r.doc_id][s.start:s.end].lower() for s in r.terms]
+        assert named == ["quentarius"] * (2 if r.doc_id < 6 else r.doc_id == 6)
