@@ -59,3 +59,14 @@ def test_revealing_terms_are_marked_wherever_they_stand(spark):
     for r in privacy.personal_data(docs).collect():
         named = [texts[r.doc_id][s.start:s.end].lower() for s in r.terms]
         assert named == ["quentarius"] * (2 if r.doc_id < 6 else r.doc_id == 6)
+
+
+def test_terms_in_any_script_are_counted_as_they_are_found(spark):
+    rng = random.Random(6)
+    noise = lambda n: " ".join(rng.choices(["the", "and", "report", "mail", "about", "with", "office"], k=n))
+    # The made-up names never occur in small letters; the common word stands in curly quotes where there is no address.
+    texts = [f"{noise(5)} Жвальский Élodiane often o.z@example.com {noise(9)}" for _ in range(6)]
+    texts += [f"{noise(9)} \u201coften\u201d {noise(9)}" for _ in range(200)] + [noise(20) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.personal_data(docs).collect():
+        assert {texts[r.doc_id][s.start:s.end] for s in r.terms} == ({"Жвальский", "Élodiane"} if r.doc_id < 6 else set())
