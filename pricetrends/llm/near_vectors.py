@@ -5,7 +5,8 @@ sparse upper layers to come close quickly, and a full bottom layer.  Every
 vector then searches every shard of its label with a beam.  The beam widens
 while it is full of near duplicates, and for the whole block while an audit
 against an exhaustive search misses links.  Vectors with more near
-duplicates than the widest beam holds are compared with the whole shard.
+duplicates than the widest beam holds are compared with the whole shard, and
+so are blocks with too few linked vectors for an audit.
 Every link is verified by its cosine in double precision.
 """
 
@@ -22,7 +23,7 @@ from pricetrends.session import stored
 
 #: Links a node chooses itself; as many others may point back.  Each layer holds one in FAN nodes of the layer below.
 LINKS, FAN = 10, 16
-#: Narrowest and widest beam, vectors searched at a time, and vectors of a block that are audited.
+#: Narrowest and widest beam, vectors searched at a time, and linked vectors of a block that an audit needs.
 BEAM, WIDEST, TOGETHER, AUDITED = 32, 256, 512, 100
 
 
@@ -124,12 +125,28 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
     base, layers, owner = shard["vectors"], shard["layers"], shard["ids"]
     narrow, flat = vectors.astype(np.float32), base.astype(np.float32)
     rng = np.random.default_rng(1)
-    audit = rng.choice(len(ids), min(AUDITED, len(ids)), replace=False)
-    truth = [set(owner[row >= threshold]) - {i} for row, i in zip(vectors[audit] @ base.T, ids[audit])]
-    width = BEAM
+    # Vectors are audited until enough have links that a beam can hold; those with more need the whole shard anyway.
+    truth: dict[int, set[int]] = {}
+    many: set[int] = set()
+    order = rng.permutation(len(ids))
+    for start in range(0, len(ids), AUDITED):
+        if len(truth) >= AUDITED:
+            break
+        rows = order[start:start + AUDITED]
+        for row, near in zip(rows.tolist(), vectors[rows] @ base.T >= threshold):
+            links = near.sum() - (owner[near] == ids[row]).any()
+            if links >= WIDEST:
+                many.add(row)
+            elif links:
+                truth[row] = set(owner[near].tolist()) - {int(ids[row])}
+    width = BEAM if len(truth) >= AUDITED else 2 * WIDEST
     while True:
         counts, stand = np.zeros(len(ids), np.int64), [[] for _ in ids]
-        crowded: list[int] = []
+        if width > WIDEST:
+            # The audit lacks evidence, or no beam finds what it asks for: every vector of the block meets the whole shard.
+            crowded = [*range(len(ids))]
+            break
+        crowded = [*many]
         for start in range(0, len(ids), TOGETHER):
             rows = np.arange(start, min(len(ids), start + TOGETHER))
             beam = width
@@ -145,14 +162,12 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
                 if beam > WIDEST:
                     crowded.extend(rows.tolist())
                     break
-        missed = sum(len(t - set(stand[a])) for a, t in zip(audit, truth) if a not in set(crowded))
-        if missed <= 0.002 * sum(map(len, truth)):
+        crowded = sorted(set(crowded))
+        # Each vector weighs the same, however many links it has.
+        missed = [len(truth[row] - set(stand[row])) / len(truth[row]) for row in truth.keys() - set(crowded)]
+        if sum(missed) <= 0.002 * len(missed):
             break
         width *= 2
-        if width > WIDEST:
-            # No beam finds what the audit asks for: every vector of the block meets the whole shard.
-            crowded = [*range(len(ids))]
-            break
     group = np.arange(len(base))
     for start in range(0, len(crowded), TOGETHER):
         rows = np.array(crowded[start:start + TOGETHER])

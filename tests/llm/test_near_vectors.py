@@ -44,6 +44,26 @@ def test_links_match_all_pairs(spark, shard_rows, monkeypatch):
     assert sum(n for n, _ in got.values()) >= 0.995 * sum(n for n, _ in want.values())
 
 
+@pytest.mark.parametrize("copies, pairs, single", [(1000, 300, 0), (0, 5, 1500)])
+def test_audit_notices_that_small_groups_are_missed(monkeypatch, copies, pairs, single):
+    def narrow(vectors, links, queries, entry, width):
+        # The narrowest beam finds large groups only.
+        cosines = queries @ vectors.T
+        ids = np.argsort(-cosines, axis=1)[:, :width]
+        near = np.take_along_axis(cosines, ids, axis=1)
+        lost = (near[:, -1:] < 0.98) & (near < 0.99999) & (width == near_vectors.BEAM)
+        return np.where(lost, -1, ids), np.where(lost, -np.inf, near)
+
+    monkeypatch.setattr(near_vectors, "search", narrow)
+    rng = np.random.default_rng(3)
+    centres = np.repeat(rng.normal(size=(1 + pairs + single, 32)), [copies, *[2] * pairs, *[1] * single], axis=0)
+    vectors = centres + rng.normal(size=centres.shape) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    shard = {"ids": np.arange(len(vectors)), "vectors": vectors, "layers": [np.zeros((len(vectors), 1), int)]}
+    counts, _ = near_vectors.linked(shard, shard["ids"], vectors, 0.98)
+    assert counts.tolist() == ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.near_duplicates(df).collect() == []
