@@ -71,6 +71,9 @@ def seated(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.ran
     """Tables that ``customers`` take up, one after the other; ``pull`` weighs a new table.
 
     After sixteen customers they are seated in groups of an eighth of those present.
+    This approximates the distribution given all customers, which a Gibbs sampler
+    would draw from: it takes too many tables, up to several times as many for
+    frequent pairs with a strong pull.
     """
     tables, present = np.minimum(customers, 1).astype(np.int64), 1
     live = np.flatnonzero(customers > 1)
