@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pricetrends.llm import bpe, exact_dedup, language, language_model, mixing, near_vectors, privacy, quality, sharding, simhash
+from pricetrends.llm import bpe, exact_dedup, language, language_model, mixing, near_vectors, privacy, quality, sharding, simhash, top_vectors
 from pricetrends.llm.text import fold_bucket, word_count
 from pricetrends.session import stored
 from pricetrends.sources.tables import read_table
@@ -92,6 +92,12 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
 
 
+def top_inner_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every hundredth embedding, the ``k`` others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_vectors.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=k, scale=1024)
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind, and all spans as ``kind:start:end``."""
     found = privacy.personal_data(read_table(spark, folder, "documents"))
