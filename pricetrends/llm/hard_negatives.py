@@ -22,17 +22,17 @@ STEP = 16
 
 
 def sorted_lists(vectors: np.ndarray) -> np.ndarray:
-    """For each dimension, the rows by rising value."""
-    return np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
+    """For each dimension, the rows by rising value, and again by falling value."""
+    rising = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
+    return np.stack([rising, rising[:, ::-1]])
 
 
 def threshold_search(shard: dict, anchor: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each window of scores from ``low`` to ``high``, places and scores of its ``k`` best allowed rows, ties to the earlier row."""
     vectors, lists = shard["vectors"], shard["lists"]
     n, dims = vectors.shape
-    each = np.arange(dims)[:, None]
-    backwards = (anchor > 0)[:, None]
-    seen = np.zeros(n, bool)
+    each, ends = np.arange(dims), (anchor > 0).astype(int)
+    seen, looked_up = np.zeros(n, bool), None
     # For each window its best rows so far: the score and the place of a row in one number, so that no two tie.
     best = np.full((len(low), k), -np.inf)
     done = 0
@@ -40,18 +40,20 @@ def threshold_search(shard: dict, anchor: np.ndarray, allowed: np.ndarray, low:
     open_ = np.ones(len(low), bool)
     while done < n and open_.any():
         end = min(n, max(STEP, 2 * done))
-        turn = np.arange(done, end)
-        read = lists[each, np.where(backwards, n - 1 - turn, turn)]
+        read = lists[ends, each, done:end]
         before = seen.copy()
         seen[read] = True
         new = np.flatnonzero(seen & ~before)
-        scores = vectors[new] @ anchor
-        new, scores = new[allowed[new]], scores[allowed[new]]
+        new = new[allowed[new]]
+        if looked_up is None and len(new) > n // 16:
+            # So many rows are picked up faster in their own order, and all at once.
+            looked_up = vectors @ anchor
+        scores = vectors[new] @ anchor if looked_up is None else looked_up[new]
         for w in np.flatnonzero(open_):
             inside = (scores >= low[w]) & (scores <= high[w])
             best[w] = np.partition(np.append(best[w], scores[inside] * n - new[inside]), -k)[-k:]
         # Whole numbers: the bound is exact.
-        bound = vectors[read[:, -1], each[:, 0]] @ anchor
+        bound = vectors[read[:, -1], each] @ anchor
         open_ = (bound >= low) & (bound >= np.ceil(best.min(axis=1) / n))
         done = n if seen.all() else end
     found = [np.sort(row[np.isfinite(row)])[::-1] for row in best]
@@ -89,10 +91,15 @@ def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = 5, nega
     def near(shard: dict, block: dict) -> pd.DataFrame:
         check_exact(block["vectors"], shard["vectors"])
         out = []
-        for anchor, own, label_ in zip(block["vectors"], block["ids"], block["labels"]):
-            allowed = (shard["labels"] == label_) & (shard["ids"] != own)
-            [(places, scores)] = threshold_search(shard, anchor, allowed, np.array([-np.inf]), np.array([np.inf]), positives)
-            out.append(pd.DataFrame({"anchor_id": own, "id": shard["ids"][places], "score": scores.astype(np.int64)}))
+        for label_ in np.unique(block["labels"]):
+            # The rows with the label have lists of their own.
+            rows = np.flatnonzero(shard["labels"] == label_)
+            ids, vectors = shard["ids"][rows], shard["vectors"][rows]
+            same = {"vectors": vectors, "lists": sorted_lists(vectors)}
+            for at in np.flatnonzero(block["labels"] == label_):
+                own = block["ids"][at]
+                [(places, scores)] = threshold_search(same, block["vectors"][at], ids != own, np.array([-np.inf]), np.array([np.inf]), positives)
+                out.append(pd.DataFrame({"anchor_id": own, "id": ids[places], "score": scores.astype(np.int64)}))
         return pd.concat(out)
 
     blocks = packed(asking, lambda block: {"ids": block["id"].to_numpy(), "labels": block["label"].to_numpy(),
