@@ -160,9 +160,10 @@ def _edit_piece(turns: pd.DataFrame) -> pd.DataFrame:
             for step, (letter, state) in enumerate(edits, 8 - len(edits)):
                 if letter:
                     role = {"D": None, "K": None}.get(letter, "assistant" if state == ASSISTANT else "user")
-                    out.append((conversation, place * 8 + step, None if letter == "I" else row, letter, role))
-    found = pd.DataFrame(out, columns=["conversation", "position", "row", "edit", "given_role"])
-    return found.astype({"row": "Int64"})
+                    position = place * 8 + step
+                    # Inserted turns have numbers of their own, below those of all rows.
+                    out.append((conversation, position, -1 - position if letter == "I" else row, letter, role))
+    return pd.DataFrame(out, columns=["conversation", "position", "row", "edit", "given_role"])
 
 
 def repaired(rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
