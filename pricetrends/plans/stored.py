@@ -7,12 +7,13 @@ both be answered from it exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pricetrends.functions.prices import DEFAULT_SINCE, rows_since
 from pricetrends.operators.summaries import as_stored, merge_summaries, ticker_year_summary
 from pricetrends.schemas import PRICE_COLUMNS, SUMMARY_COLUMNS
-from pricetrends.session import new_version_dir, replace_table
+from pricetrends.session import made_from, new_version_dir, replace_table
+from pricetrends.sources.inputs import fingerprint
 
 
 def store_prices_since(prices: DataFrame, table: str = "prices_since", since=DEFAULT_SINCE) -> DataFrame:
@@ -22,31 +23,53 @@ def store_prices_since(prices: DataFrame, table: str = "prices_since", since=DEF
     return prices.sparkSession.table(table)
 
 
-def write_prices_by_year(prices: DataFrame, base: str) -> str:
+def write_prices_by_year(prices: DataFrame, base: str, buckets: int | None = None) -> str:
     """Store daily rows partitioned by calendar year, clustered by ticker and day inside each file.
 
     Year folders let date-bounded reports skip whole years; clustering by
     ticker keeps Parquet row-group statistics narrow, so ticker filters skip
-    row groups.  Each task writes the years present in its own input split,
-    so no year is funnelled through one task.  Undated rows go to the
-    ``year=__HIVE_DEFAULT_PARTITION__`` folder.  The table is published as a
-    new version folder under ``base``, whose path is returned.
+    row groups.  With ``buckets``, each year's tickers are also dealt into so
+    many folders (see :func:`ticker_bucket`), and a few tickers can be read
+    alone.  Rows are then gathered by folder, and large folders written by
+    several tasks; without buckets each task writes the years of its own
+    input split.  Undated rows go to the ``year=__HIVE_DEFAULT_PARTITION__``
+    folder.  The table is published as a new version folder under ``base``,
+    whose path is returned.
     """
     path = new_version_dir(base)
-    rows = prices.select(*PRICE_COLUMNS).withColumn("year", F.year("date"))
-    (rows.sortWithinPartitions("year", "ticker", "date")
-     .write.mode("errorifexists").partitionBy("year").parquet(path))
+    rows, folders = prices.select(*PRICE_COLUMNS).withColumn("year", F.year("date")), ["year"]
+    if buckets:
+        folders = ["year", "bucket"]
+        rows = rows.withColumn("bucket", ticker_bucket(buckets)).hint("rebalance", *folders)
+    (rows.sortWithinPartitions(*folders, "ticker", "date")
+     .write.mode("errorifexists").partitionBy(*folders).parquet(path))
     return path
 
 
+def ticker_bucket(buckets: int) -> Column:
+    """The folder number of a ticker's rows."""
+    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
+
+
 def store_ticker_year_summary(prices: DataFrame, table: str = "ticker_year_summary") -> DataFrame:
     """Replace ``table`` with the per-(ticker, year) summary of the valid daily rows.
 
     The table is partitioned by year, so reports that read a range of years
     from it open only those years' files.
     """
-    replace_table(ticker_year_summary(prices), table, partition_by=["year"])
-    return prices.sparkSession.table(table).select(*SUMMARY_COLUMNS)
+    found = replace_table(ticker_year_summary(prices), table, partition_by=["year"], source=fingerprint(prices))
+    return found.select(*SUMMARY_COLUMNS)
+
+
+def current_ticker_year_summary(prices: DataFrame, table: str = "ticker_year_summary") -> DataFrame:
+    """The stored summary of ``prices``, made anew only if their files are others than last time.
+
+    Otherwise no daily row is read.
+    """
+    files = fingerprint(prices)
+    if files and made_from(prices.sparkSession, table) == files:
+        return prices.sparkSession.table(table).select(*SUMMARY_COLUMNS)
+    return store_ticker_year_summary(prices, table)
 
 
 def merge_delivery_summaries(prices: DataFrame, extra_rows: DataFrame,

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pricetrends.functions.changes import pct_change, report_line, whole_change, year_change_label
 from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS, rows_in_years, rows_since, valid_prices, with_year
 from pricetrends.operators.dimensions import attach
-from pricetrends.operators.ordering import with_position
 from pricetrends.operators.summaries import endpoint_aggs
 
 
@@ -169,10 +168,9 @@ def same_trend_groups_summed(prices: DataFrame, companies: DataFrame, years=DEFA
 
 
 def same_trend_report_lines(groups: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
-    """``[names]->{2016:A%, ...}`` report lines with their 1-based position."""
+    """``[names]->{2016:A%, ...}`` report lines, in the order of the groups."""
     label = year_change_label(years, F.col("signature"), decimals=False)
-    numbered = with_position(groups, [F.desc("n_companies"), F.asc("signature")], "line_no")
-    return numbered.select("line_no", report_line(F.col("names"), label).alias("line"))
+    return groups.select(report_line(F.col("names"), label).alias("line"))
 
 
 def rounding_sensitive_changes(prices: DataFrame, companies: DataFrame, years=DEFAULT_YEARS) -> DataFrame:

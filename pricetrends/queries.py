@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.functions.prices import prices_after as _prices_after
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import jobs, markets, models, sectors, stored, tickers, trends
+from pricetrends.plans import consolidated, jobs, markets, models, peers, sectors, stored, tickers, trends
 from pricetrends.session import output_dir, replace_table, shared_dir
 from pricetrends.sources import json_records, listing_text, price_text
 from pricetrends.sources.tables import (
@@ -27,7 +27,7 @@ from pricetrends.streaming import reports as streams
 
 # Bumped whenever the stored stream state changes shape, so progress kept
 # in an older shape is never read as if it were current.
-_STATE_LAYOUT = "state-v5"
+_STATE_LAYOUT = "state-v6"
 
 
 def _run_dir(spark: SparkSession, name: str, folder: str, streamed: str, *fixed: str) -> str:
@@ -246,19 +246,21 @@ def merge_ticker_year_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_summary_from_year_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    table = stored.store_ticker_year_summary(read_prices(spark, folder))
+    table = stored.current_ticker_year_summary(read_prices(spark, folder))
     return tickers.ticker_summary_from_year_summaries(table)
 
 
 def sector_year_trends_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    table = stored.store_ticker_year_summary(read_prices(spark, folder))
+    table = stored.current_ticker_year_summary(read_prices(spark, folder))
     return sectors.year_trends_from_summaries(table, read_companies(spark, folder), "sector")
 
 
 def prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    merged = upsert.prices_upsert(read_prices(spark, folder), read_price_updates(spark, folder))
-    replace_table(merged, "prices_merged")
-    return spark.table("prices_merged")
+    return replace_table(upsert.prices_upsert(read_prices(spark, folder), read_price_updates(spark, folder)), "prices_merged")
+
+
+def consolidated_prices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidated.consolidated_prices_job(read_prices(spark, folder), read_price_lines(spark, folder), read_price_updates(spark, folder))
 
 
 def prices_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,8 +322,10 @@ def stream_ticker_year_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"),
-                                        _run_dir(spark, "stream_prices_upsert", folder, "price_updates"))
+    root = _run_dir(spark, "stream_prices_upsert", folder, "price_updates", "prices")
+    # Each folder of tables has a merged table of its own.
+    table = f"prices_streamed_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"), root, table=table)
 
 
 def sector_year_trends_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,3 +418,7 @@ def sector_index_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def traded_value_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return markets.traded_value_rollup(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def co_moving_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return peers.co_moving_tickers(read_prices(spark, folder), read_companies(spark, folder))

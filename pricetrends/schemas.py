@@ -16,6 +16,12 @@ PRICES = T.StructType([
 
 PRICE_COLUMNS = [f.name for f in PRICES.fields]
 
+# The raw text delivery: one row per line.
+PRICE_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 # Company listing: a small dimension keyed (loosely) by ticker.
 COMPANIES = T.StructType([
     T.StructField("ticker", T.StringType()),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -117,27 +117,57 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return found[-1] if found else None
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Drop and recreate ``table`` with exactly the rows of ``df``.
+def _same_shape(spark: SparkSession, table: str, schema: T.StructType, fmt: str) -> bool:
+    """Whether ``table`` only has to be pointed at other files of this schema and format."""
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    columns, wanted = [[(f.name, f.dataType.simpleString()) for f in fields] for fields in (spark.table(table).schema, schema)]
+    return facts.get("Type") == "EXTERNAL" and facts.get("Provider", "").lower() == fmt and "# Partition Information" not in facts and columns == wanted
+
+
+def point_table(spark: SparkSession, table: str, location: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Make ``table`` the fixed name of the finished files at ``location``.
+
+    A table that has the same columns and format is moved there by one
+    statement, so readers always find either the earlier rows or the new
+    ones.  Only a table of another shape is dropped and created again.
+    Tables are external: earlier files stay where they are, for the owner of
+    the storage to expire.  A managed table of the same name is renamed to
+    ``<table>_replaced_<unique>`` rather than dropped, because dropping it
+    would delete its files.
+    """
+    if spark.catalog.tableExists(table):
+        if _same_shape(spark, table, schema, fmt):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            return spark.table(table)
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{uuid.uuid4().hex[:12]}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} LOCATION '{location}'")
+    return spark.table(table)
+
+
+def made_from(spark: SparkSession, table: str) -> str | None:
+    """What :func:`replace_table` was told that ``table`` was made from, if it exists."""
+    if not spark.catalog.tableExists(table):
+        return None
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    folder = (facts.get("Location") or "").rstrip("/").rsplit("/", 1)[-1]
+    return folder.partition(".")[2] or None
+
+
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None, source: str | None = None) -> DataFrame:
+    """Replace all rows of ``table`` with those of ``df``, and return the table.
 
     The rows are first written in full to a new folder under the shared
-    folder; only then is the table dropped and recreated over that folder.
-    A run that stops half way therefore leaves the previous table untouched,
-    and a rerun gives the same table.  The table is always external, so
-    dropping it never deletes data files; earlier loads are left for the
-    owner of the storage to expire.  A managed table of the same name is
-    renamed to ``<table>_replaced_<unique>`` rather than dropped, because
-    dropping it would delete its files.
+    folder, in subfolders by ``partition_by``; only then is the table pointed
+    there (see :func:`point_table`).  A run that stops half way leaves the
+    previous table untouched, and a rerun gives the same table.  ``source``
+    names what the rows were made from (see :func:`made_from`); as part of the
+    folder's name, it changes together with the rows.
     """
-    spark = df.sparkSession
-    location = f"{shared_dir(spark)}/tables/{table}/{uuid.uuid4().hex}"
-    writer = df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{uuid.uuid4().hex[:12]}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+    location = f"{shared_dir(df.sparkSession)}/tables/{table}/{uuid.uuid4().hex}" + (f".{source}" if source else "")
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(location)
+    # Columns that name folders come last.
+    fields = sorted(df.schema, key=lambda f: f.name in (partition_by or []))
+    return point_table(df.sparkSession, table, location, T.StructType(fields))

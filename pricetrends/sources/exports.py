@@ -35,9 +35,12 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     """Read delimited files, naming columns from the header line and inferring their types.
 
     Every file under ``path`` (sub-folders included) starts with the header.
+    Fields may be quoted, with quotes inside doubled; ``yyyy-mm-dd`` values
+    become dates.  A column with other text in it, such as ``N/A`` among
+    prices, stays text.
 
     Inference costs an extra pass over the file; declared schemas are
     preferred for production loads.
     """
-    return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+    return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep).option("escape", '"')
             .option("recursiveFileLookup", True).csv(path))

@@ -14,13 +14,15 @@ Two rules apply:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pricetrends.functions.text import (
     PRICE_HEADER, comma_fields, decimal_or_null, is_decimal, is_iso_date, is_whole, whole_or_null,
 )
-from pricetrends.schemas import PRICE_COLUMNS
-from pricetrends.session import replace_table
+from pricetrends.schemas import PRICE_COLUMNS, PRICE_LINES, PRICES
+from pricetrends.session import point_table, replace_table, shared_dir
 
 _PRICE_FIELDS = ["open", "close", "adj_close", "low", "high"]
 
@@ -69,16 +71,30 @@ def split_price_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def price_line_quarantine(lines: DataFrame, good_table: str = "prices_validated",
-                          bad_table: str = "price_lines_quarantine") -> DataFrame:
-    """Write good lines as typed rows and set bad lines apart in a quarantine table.
+def _sorted_out(lines: DataFrame, good: Column, name: str) -> tuple[str, str]:
+    """Parse the lines once; typed rows and the lines that are no rows go to two folders, whose paths are returned."""
+    parsed = _with_fields(lines).withColumn("_good", F.coalesce(good, F.lit(False))).where(F.col("_good") | ~_is_header())
+    typed = [F.when(F.col("_good"), value).alias(column) for value, column in zip(_typed(), PRICE_COLUMNS)]
+    as_sent = [F.when(~F.col("_good"), F.col(column)).alias(column) for column in ("line_id", "line")]
+    path = f"{shared_dir(lines.sparkSession)}/tables/{name}/{uuid.uuid4().hex}"
+    parsed.select(*typed, *as_sent, "_good").write.mode("errorifexists").partitionBy("_good").parquet(path)
+    return f"{path}/_good=true", f"{path}/_good=false"
+
+
+def load_price_lines(lines: DataFrame, good_table: str, bad_table: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Replace two tables with the typed rows and with the lines that are no rows, from one pass over the text.
 
-    Returns the quarantine table.
+    Lines are judged by the load rule, or by the ``strict`` one; the header is in neither table.
     """
-    good, bad = split_price_lines(lines)
-    replace_table(good, good_table)
-    replace_table(bad, bad_table)
-    return lines.sparkSession.table(bad_table)
+    spark = lines.sparkSession
+    good, bad = _sorted_out(lines, _strictly_good() if strict else _loadable(), good_table)
+    return point_table(spark, good_table, good, PRICES), point_table(spark, bad_table, bad, PRICE_LINES)
+
+
+def price_line_quarantine(lines: DataFrame, good_table: str = "prices_validated",
+                          bad_table: str = "price_lines_quarantine") -> DataFrame:
+    """Write good lines as typed rows and set bad lines apart in a quarantine table, which is returned."""
+    return load_price_lines(lines, good_table, bad_table, strict=True)[1]
 
 
 def prices_load_table(lines: DataFrame, table: str = "prices_loaded") -> DataFrame:

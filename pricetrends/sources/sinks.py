@@ -2,7 +2,8 @@
 
 Every writer publishes a new version folder under the output folder it is
 given (see :func:`pricetrends.session.new_version_dir`) and returns its path;
-the newest finished version is the current output and nothing is deleted.
+nothing is deleted.  :func:`pricetrends.session.point_table` gives the current
+version a fixed name.
 Rows are written after a global range-partitioned sort when the order
 matters, so part files follow one another in that order.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from pricetrends.session import new_version_dir
 
@@ -51,6 +52,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` from 1 and ``line`` of lines written in order, one part file after the other.
+
+    Numbers come from the place in the files: a small table of line counts
+    gives each file its first number.  A part file is read as one value.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file"), F.split(F.rtrim("value", F.lit("\n")), "\n", -1).alias("lines")).where(F.col("lines") != F.array(F.lit("")))
+    before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("file", F.size("lines").alias("n")).select("file", F.coalesce(before, F.lit(0)).alias("start"))
+    return files.join(F.broadcast(starts), "file").select("start", F.posexplode("lines").alias("at", "line")).select(
+        (F.col("start") + F.col("at") + 1).cast("long").alias("line_no"), "line")
+
+
 def write_tsv_with_list(df: DataFrame, base: str, list_column: str, other: str) -> str:
     """Tab-separated export of ``list_column`` (joined by ``\\x02``) and ``other``; returns the version path."""
     line = F.concat(F.array_join(F.col(list_column), HIVE_ITEM_SEP), F.lit("\t"), F.col(other))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import (
@@ -32,10 +32,12 @@ from pricetrends.operators.summaries import (
 )
 from pricetrends.operators.upsert import apply_updates, latest_updates
 from pricetrends.plans.sectors import year_trends_from_summaries
+from pricetrends.plans.stored import ticker_bucket, write_prices_by_year
 from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
 from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
 from pricetrends.session import latest_version, list_dirs, list_names, new_version_dir
+from pricetrends.sources.inputs import list_files
 from pricetrends.streaming.state import BatchLog
 
 
@@ -47,11 +49,6 @@ def read_stream(spark: SparkSession, source: str, schema=PRICES, max_files_per_t
     return reader.parquet(source)
 
 
-def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Path, size and time of every file under ``paths``; no content is read."""
-    return spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-
-
 def progress_dir(spark: SparkSession, base: str, streamed: str, fixed: tuple[str, ...] = ()) -> str:
     """The folder of a stream's progress under ``base``: the last one if it still fits the input, else a new one.
 
@@ -61,9 +58,9 @@ def progress_dir(spark: SparkSession, base: str, streamed: str, fixed: tuple[str
     replaced at its path the stream thus starts afresh, and its result equals
     the batch report again.
     """
-    now = _files(spark, [streamed]).withColumn("fixed", F.lit(False))
+    now = list_files(spark, [streamed]).withColumn("fixed", F.lit(False))
     if fixed:
-        now = now.unionByName(_files(spark, list(fixed)).withColumn("fixed", F.lit(True)))
+        now = now.unionByName(list_files(spark, list(fixed)).withColumn("fixed", F.lit(True)))
     for name in reversed(list_dirs(spark, base)):
         root = f"{base}/{name}"
         known = latest_version(spark, f"{root}/inputs")
@@ -223,28 +220,71 @@ def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_s
 
 # -- price table fed by the update feed ------------------------------------
 
+#: The month that names a row's folder in the merged price table; rows without a date have one of their own.
+MONTH = "coalesce(date_format(date, 'yyyy-MM'), 'undated')"
+
+
+def _applied(spark: SparkSession, table: str, root: str) -> int | None:
+    """The last batch of the stream under ``root`` that ``table`` holds."""
+    if not spark.catalog.tableExists(table):
+        return None
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(found["batch"]) if found.get("stream") == root and "batch" in found else None
+
+
+def _month_folders(spark: SparkSession, table: str, path: str, months: list[str]) -> None:
+    """Point the partitions ``months`` of ``table`` at their folders under ``path``, each in one step."""
+    known = {r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    new = [f"PARTITION (month='{m}') LOCATION '{path}/month={m}'" for m in months if m not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    for month in known.intersection(months):
+        spark.sql(f"ALTER TABLE {table} PARTITION (month='{month}') SET LOCATION '{path}/month={month}'")
+
+
 def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source: str, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, table: str = "prices_streamed") -> DataFrame:
     """Apply the streamed update feed to the price table, newest correction winning per key.
 
-    The stream keeps the winning update per ``(ticker, date)``; the merged
-    price table (untouched rows plus winners) is published when the
-    available input has been processed.
+    The stream keeps the winning update per ``(ticker, date)``.  The merged
+    prices are ``table``, in one folder per month.  When the available input
+    has been processed, only the months that it touched are written again,
+    from the price rows and all winners of these months; the folders of other
+    months stay.  The table remembers the last batch it holds, so a run that
+    stopped in between is made up for by the next.
     """
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
-    winners = latest_updates(updates)
     log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
-    run_to_end(winners, root, _keep_running(log))
-    state = _current_or_fail(spark, log, root)
-    merged = prices.select(*PRICE_COLUMNS) if state is None else apply_updates(prices, state)
-    return _publish(merged, f"{root}/merged")
+    run_to_end(latest_updates(updates), root, _keep_running(log))
+    winners = _current_or_fail(spark, log, root)
+    winners = winners if winners is not None else _empty(spark, latest_updates(updates))
+    batches = log.batches()
+    last, applied = (batches[-1][0] if batches else -1), _applied(spark, table, root)
+    path = new_version_dir(f"{root}/merged")
+    months = None
+    if applied is None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PRICES)
+        spark.sql(f"CREATE TABLE {table} ({columns}, month string) USING parquet PARTITIONED BY (month) LOCATION '{root}/merged'")
+    elif last > applied:
+        fresh = spark.read.parquet(*[p for number, p in batches if number > applied])
+        # A calendar has few months, however many rows they hold.
+        months = sorted(r.month for r in fresh.select(F.expr(MONTH).alias("month")).distinct().collect())
+        span = F.col("date").between(F.lit(f"{months[0]}-01").cast("date"), F.last_day(F.lit(f"{months[-1]}-01").cast("date")))
+        prices, winners = [df.where(span & F.expr(MONTH).isin(months)) for df in (prices, winners)]
+    if applied is None or months:
+        merged = apply_updates(prices, winners).withColumn("month", F.expr(MONTH))
+        merged.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
+        _month_folders(spark, table, path, [name.partition("=")[2] for name in list_dirs(spark, path) if name.startswith("month=")])
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('stream'='{root}', 'batch'='{last}')")
+    return spark.table(table).select(*PRICE_COLUMNS)
 
 
 # -- job 2 kept current under corrections -------------------------------------
 
 def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, companies: DataFrame,
                                    updates_source: str, root: str, since=DEFAULT_SINCE,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
     """Sector-year trends kept equal to a full rerun on the merged prices, batch by batch.
 
     For each batch of corrections: the winning update per ``(ticker, date)``
@@ -253,17 +293,15 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
     the stored ticker-year summary is updated for those keys (a ticker-year
     left without valid rows is removed).  The trends are computed from the
     stored summary.
+
+    The price rows are stored once in folders by year and ``buckets`` of
+    tickers, and a batch reads only the folders of its ticker-years.
     """
     keys = ["ticker", "year"]
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(rows_since(prices, since)))
+    daily = latest_version(spark, f"{root}/prices") or write_prices_by_year(rows_since(prices, since), f"{root}/prices", buckets)
     winners_log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
     summary_log = BatchLog(spark, f"{root}/summary", keys)
-    # A year-partitioned price table keeps its partition column, so the
-    # per-batch semi-join on touched ticker-years can prune year folders.
-    if "year" in prices.columns:
-        price_rows = prices.select(*PRICE_COLUMNS, "year")
-    else:
-        price_rows = with_year(prices.select(*PRICE_COLUMNS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_winners = latest_updates(batch)
@@ -277,11 +315,7 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
             return with_year(log).join(touched, keys, "left_semi").drop("year")
 
         touched_winners = winners_log.current(before=batch_id + 1, restrict=in_touched_years)
-        # The calendar years a batch touches are a handful of values; bounding
-        # the read by them prunes year folders (or row groups by date).
-        years = [r.year for r in touched.select("year").distinct().collect()]
-        candidates = rows_in_years(price_rows, years) if years else price_rows.limit(0)
-        touched_rows = candidates.join(touched, keys, "left_semi").drop("year")
+        touched_rows = daily_rows_of(spark, daily, touched, buckets).drop("year")
         refreshed = ticker_year_summary(rows_since(apply_updates(touched_rows, touched_winners), since))
         emptied = touched.join(refreshed.select(*keys), keys, "left_anti")
         summary_log.append(refreshed, batch_id, deleted_keys=emptied)
@@ -291,3 +325,19 @@ def sector_year_trends_incremental(spark: SparkSession, prices: DataFrame, compa
     state = _current_or_fail(spark, summary_log, root, initial=base)
     since_year = int(str(since)[:4])
     return _publish(year_trends_from_summaries(state, companies, "sector", since_year), f"{root}/result")
+
+
+def daily_rows_of(spark: SparkSession, path: str, ticker_years: DataFrame, buckets: int) -> DataFrame:
+    """The rows of some ticker-years from prices that :func:`~pricetrends.plans.stored.write_prices_by_year` dealt into ``buckets``.
+
+    Only their folders are read; there are at most years times buckets of them.
+    """
+    folders: dict[int, list[int]] = {}
+    for row in ticker_years.select("year", ticker_bucket(buckets).alias("bucket")).distinct().collect():
+        folders.setdefault(row.year, []).append(row.bucket)
+    wanted = F.lit(False)
+    for year, numbers in sorted(folders.items()):
+        wanted |= (F.col("year") == year) & F.col("bucket").isin(sorted(numbers))
+    schema = T.StructType([*PRICES.fields, T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+    rows = spark.read.schema(schema).parquet(path).where(wanted)
+    return rows.drop("bucket").join(ticker_years.select("ticker", "year"), ["ticker", "year"], "left_semi").select(*PRICE_COLUMNS, "year")

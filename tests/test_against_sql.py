@@ -7,7 +7,7 @@ import pytest
 from pricetrends import queries as named
 from pricetrends.functions import prices
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import jobs, markets, sectors, stored, tickers, trends
+from pricetrends.plans import consolidated, jobs, markets, peers, sectors, stored, tickers, trends
 from pricetrends.sources import json_records, listing_text, price_text
 from tests.helpers import diff, duck, same_rows
 
@@ -85,6 +85,8 @@ CASES = [
     (named.ticker_risk_report, markets.TICKER_RISK_REPORT_SQL, False),
     (named.sector_index_daily, markets.SECTOR_INDEX_DAILY_SQL, False),
     (named.traded_value_rollup, markets.TRADED_VALUE_ROLLUP_SQL, False),
+    (named.co_moving_tickers, peers.CO_MOVING_TICKERS_SQL, False),
+    (named.consolidated_prices_job, consolidated.CONSOLIDATED_PRICES_SQL, False),
 ]
 
 
