@@ -7,12 +7,18 @@ restaurant of words without context: every table of a context is a customer
 there.  The parent's own parent gives each word of the vocabulary, and one
 unseen word, the same probability.
 
-How many tables serve a word is not observed.  It is sampled in sweeps: given
-the totals of all restaurants, the pairs of context and word are independent,
-so a sweep is one pass over the pairs and returns new totals.
+How many tables serve a word is not observed.  It is sampled by Gibbs sweeps:
+given the totals of all restaurants, the pairs of context and word are
+independent, so a sweep draws every pair's tables in one pass and returns new
+totals.  The last sweep draws several times, and the probabilities are averaged.
 
 Pairs and words are counted, sampled and looked up in joins: neither the
-driver nor a task holds the vocabulary.
+driver nor a task holds the vocabulary.  Frequent words, a bounded number,
+are known to every task and stand for themselves by a short number.  Most
+pairs occur once.  Such a pair always has one table, and a document that the
+model learned from needs no look-up to know it: any pair of its own that is
+not listed as frequent occurred once.  So these pairs are counted, but kept
+only where another document may ask for them.
 """
 
 from __future__ import annotations
@@ -22,16 +28,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyspark.taskcontext import TaskContext
 
+from pricetrends.llm.seating import seated
 from pricetrends.llm.text import slices
 from pricetrends.llm.words import hashed, mixed_bits
-from pricetrends.session import stored
+from pricetrends.session import discard, stored
 
 DISCOUNT, STRENGTH = 0.7, 10.0
-#: Most frequent words and pairs that every task holds, at most; the others are joined.
+#: Most frequent words, and most frequent pairs, that every task holds, at most; the others are joined.
 COMMON = 1_000_000
+#: Bits that hold the number of a common word.
+BITS = 20
 #: The token after the last word of a text, and before the first.
 END = np.uint64(0x5BD1E995 << 6)
 
@@ -42,176 +52,270 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _contexts(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+def numbered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The place of each word among the sorted ``common`` ones, or a negative number made of its hash."""
+    rare = (hashes | np.uint64(1 << 63)).view(np.int64)
+    if not len(common):
+        return rare
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return np.where(common[at] == hashes, at, rare)
+
+
+def _contexts(words: np.ndarray, first: np.ndarray, end: np.int64) -> np.ndarray:
     """The token directly before each token; the end of a text comes before its first word."""
-    before = np.append(END, found[:-1])
-    before[first[:-1]] = END
+    before = np.append(end, words[:-1])
+    before[first[:-1]] = end
     return before
 
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for each pair of context and word."""
-    return mixed_bits(mixed_bits(contexts + np.uint64(1)) + words)
+    """One number for each pair: both places for common words, else a negative hash."""
+    mixed = mixed_bits(mixed_bits(contexts.view(np.uint64) + np.uint64(1)) + words.view(np.uint64))
+    return np.where((contexts >= 0) & (words >= 0), contexts << BITS | words, (mixed | np.uint64(1 << 63)).view(np.int64))
 
 
-def _counted(docs: DataFrame, text: str) -> DataFrame:
-    """``context``, ``word`` and how often they occur together, added up over all documents."""
+def _word_counts(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            found, first = tokens(part.column(text))
-            before = _contexts(found, first)
-            _, at, counts = np.unique(pair_keys(before, found), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(found[at].view(np.int64)), pa.array(counts)],
-                                             ["context", "word", "n"])
+            words, counts = np.unique(tokens(part.column(text))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    return docs.select(text).mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def seated(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that ``customers`` take up, one after the other; ``pull`` weighs a new table.
+def _pair_counts(docs: DataFrame, text: str, shared: Broadcast, whole: bool) -> DataFrame:
+    """``context``, ``word`` and ``n``, how often the rows marked ``learned`` have them together.
 
-    After sixteen customers they are seated in groups of an eighth of those present.
-    This approximates the distribution given all customers, which a Gibbs sampler
-    would draw from: it takes too many tables, up to several times as many for
-    frequent pairs with a strong pull.
+    Pairs of common words that occur once are left out, unless other rows have them or the model is to be ``whole``.
     """
-    tables, present = np.minimum(customers, 1).astype(np.int64), 1
-    live = np.flatnonzero(customers > 1)
-    while len(live):
-        group = np.minimum(customers[live] - present, max(1, present // 8) if present >= 16 else 1)
-        chance = pull[live] / (pull[live] + np.maximum(present - discount * tables[live], 1e-9))
-        tables[live] += rng.binomial(group, chance)
-        present += max(1, present // 8) if present >= 16 else 1
-        live = live[customers[live] > present]
-    return tables
-
-
-def _drawn(rows: DataFrame, customers: str, draws: int, seed: int) -> DataFrame:
-    """``rows`` with ``tables``, the mean number over several seatings of ``customers`` with the given ``pull``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            n, pull = part.column(customers).to_numpy(), part.column("pull").to_numpy()
-            rng = np.random.default_rng([seed, len(n), int(n.sum())])
-            tables = sum(seated(n, pull, DISCOUNT, rng) for _ in range(draws)) / draws
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tables, pa.float64())], [*part.schema.names, "tables"])
-
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("tables", T.DoubleType())]))
+        common = shared.value
+        end = numbered(np.array([END]), common)[0]
+        for part in slices(batches, text):
+            found, first = tokens(part.column(text))
+            words = numbered(found, common)
+            before = _contexts(words, first, end)
+            keys, at, which = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
+            learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False), np.diff(first))
+            counts = np.bincount(which, learned, len(keys)).astype(np.int64)
+            asked = np.bincount(which, ~learned, len(keys)) > 0
+            # Two places fit one number, which leaves the other at nothing.
+            near = keys >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(near, keys, before[at])), pa.array(np.where(near, 0, words[at])),
+                                              pa.array(counts), pa.array(asked | ~near | whole)], ["a", "b", "n", "kept"])
+
+    rows = docs.select(text, "learned").mapInArrow(run, "a long, b long, n long, kept boolean")
+    sums = rows.groupBy("a", "b").agg(F.sum("n").alias("n"), F.bool_or("kept").alias("kept"))
+    near = (F.col("a") >= 0) & (F.col("b") == 0)
+    return sums.where((F.col("n") > 1) | (F.col("n") == 1) & F.col("kept")).select(
+        F.when(near, F.shiftright("a", BITS)).otherwise(F.col("a")).alias("context"),
+        F.when(near, F.col("a") % (1 << BITS)).otherwise(F.col("b")).alias("word"), "n")
 
 
 @dataclass(frozen=True)
 class Model:
     """What training found.
 
-    ``words``: each word, its count ``n``, its ``parent`` probability, and ``new``, the share that its restaurant leaves
-    to the parent.  ``pairs``: each context and word, how often they occur together and on how many ``tables``.
-    ``unseen``: the parent's probability of the one unseen word.
+    ``words``: each word's number, its count ``n``, its ``parent`` probability, and its ``share``: what its restaurant
+    leaves to the parent, out of the strength and all customers.  ``pairs``: each context and word that is kept, how often
+    they occur together and on how many ``tables``.  ``common``: the sorted hashes of common words.  ``unseen``: the
+    parent's probability of the one unseen word.
     """
 
     words: DataFrame
     pairs: DataFrame
+    common: Broadcast
     unseen: float
     size: int
     tokens: int
 
 
-def _restaurants(pairs: DataFrame, draws: int, seed: int) -> Model:
-    """The words that follow from the tables of all pairs."""
+def _least(rows: DataFrame) -> int:
+    """The smallest count ``n`` that at most COMMON rows reach."""
+    held = 0
+    for n, count in rows.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += count
+        if held > COMMON:
+            return n + 1
+    return 1
+
+
+def _restaurants(words: DataFrame, several: DataFrame, draws: int, seed: int) -> tuple[DataFrame, float]:
+    """``words`` with their ``parent`` and ``share``, from the tables of the pairs that occur several times."""
     # The tables of a pair are customers of its word at the parent, and tables in the restaurant of its context.
-    sides = "array(struct(word, n, tables AS above, 0D AS within), struct(context AS word, 0L AS n, 0D AS above, tables AS within))"
-    sums = stored(pairs.select(F.expr(f"inline({sides})")).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "above", "within")]), "word-totals")
-    size, above, tokens_ = sums.agg(F.count(F.lit(1)), F.coalesce(F.sum("above"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    guests = sums.withColumns({"guests": F.round("above").cast("long"), "pull": F.lit((STRENGTH + DISCOUNT * size) / (size + 1))})
-    roots = stored(_drawn(guests, "guests", draws, seed), "words")
+    sides = "array(struct(word, n - tables AS above, 0D AS within), struct(context AS word, 0D AS above, n - tables AS within))"
+    saved = several.select(F.expr(f"inline({sides})")).groupBy("word").agg(F.sum("above").alias("above"), F.sum("within").alias("within"))
+    # A word would have as many tables as customers, if no pair shared any.
+    fewer = lambda name: F.col("n") - F.coalesce(name, F.lit(0.0))
+    sums = stored(words.join(saved, "word", "left").select("word", "n", fewer("above").alias("above"), fewer("within").alias("within")), "word-totals")
+    size, above = sums.agg(F.count(F.lit(1)), F.coalesce(F.sum("above"), F.lit(0.0))).first()
+    pull = (STRENGTH + DISCOUNT * size) / (size + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            guests = np.maximum(1, np.rint(part.column("above").to_numpy())).astype(np.int64)
+            rng = np.random.default_rng([seed, len(guests), int(guests.sum())])
+            yield part.append_column("tables", pa.array(seated(guests, np.full(len(guests), pull), DISCOUNT, rng, draws)))
+
+    roots = stored(sums.mapInArrow(run, T.StructType([*sums.schema, T.StructField("tables", T.DoubleType())])), "words")
+    discard(sums)
     unseen = (STRENGTH + DISCOUNT * (roots.agg(F.sum("tables")).first()[0] or 0.0)) / (size + 1) / (STRENGTH + above)
-    words = roots.select("word", "n", ((F.col("above") - DISCOUNT * F.col("tables")) / (STRENGTH + above) + unseen).alias("parent"),
-                         ((STRENGTH + DISCOUNT * F.col("within")) / (STRENGTH + F.col("n"))).alias("new"))
-    return Model(words, pairs, unseen, size, tokens_)
+    return roots.select("word", "n", ((F.col("above") - DISCOUNT * F.col("tables")) / (STRENGTH + above) + unseen).alias("parent"),
+                        (STRENGTH + DISCOUNT * F.col("within")).alias("share")), unseen
 
 
-def beside(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``pairs`` with their context's count ``visits`` and share ``new``, and their word's ``parent`` probability."""
-    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("visits"), "new")
-    return pairs.join(contexts, "context").join(words.select("word", "parent"), "word")
+def _columns(words: DataFrame, names: list[str]) -> Broadcast:
+    """Columns of the common words, by their number."""
+    rows = words.where("word >= 0").select("word", *names).toArrow()
+    at = rows["word"].to_numpy()
+    found = []
+    for name in names:
+        found.append(np.zeros(len(at)))
+        found[-1][at] = rows[name].to_numpy()
+    return words.sparkSession.sparkContext.broadcast(found)
 
 
-def train(docs: DataFrame, text: str = "text", sweeps: int = 2, samples: int = 3) -> Model:
-    """Learn from all of ``docs``; NULL texts count as empty ones and have only their end."""
-    pairs = stored(_counted(docs, text), "word-pairs")
-    model = _restaurants(pairs.withColumn("tables", F.lit(1.0)), samples, 0)
-    # A single customer always has one table.
-    single = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
-    for sweep in range(1, sweeps + 1):
-        pull = F.col("new") * (STRENGTH + F.col("visits")) * F.col("parent")
-        several = beside(pairs.where("n > 1"), model.words).select("context", "word", "n", pull.alias("pull"))
-        drawn = stored(_drawn(several, "n", samples, sweep).drop("pull"), "seated-pairs")
-        model = _restaurants(single.unionByName(drawn), samples, sweep)
-    return model
+def pulled(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with ``pull``: the share that the context leaves to the parent, times the word's probability there.
 
+    Common words are looked up where the pairs stand, others in joins.
+    """
+    shared = _columns(words, ["share", "parent"])
+    near = (F.col("context") >= 0) & (F.col("word") >= 0)
+    contexts = words.select(F.col("word").alias("context"), "share")
+    far = pairs.where(~near).join(contexts, "context").join(words.select("word", "parent"), "word")
 
-def _terms(model: Model) -> DataFrame:
-    """What each word and each pair adds to a text's scores: ``key``, ``n``, ``score`` and ``base``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, parent = shared.value
+        for part in batches:
+            pull = share[part.column("context").to_numpy()] * parent[part.column("word").to_numpy()]
+            yield part.append_column("pull", pa.array(pull))
 
-    A word adds its parent probability over that of the unseen word, and the
-    share it leaves to the parent for the token after it.  A pair adds what
-    its own customers make of that.  Words and pairs never seen add nothing.
+    schema = T.StructType([*pairs.schema, T.StructField("pull", T.DoubleType())])
+    return pairs.where(near).mapInArrow(run, schema).unionByName(far.select(*pairs.columns, (F.col("share") * F.col("parent")).alias("pull")))
+
+
+def _drawn(pairs: DataFrame, draws: int, seed: int) -> DataFrame:
+    """``pairs`` with the mean number of ``tables`` over several draws, in place of their ``pull``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            n, pull = part.column("n").to_numpy(), part.column("pull").to_numpy()
+            rng = np.random.default_rng([seed, len(n), int(n.sum())])
+            yield part.drop_columns(["pull"]).append_column("tables", pa.array(seated(n, pull, DISCOUNT, rng, draws)))
+
+    return pairs.select("context", "word", "n", "pull").mapInArrow(run, "context long, word long, n long, tables double")
+
+
+def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None, sweeps: int = 3, samples: int = 8) -> Model:
+    """Learn from all of ``docs``; NULL texts count as empty ones and have only their end.
+
+    The model scores any document.  If only ``docs`` themselves and those in
+    ``others`` are to be scored, naming these makes it much smaller.
     """
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = docs.sparkSession
+    counts = stored(_word_counts(docs, text), "word-counts")
+    size, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    hashes = counts.where(F.col("n") >= _least(counts)).select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    common = spark.sparkContext.broadcast(np.sort(hashes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            keys = pair_keys(*[part.column(c).to_numpy().view(np.uint64) for c in ("context", "word")])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("n"), part.column("score")], ["key", "n", "score"])
+            yield part.set_column(0, "word", pa.array(numbered(part.column("word").to_numpy().view(np.uint64), common.value)))
+
+    words = stored(counts.mapInArrow(run, counts.schema), "numbered-words")
+    discard(counts)
+    rows = docs.select(text, F.lit(True).alias("learned"))
+    if others is not None:
+        rows = rows.unionByName(others.select(text, F.lit(False).alias("learned")))
+    pairs = stored(_pair_counts(rows, text, common, others is None), "word-pairs")
+    several = pairs.where("n > 1")
+    known, unseen = _restaurants(words, several.withColumn("tables", F.lit(1.0)), 1, 0)
+    for sweep in range(1, sweeps + 1):
+        # Early sweeps only move the totals; the last one is averaged over its draws.
+        drawn = stored(_drawn(pulled(several, known), samples if sweep == sweeps else 1, sweep), "seated-pairs")
+        discard(known)
+        known, unseen = _restaurants(words, drawn, samples, sweep)
+        if sweep < sweeps:
+            discard(drawn)
+    return Model(known, drawn.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))), common, unseen, size, total)
+
+
+def _pair_terms(model: Model) -> DataFrame:
+    """What each pair adds to a text's score: ``key``, ``n``, ``score``, and ``less``, what a pair of common words that occurs once would add."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            contexts, words, n, tables, pull = [part.column(c).to_numpy() for c in ("context", "word", "n", "tables", "pull")]
+            keys = pair_keys(contexts, words)
+            score, less = np.log10(1 + (n - DISCOUNT * tables) / pull), np.where(keys >= 0, np.log10(1 + (1 - DISCOUNT) / pull), 0)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), part.column("n"), pa.array(score), pa.array(less)], ["key", "n", "score", "less"])
 
-    words = model.words.select(F.col("word").alias("key"), "n", F.log10(F.col("parent") / model.unseen * F.col("new")).alias("score"),
-                               F.log10(F.col("n") + 1).alias("base"))
-    own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("visits"))
-    pairs = beside(model.pairs, model.words).select("context", "word", "n", F.log10(1 + own / F.col("new") / F.col("parent")).alias("score"))
-    return stored(words.unionByName(pairs.mapInArrow(keyed, "key long, n long, score double").withColumn("base", F.lit(0.0))), "language-model")
+    return stored(pulled(model.pairs, model.words).select("context", "word", "n", "tables", "pull")
+                  .mapInArrow(run, "key long, n long, score double, less double"), "pair-terms")
 
 
-def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc_id") -> DataFrame:
+def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc_id", learned: Column | None = None) -> DataFrame:
     """Each row's id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, the last two as log10 probabilities.
 
     ``base_score`` is the sum over tokens of log10((n + 1) / (all + vocabulary + 1)).
-    Frequent words and pairs are scored where they stand; the others meet the
-    model in a join.
+    A model that was told what else it has to score needs to know which rows
+    it ``learned`` from.  Repeated rows each have a result; an empty or NULL
+    text has only its end.
+
+    A word adds its parent probability over that of the unseen word, and the
+    share it leaves to the parent for the token after it; a pair adds what its
+    own customers make of that.  What was never seen adds nothing.  Frequent
+    words and pairs are scored where they stand; the others meet the model in
+    a join.
     """
-    terms = _terms(model)
-    least, held = 1, 0
-    for n, keys in terms.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        held += keys
-        if held > COMMON:
-            least = n + 1
-            break
-    often = terms.where(F.col("n") >= least).toArrow().combine_chunks()
-    keys = often["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], *[often[c].to_numpy()[order] for c in ("score", "base")]))
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[row_id].dataType), *[
+    gain, base = F.log10(F.col("parent") / model.unseen * F.col("share") / (STRENGTH + F.col("n"))), F.log10(F.col("n") + 1)
+    words = model.words.withColumns({"gain": gain, "base": base})
+    terms = _pair_terms(model)
+    least = _least(terms)
+    often = terms.where(F.col("n") >= least).select("key", "score", "less").toArrow()
+    order = np.argsort(often["key"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast([often[c].to_numpy()[order] for c in ("key", "score", "less")])
+    common, attributes = model.common, _columns(words, ["gain", "base", "share", "parent"])
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[row_id].dataType), T.StructField("learned", T.BooleanType()), *[
         T.StructField(n, t) for n, t in (("tokens", T.LongType()), ("known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
                                          ("keys", T.ArrayType(T.LongType())))]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, scores, bases = shared.value
+        often, scores, lesses = shared.value
+        gains, bases, shares, parents = attributes.value
         row = TaskContext.get().partitionId() << 40
-        for part in slices(batches, text):
-            found, first = tokens(part.column(text))
+        end = numbered(np.array([END]), common.value)[0]
+        for part in slices(batches, "text"):
+            found, first = tokens(part.column("text"))
+            of, learned_ = np.repeat(np.arange(part.num_rows), np.diff(first)), part.column("learned").to_numpy(zero_copy_only=False)
+            words = numbered(found, common.value)
+            before = _contexts(words, first, end)
+            keys = pair_keys(before, words)
+            here = words >= 0
+            add = lambda rows, values: np.bincount(rows, values, part.num_rows).astype(float)
+            total = add(of[here], gains[words[here]])
+            # Every pair of a learned row occurred once at least.
+            once = (keys >= 0) & learned_[of]
+            total += add(of[once], np.log10(1 + (1 - DISCOUNT) / (shares[before[once]] * parents[words[once]])))
+            at = np.minimum(np.searchsorted(often, keys), max(0, len(often) - 1))
+            listed = often[at] == keys if len(often) else np.zeros(len(keys), bool)
+            total += add(of[listed], scores[at[listed]] - lesses[at[listed]] * learned_[of[listed]])
             # Each token's word and pair stand next to each other, so that a text's keys do.
-            keys = np.stack([found, pair_keys(_contexts(found, first), found)], axis=1).ravel()
-            of = np.repeat(np.arange(part.num_rows), 2 * np.diff(first))
-            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-            here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-            at, rest = at[here], np.append(0, np.cumsum(np.bincount(of[~here], minlength=part.num_rows))).astype(np.int32)
-            add = lambda v: np.bincount(of[here], v, part.num_rows).astype(float)
+            asked = np.stack([~here, ~listed], axis=1).ravel()
+            rest = np.append(0, np.cumsum(add(of, (~here).astype(int) + ~listed))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + part.num_rows)), part.column(row_id), pa.array(np.diff(first)),
-                pa.array(add(bases[at] > 0).astype(np.int64)), pa.array(add(bases[at])), pa.array(add(scores[at])),
-                pa.ListArray.from_arrays(rest, pa.array(keys[~here].view(np.int64)))], schema.names)
+                pa.array(np.arange(row, row + part.num_rows)), part.column("id"), part.column("learned"), pa.array(np.diff(first)),
+                pa.array(add(of, here).astype(np.int64)), pa.array(add(of[here], bases[words[here]])), pa.array(total),
+                pa.ListArray.from_arrays(rest, pa.array(np.stack([words, keys], axis=1).ravel()[asked]))], schema.names)
             row += part.num_rows
 
-    parts = stored(docs.select(row_id, text).mapInArrow(run, schema), "common-scores")
-    rare = parts.select("row", F.explode("keys").alias("key")).join(terms.where(F.col("n") < least), "key")
-    sums = rare.groupBy("row").agg(F.count_if(F.col("base") > 0).alias("more"), F.sum("base").alias("base2"), F.sum("score").alias("score2"))
-    total = lambda name, more, each: F.col(name) + F.coalesce(more, F.lit(0)) + F.col("tokens") * F.lit(each)
+    plain = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"), (F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))).alias("learned"))
+    parts = stored(plain.mapInArrow(run, schema), "common-scores")
+    rare = terms.where(F.col("n") < least).select("key", "score", "less", F.lit(0.0).alias("base")).unionByName(
+        words.where("word < 0").select(F.col("word").alias("key"), F.col("gain").alias("score"), F.lit(0.0).alias("less"), "base"))
+    sums = parts.select("row", F.explode("keys").alias("key")).join(rare, "key").groupBy("row").agg(
+        F.count_if(F.col("base") > 0).alias("more"), F.sum("base").alias("base2"), F.sum("score").alias("score2"), F.sum("less").alias("less2"))
+    seen = lambda name: F.coalesce(name, F.lit(0))
     return parts.drop("keys").join(sums, "row", "left").select(
-        F.col("id").alias(row_id), F.col("tokens").alias("n_tokens"), total("known", "more", 0).alias("n_known"),
-        total("base", "base2", -float(np.log10(model.tokens + model.size + 1))).alias("base_score"),
-        total("score", "score2", float(np.log10(model.unseen))).alias("score"))
+        F.col("id").alias(row_id), F.col("tokens").alias("n_tokens"), (F.col("known") + seen("more")).alias("n_known"),
+        (F.col("base") + seen("base2") - F.col("tokens") * float(np.log10(model.tokens + model.size + 1))).alias("base_score"),
+        (F.col("score") + seen("score2") - F.when(F.col("learned"), seen("less2")).otherwise(0) + F.col("tokens") * float(np.log10(model.unseen))).alias("score"))

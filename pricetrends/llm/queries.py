@@ -82,8 +82,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold_bucket("doc_id", 7) == 2
-    model = language_model.train(docs.where(~held_out))
-    return language_model.scored(docs, model).select(
+    model = language_model.train(docs.where(~held_out), others=docs.where(held_out))
+    return language_model.scored(docs, model, learned=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
