@@ -3,8 +3,9 @@
 A cluster names a shared folder in ``spark.checkpoint.dir``; jobs that must
 cut lineage or stage output write there.  When the setting is absent (as in a
 local session) the catalog warehouse folder is used instead, which is shared
-storage on any cluster that has a catalog.  Nothing here deletes files: output
-is published as new version folders and tables are re-pointed at them.
+storage on any cluster that has a catalog.  Output is published as new version
+folders, and tables are re-pointed at them.  Only tables that a step stored for
+itself are deleted, by the same run.
 """
 
 from __future__ import annotations
@@ -50,15 +51,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Folders that :func:`stored` wrote in this process and :func:`discard` may delete.
+_stored_here: set[str] = set()
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str = "rows") -> DataFrame:
     """``df`` written as Parquet to a new folder under the shared folder, and read back.
 
     For results that several later steps read: they are computed once, survive
-    the loss of executors and are scanned by column.
+    the loss of executors and are scanned by column.  The shuffle files of the
+    steps behind them are removed once they are written.
     """
-    path = f"{shared_dir(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stored/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_TIDY, "false")
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_TIDY, before)
+    _stored_here.add(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` wrote in this process and that nothing will read again."""
+    spark = df.sparkSession
+    for folder in {path.rsplit("/", 1)[0].rsplit("/", 1)[-1] for path in df.inputFiles()}:
+        for path in [p for p in _stored_here if p.endswith(f"/{folder}")]:
+            fs, hadoop_path = _fs_and_path(spark, path)
+            fs.delete(hadoop_path, True)
+            _stored_here.remove(path)
 
 
 def _fs_and_path(spark: SparkSession, path: str):
