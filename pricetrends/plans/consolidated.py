@@ -40,7 +40,7 @@ def undated(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def consolidated_prices_job(prices: DataFrame, price_lines: DataFrame, updates: DataFrame,
-                            table: str = "prices_consolidated", review_table: str = "prices_for_review") -> DataFrame:
+                            table: str = "prices_consolidated", review_table: str = "price_feeds_for_review") -> DataFrame:
     """Replace ``table`` with the consolidated prices, and ``review_table`` with what no day could take.
 
     For review are text lines that are no price rows (as ``line``), and rows of

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrends.functions.prices import DEFAULT_SINCE, DEFAULT_YEARS
 from pricetrends.functions.prices import prices_after as _prices_after
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import consolidated, jobs, markets, models, peers, sectors, stored, tickers, trends
+from pricetrends.plans import consolidated, fact_sheets, factors, jobs, markets, models, name_matches, peers, sectors, series, stored, tickers, trends
 from pricetrends.session import output_dir, replace_table, shared_dir
 from pricetrends.sources import json_records, listing_text, price_text
 from pricetrends.sources.tables import (
     read_companies, read_listing_lines, read_price_lines, read_price_updates, read_prices,
 )
-from pricetrends.streaming import reports as streams
+from pricetrends.streaming import alerts, reports as streams
 
 
 # Bumped whenever the stored stream state changes shape, so progress kept
@@ -422,3 +422,36 @@ def traded_value_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_moving_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return peers.co_moving_tickers(read_prices(spark, folder), read_companies(spark, folder))
+
+
+def price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return series.price_bars(read_prices(spark, folder))
+
+
+def daily_price_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return series.daily_price_panel(read_prices(spark, folder))
+
+
+def moving_average_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return series.moving_average_backtest(read_prices(spark, folder))
+
+
+def market_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return factors.market_factors(read_prices(spark, folder))
+
+
+def company_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_listing_lines(spark, folder)
+    listed = [read_companies(spark, folder), listing_text.scan_companies_csv(lines), listing_text.scan_companies_semicolon(lines)]
+    names = [df.select("name") for df in listed]
+    return name_matches.company_name_matches(names[0].unionByName(names[1]).unionByName(names[2]))
+
+
+def company_fact_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_sheets.company_fact_sheet_job(read_prices(spark, folder), read_price_lines(spark, folder),
+                                              read_price_updates(spark, folder), read_listing_lines(spark, folder))
+
+
+def stream_correction_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.stream_correction_alerts(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"),
+                                           _run_dir(spark, "stream_correction_alerts", folder, "price_updates"))

@@ -7,8 +7,9 @@ import pytest
 from pricetrends import queries as named
 from pricetrends.functions import prices
 from pricetrends.operators import dimensions, graph, quality, summaries, upsert
-from pricetrends.plans import consolidated, jobs, markets, peers, sectors, stored, tickers, trends
+from pricetrends.plans import consolidated, fact_sheets, jobs, markets, name_matches, peers, sectors, series, stored, tickers, trends
 from pricetrends.sources import json_records, listing_text, price_text
+from pricetrends.streaming import alerts
 from tests.helpers import diff, duck, same_rows
 
 CASES = [
@@ -87,6 +88,12 @@ CASES = [
     (named.traded_value_rollup, markets.TRADED_VALUE_ROLLUP_SQL, False),
     (named.co_moving_tickers, peers.CO_MOVING_TICKERS_SQL, False),
     (named.consolidated_prices_job, consolidated.CONSOLIDATED_PRICES_SQL, False),
+    (named.price_bars, series.PRICE_BARS_SQL, False),
+    (named.daily_price_panel, series.DAILY_PRICE_PANEL_SQL, False),
+    (named.moving_average_backtest_job, series.MOVING_AVERAGE_BACKTEST_SQL, False),
+    (named.company_name_matches, name_matches.COMPANY_NAME_MATCHES_SQL, False),
+    (named.company_fact_sheet_job, fact_sheets.COMPANY_FACT_SHEETS_SQL, False),
+    (named.stream_correction_alerts, alerts.CORRECTION_ALERTS_SQL, False),
 ]
 
 
