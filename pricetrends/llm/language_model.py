@@ -23,7 +23,7 @@ only where another document may ask for them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +40,7 @@ from pricetrends.session import discard, stored
 DISCOUNT, STRENGTH = 0.7, 10.0
 #: Most frequent words, and most frequent pairs, that every task holds, at most; the others are joined.
 COMMON = 1_000_000
-#: Bits that hold the number of a common word.
+#: Bits that hold the place of a common word.
 BITS = 20
 #: The token after the last word of a text, and before the first.
 END = np.uint64(0x5BD1E995 << 6)
@@ -52,13 +52,42 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def numbered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The place of each word among the sorted ``common`` ones, or a negative number made of its hash."""
-    rare = (hashes | np.uint64(1 << 63)).view(np.int64)
-    if not len(common):
-        return rare
-    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    return np.where(common[at] == hashes, at, rare)
+class Places:
+    """Finds numbers among a fixed set of ``keys``, by a hash of a few bits that says where to look first."""
+
+    def __init__(self, keys: np.ndarray):
+        buckets = self._buckets(keys)
+        #: How the given keys were put in order.
+        self.order = np.argsort(buckets, kind="stable")
+        self.keys = keys[self.order]
+        self.starts = np.searchsorted(buckets[self.order], np.arange((1 << BITS) + 1)).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"order": None}
+
+    @staticmethod
+    def _buckets(keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        buckets = self._buckets(keys)
+        at, end = self.starts[buckets], self.starts[buckets + 1]
+        found = np.full(len(keys), -1)
+        live = np.flatnonzero(at < end)
+        while len(live):
+            here = at[live]
+            same = self.keys[here] == keys[live]
+            found[live[same]] = here[same]
+            at[live] += 1
+            live = live[~same & (here + 1 < end[live])]
+        return found
+
+
+def numbered(hashes: np.ndarray, common: Places) -> np.ndarray:
+    """The place of each word among the ``common`` ones, or a negative number made of its hash."""
+    at = common.find(hashes)
+    return np.where(at >= 0, at, (hashes | np.uint64(1 << 63)).view(np.int64))
 
 
 def _contexts(words: np.ndarray, first: np.ndarray, end: np.int64) -> np.ndarray:
@@ -70,8 +99,11 @@ def _contexts(words: np.ndarray, first: np.ndarray, end: np.int64) -> np.ndarray
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One number for each pair: both places for common words, else a negative hash."""
-    mixed = mixed_bits(mixed_bits(contexts.view(np.uint64) + np.uint64(1)) + words.view(np.uint64))
-    return np.where((contexts >= 0) & (words >= 0), contexts << BITS | words, (mixed | np.uint64(1 << 63)).view(np.int64))
+    keys = contexts << BITS | words
+    far = np.flatnonzero((contexts < 0) | (words < 0))
+    mixed = mixed_bits(mixed_bits(contexts[far].view(np.uint64) + np.uint64(1)) + words[far].view(np.uint64))
+    keys[far] = (mixed | np.uint64(1 << 63)).view(np.int64)
+    return keys
 
 
 def _word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -118,7 +150,7 @@ class Model:
 
     ``words``: each word's number, its count ``n``, its ``parent`` probability, and its ``share``: what its restaurant
     leaves to the parent, out of the strength and all customers.  ``pairs``: each context and word that is kept, how often
-    they occur together and on how many ``tables``.  ``common``: the sorted hashes of common words.  ``unseen``: the
+    they occur together and on how many ``tables``.  ``common``: the places of common words.  ``unseen``: the
     parent's probability of the one unseen word.
     """
 
@@ -175,8 +207,8 @@ def _columns(words: DataFrame, names: list[str]) -> Broadcast:
     return words.sparkSession.sparkContext.broadcast(found)
 
 
-def pulled(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``pairs`` with ``pull``: the share that the context leaves to the parent, times the word's probability there.
+def _stored_with_pull(pairs: DataFrame, words: DataFrame, work: Callable, schema: str, name: str) -> DataFrame:
+    """What ``work`` makes of batches of pairs and their ``pull``: the context's share for the parent, times the word's probability there.
 
     Common words are looked up where the pairs stand, others in joins.
     """
@@ -188,25 +220,29 @@ def pulled(pairs: DataFrame, words: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share, parent = shared.value
         for part in batches:
-            pull = share[part.column("context").to_numpy()] * parent[part.column("word").to_numpy()]
-            yield part.append_column("pull", pa.array(pull))
+            pull = part.column("pull").to_numpy(zero_copy_only=False)
+            todo = np.isnan(pull)
+            if todo.any():
+                pull = np.where(todo, share[np.where(todo, part.column("context"), 0)] * parent[np.where(todo, part.column("word"), 0)], pull)
+            yield work(part, pull)
 
-    schema = T.StructType([*pairs.schema, T.StructField("pull", T.DoubleType())])
-    return pairs.where(near).mapInArrow(run, schema).unionByName(far.select(*pairs.columns, (F.col("share") * F.col("parent")).alias("pull")))
+    rows = pairs.where(near).withColumn("pull", F.lit(float("nan"))).unionByName(far.select(*pairs.columns, (F.col("share") * F.col("parent")).alias("pull")))
+    found = stored(rows.mapInArrow(run, schema), name)
+    shared.destroy()
+    return found
 
 
-def _drawn(pairs: DataFrame, draws: int, seed: int) -> DataFrame:
-    """``pairs`` with the mean number of ``tables`` over several draws, in place of their ``pull``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            n, pull = part.column("n").to_numpy(), part.column("pull").to_numpy()
-            rng = np.random.default_rng([seed, len(n), int(n.sum())])
-            yield part.drop_columns(["pull"]).append_column("tables", pa.array(seated(n, pull, DISCOUNT, rng, draws)))
+def _seated(pairs: DataFrame, words: DataFrame, draws: int, seed: int) -> DataFrame:
+    """``pairs`` with the mean number of ``tables`` over several draws."""
+    def work(part: pa.RecordBatch, pull: np.ndarray) -> pa.RecordBatch:
+        n = part.column("n").to_numpy()
+        rng = np.random.default_rng([seed, len(n), int(n.sum())])
+        return part.select(["context", "word", "n"]).append_column("tables", pa.array(seated(n, pull, DISCOUNT, rng, draws)))
 
-    return pairs.select("context", "word", "n", "pull").mapInArrow(run, "context long, word long, n long, tables double")
+    return _stored_with_pull(pairs.select("context", "word", "n"), words, work, "context long, word long, n long, tables double", "seated-pairs")
 
 
-def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None, sweeps: int = 3, samples: int = 8) -> Model:
+def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None, sweeps: int = 2, samples: int = 8) -> Model:
     """Learn from all of ``docs``; NULL texts count as empty ones and have only their end.
 
     The model scores any document.  If only ``docs`` themselves and those in
@@ -216,7 +252,7 @@ def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None,
     counts = stored(_word_counts(docs, text), "word-counts")
     size, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     hashes = counts.where(F.col("n") >= _least(counts)).select("word").toArrow()["word"].to_numpy().view(np.uint64)
-    common = spark.sparkContext.broadcast(np.sort(hashes))
+    common = spark.sparkContext.broadcast(Places(hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -232,25 +268,26 @@ def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None,
     known, unseen = _restaurants(words, several.withColumn("tables", F.lit(1.0)), 1, 0)
     for sweep in range(1, sweeps + 1):
         # Early sweeps only move the totals; the last one is averaged over its draws.
-        drawn = stored(_drawn(pulled(several, known), samples if sweep == sweeps else 1, sweep), "seated-pairs")
+        drawn = _seated(several, known, samples if sweep == sweeps else 1, sweep)
         discard(known)
         known, unseen = _restaurants(words, drawn, samples, sweep)
         if sweep < sweeps:
             discard(drawn)
-    return Model(known, drawn.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0))), common, unseen, size, total)
+    once = stored(pairs.where("n = 1").withColumn("tables", F.lit(1.0)), "single-pairs")
+    discard(pairs)
+    discard(words)
+    return Model(known, drawn.unionByName(once), common, unseen, size, total)
 
 
 def _pair_terms(model: Model) -> DataFrame:
     """What each pair adds to a text's score: ``key``, ``n``, ``score``, and ``less``, what a pair of common words that occurs once would add."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            contexts, words, n, tables, pull = [part.column(c).to_numpy() for c in ("context", "word", "n", "tables", "pull")]
-            keys = pair_keys(contexts, words)
-            score, less = np.log10(1 + (n - DISCOUNT * tables) / pull), np.where(keys >= 0, np.log10(1 + (1 - DISCOUNT) / pull), 0)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), part.column("n"), pa.array(score), pa.array(less)], ["key", "n", "score", "less"])
+    def work(part: pa.RecordBatch, pull: np.ndarray) -> pa.RecordBatch:
+        contexts, words, n, tables = [part.column(c).to_numpy() for c in ("context", "word", "n", "tables")]
+        keys = pair_keys(contexts, words)
+        score, less = np.log10(1 + (n - DISCOUNT * tables) / pull), np.where(keys >= 0, np.log10(1 + (1 - DISCOUNT) / pull), 0)
+        return pa.RecordBatch.from_arrays([pa.array(keys), part.column("n"), *[pa.array(v.astype(np.float32)) for v in (score, less)]], ["key", "n", "score", "less"])
 
-    return stored(pulled(model.pairs, model.words).select("context", "word", "n", "tables", "pull")
-                  .mapInArrow(run, "key long, n long, score double, less double"), "pair-terms")
+    return _stored_with_pull(model.pairs, model.words, work, "key long, n long, score float, less float", "pair-terms")
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc_id", learned: Column | None = None) -> DataFrame:
@@ -272,8 +309,8 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
     terms = _pair_terms(model)
     least = _least(terms)
     often = terms.where(F.col("n") >= least).select("key", "score", "less").toArrow()
-    order = np.argsort(often["key"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast([often[c].to_numpy()[order] for c in ("key", "score", "less")])
+    places = Places(often["key"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast([places, *[often[c].to_numpy()[places.order] for c in ("score", "less")]])
     common, attributes = model.common, _columns(words, ["gain", "base", "share", "parent"])
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[row_id].dataType), T.StructField("learned", T.BooleanType()), *[
         T.StructField(n, t) for n, t in (("tokens", T.LongType()), ("known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
@@ -296,8 +333,8 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
             # Every pair of a learned row occurred once at least.
             once = (keys >= 0) & learned_[of]
             total += add(of[once], np.log10(1 + (1 - DISCOUNT) / (shares[before[once]] * parents[words[once]])))
-            at = np.minimum(np.searchsorted(often, keys), max(0, len(often) - 1))
-            listed = often[at] == keys if len(often) else np.zeros(len(keys), bool)
+            at = often.find(keys)
+            listed = at >= 0
             total += add(of[listed], scores[at[listed]] - lesses[at[listed]] * learned_[of[listed]])
             # Each token's word and pair stand next to each other, so that a text's keys do.
             asked = np.stack([~here, ~listed], axis=1).ravel()
@@ -310,6 +347,8 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
 
     plain = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"), (F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))).alias("learned"))
     parts = stored(plain.mapInArrow(run, schema), "common-scores")
+    for held in (shared, attributes):
+        held.destroy()
     rare = terms.where(F.col("n") < least).select("key", "score", "less", F.lit(0.0).alias("base")).unionByName(
         words.where("word < 0").select(F.col("word").alias("key"), F.col("gain").alias("score"), F.lit(0.0).alias("less"), "base"))
     sums = parts.select("row", F.explode("keys").alias("key")).join(rare, "key").groupBy("row").agg(
