@@ -64,8 +64,9 @@ def mark_duplicates(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
     """
     keys = stored(docs.select(F.col(row_id).alias("id"), text_key(text).alias("key")), "text-keys")
     single, maybe = split_by_filter(keys, repeated_cells(keys, bits=bits), bits=bits)
-    # Counted before the join, so that a hot text arrives there as one row for each task.
-    groups = maybe.groupBy("key").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Counted before the join, so that a hot text arrives there as one row for each task.  Stored, so that the join
+    # shuffles both sides anew and adaptive execution can split the rows of a hot text.
+    groups = stored(maybe.groupBy("key").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "text-groups")
     marked = single.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "key").unionByName(
         maybe.join(groups, "key").select("id", "keep_id", "group_size", "key"))
     return marked.select(

@@ -27,7 +27,7 @@ from pricetrends.llm.text import word_count
 from pricetrends.session import cut_lineage, stored
 
 #: Documents are ordered within a source by a hash of so many bits, and searched so many at a time.
-ORDER_BITS, STEP_BITS = 60, 10
+ORDER_BITS, STEP_BITS = 60, 5
 
 
 @dataclass(frozen=True)
@@ -93,16 +93,20 @@ def _cut(units: DataFrame, sources: DataFrame, last_rows: int) -> DataFrame:
     """``key``, ``low``, ``width``, ``fitting``: what to take of a source beyond whole copies.
 
     Documents placed below ``low`` are taken, and of the ``width`` places
-    from there on those in ``fitting``.  Each round sums the words of 1,024
+    from there on those in ``fitting``.  Each round sums the words of 32
     ranges of a source's random order and goes on inside the one that holds
-    the cut, until that has few documents.
+    the cut, until that has few documents.  So small a step leaves dozens of
+    documents there, among which some fit even where a very long one does not.
+
+    There is one cut for each source, which the driver holds anyway, so cuts
+    travel to the documents, and a large source stays spread over tasks.
     """
     cut = sources.select("key", F.lit(0).cast("long").alias("low"), F.lit(2**ORDER_BITS).alias("width"), "rest", "rows")
     inside = (F.col("place") >= F.col("low")) & (F.col("place") < F.col("low") + F.col("width"))
     for bits in range(ORDER_BITS - STEP_BITS, -1, -STEP_BITS):
         if (cut.agg(F.max("rows")).first()[0] or 0) <= last_rows:
             break
-        ranges = (units.join(cut.where(F.col("rows") > last_rows).drop("rows"), "key").where(inside)
+        ranges = (units.join(F.broadcast(cut.where(F.col("rows") > last_rows).drop("rows")), "key").where(inside)
                   .groupBy("key", "rest", "low", F.expr(f"(place - low) div {2**bits}L").alias("range"))
                   .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")))
         order = Window.partitionBy("key").orderBy("range")
@@ -112,7 +116,7 @@ def _cut(units: DataFrame, sources: DataFrame, last_rows: int) -> DataFrame:
         cut = cut_lineage(cut.where(F.col("rows") <= last_rows).unionByName(crossing.select(
             "key", (F.col("c.low") + F.col("c.range") * F.lit(2**bits)).alias("low"), F.lit(2**bits).cast("long").alias("width"),
             (F.col("c.rest") - F.col("c.after") + F.col("c.words")).alias("rest"), F.col("c.rows").alias("rows"))))
-    return units.join(cut.drop("rows"), "key").where(inside).groupBy("key").applyInPandas(
+    return units.join(F.broadcast(cut.drop("rows")), "key").where(inside).groupBy("key").applyInPandas(
         _first_fit, "key string, low long, width long, fitting array<long>")
 
 
@@ -159,7 +163,7 @@ def taken(docs: DataFrame, plan: DataFrame, mix: Mix = Mix(), source: str = "sou
     """
     results = ("source_size", "target", "shards")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in results]
-    joined = docs.select(F.struct(*kept).alias("row"), _key(source).alias("key"), _place(row_id, mix.seed).alias("place")).join(plan, "key")
+    joined = docs.select(F.struct(*kept).alias("row"), _key(source).alias("key"), _place(row_id, mix.seed).alias("place")).join(F.broadcast(plan), "key")
     once_more = (F.col("place") < F.col("low")) | (
         (F.col("place") < F.col("low") + F.col("width")) & F.array_contains("fitting", F.col("place")))
     times = F.col("copies") + once_more.cast("long")
@@ -171,10 +175,14 @@ def taken(docs: DataFrame, plan: DataFrame, mix: Mix = Mix(), source: str = "sou
 
 
 def mixed(docs: DataFrame, mix: Mix = Mix(), text: str = "text", source: str = "source", row_id: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as often as it is taken, shard by shard in random order."""
+    """The mix itself: each document as often as it is taken, shard by shard in random order.
+
+    Tasks get ranges of this order, as many as the session's shuffles have, so
+    they are even however large the mix is.
+    """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col(source).alias("source"), F.col(row_id).alias("row_id"))
     placed = taken(rows, planned(docs, word_count(text), mix, source, row_id), mix, "source", "row_id")
     copies = placed.select("row", "row_id", F.posexplode("shards").alias("copy", "shard"))
     turn = F.xxhash64(F.lit(mix.seed), "row_id", "copy")
-    return copies.withColumn("turn", turn).repartition(mix.shards, "shard").sortWithinPartitions("shard", "turn").select("row.*")
+    return copies.withColumn("turn", turn).repartitionByRange("shard", "turn").sortWithinPartitions("shard", "turn").select("row.*")

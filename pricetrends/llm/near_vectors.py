@@ -4,9 +4,10 @@ Vectors of one label are dealt into shards, and each shard gets a graph:
 sparse upper layers to come close quickly, and a full bottom layer.  Every
 vector then searches every shard of its label with a beam.  The beam widens
 while it is full of near duplicates, and for the whole block while an audit
-against an exhaustive search misses links.  Vectors with more near
-duplicates than the widest beam holds are compared with the whole shard, and
-so are blocks with too few linked vectors for an audit.
+misses links.  The audit knows the links of some vectors from an exhaustive
+search; where few have any, it asks for stored vectors by slightly shifted
+copies instead.  Only vectors with more near duplicates than the widest beam
+holds are compared with the whole shard.
 Every link is verified by its cosine in double precision.
 """
 
@@ -116,6 +117,15 @@ def descend(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray)
     return entry
 
 
+def _shifted(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """A unit vector at the given cosine from each one, in a random direction."""
+    aside = rng.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    moved = cosine * vectors + np.sqrt(1 - cosine * cosine) * aside / np.maximum(length, 1e-300)
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
 def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, list[list[int]]]:
     """For each query, how many other vectors of the shard it links to, and ids that stand for them.
 
@@ -129,7 +139,7 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
     truth: dict[int, set[int]] = {}
     many: set[int] = set()
     order = rng.permutation(len(ids))
-    for start in range(0, len(ids), AUDITED):
+    for start in range(0, min(len(ids), 5 * AUDITED), AUDITED):
         if len(truth) >= AUDITED:
             break
         rows = order[start:start + AUDITED]
@@ -139,11 +149,14 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
                 many.add(row)
             elif links:
                 truth[row] = set(owner[near].tolist()) - {int(ids[row])}
-    width = BEAM if len(truth) >= AUDITED else 2 * WIDEST
+    # What the links of the block's own vectors do not show, shifted copies of stored ones do.
+    asked = rng.choice(len(base), min(len(base), max(0, AUDITED - len(truth))), replace=False)
+    shifted = _shifted(base[asked], (1 + threshold) / 2, rng).astype(np.float32)
+    width = BEAM
     while True:
         counts, stand = np.zeros(len(ids), np.int64), [[] for _ in ids]
         if width > WIDEST:
-            # The audit lacks evidence, or no beam finds what it asks for: every vector of the block meets the whole shard.
+            # No beam finds what the audit asks for: every vector of the block meets the whole shard.
             crowded = [*range(len(ids))]
             break
         crowded = [*many]
@@ -165,6 +178,11 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
         crowded = sorted(set(crowded))
         # Each vector weighs the same, however many links it has.
         missed = [len(truth[row] - set(stand[row])) / len(truth[row]) for row in truth.keys() - set(crowded)]
+        if len(asked):
+            found, near = search(flat, layers[-1], shifted, descend(flat, layers[:-1], shifted), min(width, len(base)))
+            # A beam full of near duplicates says nothing; such vectors get a wider one.
+            sure = near.min(axis=1) < threshold
+            missed += (~(found == asked[:, None]).any(axis=1))[sure].astype(float).tolist()
         if sum(missed) <= 0.002 * len(missed):
             break
         width *= 2
@@ -206,11 +224,13 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.98, vector: str = "emb
     Vectors are compared when their labels are equal and not NULL and they
     have as many parts.  NULL and zero vectors and those with NULL or
     non-finite parts link with nothing.  ``component_id`` is the smallest id
-    that links reach.
+    that links reach.  Rows that repeat an id are one vector, the smallest by
+    label and parts, and all get its result.
     """
     fit = rows.where(_usable(vector) & F.col(label).isNotNull() & F.col(row_id).isNotNull())
     plain = fit.select(F.col(row_id).cast("long").alias("id"), F.concat_ws("/", F.size(vector), F.col(label)).alias("label"),
                        F.col(vector).cast("array<double>").alias("vector"))
+    plain = plain.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*")
     parts = plain.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("parts"))
     dealt = stored(plain.join(parts, "label").select(
         "*", F.xxhash64("id").alias("turn"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).alias("shard")), "vectors")

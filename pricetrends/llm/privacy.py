@@ -218,3 +218,24 @@ def sanitised(text: str, spans: list[tuple[int, int, int]]) -> str:
             out += [text[at:start], f"[{KINDS[kind]}]" if kind < len(KINDS) else ""]
         at = max(at, end)
     return "".join(out) + text[at:]
+
+
+def sanitised_texts(docs: DataFrame, text: str = "text", **how: int | float) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind, and terms that reveal it removed.
+
+    NULL texts stay NULL, and repeated rows are all kept.  ``how`` are the
+    limits of :func:`personal_data`.
+    """
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"),
+                              F.monotonically_increasing_id().alias("number")), "documents")
+    spans = personal_data(rows.select("number", "text"), text="text", row_id="number", **how).select("number", F.concat("base", "terms").alias("spans"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            clean = [t if not found else sanitised(t, [(s["start"], s["kind"], s["end"]) for s in found])
+                     for t, found in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(clean, pa.string())], ["row", "clean"])
+
+    schema = T.StructType([rows.schema["row"], T.StructField("clean", T.StringType())])
+    found = rows.join(spans, "number", "left").select("row", "text", "spans").mapInArrow(run, schema)
+    return found.select(*[(F.col("clean") if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -108,3 +108,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(privacy.KINDS)]
     return found.select("doc_id", *counts, F.sha2(told(F.col("base")), 256).alias("base_sha256"), told(F.concat("base", "terms")).alias("spans"))
+
+
+def sanitised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without personal data and without the terms that give it away."""
+    return privacy.sanitised_texts(read_table(spark, folder, "documents"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from pricetrends.session import stored
+
 #: Hex digits of the key for the group's hash and for the id, and how many a round resolves.
 HALF, STEP = 16, 2
 
@@ -77,7 +79,9 @@ def assign_shards(rows: DataFrame, size: str, group: str, row_id: str, shards: i
     NULL ids sort first, NULL sizes weigh nothing, and NULL groups are one
     group.  Equal rows get slots of their own, in any order.  An empty table
     gives an empty result.  Input columns named ``shard`` or ``slot`` are
-    replaced.  ``rows`` is read once for each round, so pass a stored table.
+    replaced.  Slots follow the order of groups, so equal groups are neighbours.
+    A task sorts about ``lane_rows`` rows.  ``rows`` is read once for each
+    round, so pass a stored table.
     """
     kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
     keyed = rows.select(F.struct(*kept).alias("row"), _sort_key(F.col(group), F.col(row_id)).alias("key"),
@@ -85,13 +89,14 @@ def assign_shards(rows: DataFrame, size: str, group: str, row_id: str, shards: i
     shard = F.lit(0)
     for bound in splitters(keyed.select("key", "size"), shards):
         shard = shard + (F.col("key") >= bound).cast("int")
-    # A shard is numbered in lanes, so that no task sorts much more than lane_rows of it.
-    lanes = 1 + rows.count() // (shards * lane_rows)
-    placed = keyed.select("row", "key", shard.alias("shard"), F.pmod(F.xxhash64("row"), F.lit(lanes)).alias("lane"))
-    before = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "lane").count().select(
-        "shard", "lane", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    local = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("key")) - 1
-    # One row for each lane, so at most one for each shard and lane_rows rows: small enough to broadcast.
-    return (placed.withColumn("place", local).join(F.broadcast(starts), ["shard", "lane"])
+    # One exchange by ranges of shard and key; what a task gets of a shard is numbered on from the tasks before it.
+    tasks = shards * (1 + rows.count() // (shards * lane_rows))
+    placed = stored(keyed.select("row", "key", shard.alias("shard")).repartitionByRange(tasks, "shard", "key").sortWithinPartitions("shard", "key")
+                    .select("row", "shard", F.monotonically_increasing_id().alias("place")), "shards")
+    task = F.shiftright("place", 33).alias("task")
+    runs = placed.groupBy("shard", task).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("shard", "task", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("start"))
+    # One row for each task and shard that meet: fewer than both together.
+    return (placed.withColumn("task", task).join(F.broadcast(starts), ["shard", "task"])
             .select("row.*", "shard", (F.col("start") + F.col("place")).alias("slot")))

@@ -67,3 +67,25 @@ def test_audit_notices_that_small_groups_are_missed(monkeypatch, copies, pairs,
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.near_duplicates(df).collect() == []
+
+
+def test_a_label_without_near_duplicates_is_not_compared_exhaustively(monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    seen = []
+    real = near_vectors.search
+    monkeypatch.setattr(near_vectors, "search", lambda *a: seen.append(len(a[2])) or real(*a))
+    shard = {"ids": np.arange(3000), "vectors": vectors, "layers": near_vectors.build(vectors.astype(np.float32))}
+    seen.clear()
+    compared = []
+    # Whole-shard comparisons show as products with all of the shard's vectors.
+    shard["vectors"] = vectors.view(type("Counted", (np.ndarray,), {"T": property(lambda self: compared.append(1) or np.asarray(self).T)}))
+    counts, _ = near_vectors.linked(shard, shard["ids"], vectors, 0.98)
+    assert not counts.any() and sum(seen) >= 3000 and len(compared) <= 5
+
+
+def test_repeated_ids_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.01], 1), (2, [1.0, 0.02], 1), (3, [0.0, 1.0], 1)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

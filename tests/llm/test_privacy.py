@@ -70,3 +70,11 @@ def test_terms_in_any_script_are_counted_as_they_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in privacy.personal_data(docs).collect():
         assert {texts[r.doc_id][s.start:s.end] for s in r.terms} == ({"Жвальский", "Élodiane"} if r.doc_id < 6 else set())
+
+
+def test_sanitised_texts_keep_every_row(spark):
+    # Made-up addresses.
+    rows = [(1, "write to a.b@example.org or +49 170 1234567", "x", 1), (1, None, "x", 2), (1, None, "x", 2), (None, "nothing here", None, 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, number string, spans int")
+    assert sorted(map(repr, map(tuple, privacy.sanitised_texts(df).collect()))) == sorted(map(repr, [
+        (1, "write to [email] or [phone]", "x", 1), *rows[1:]]))

@@ -41,3 +41,11 @@ def test_odd_rows(spark):
     assert len(out) == 5 and {r.shard for r in out} <= {0, 1, 2}
     assert place(rows.where("doc_id > 5"), 3)[0] == []
     assert place(rows.withColumn("size", F.lit(0)), 3)[0]
+
+
+def test_equal_groups_are_neighbours_at_any_size(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "id % 500 as same", "50 + id % 7 as size")
+    _, by = place(rows, 3, lane_rows=200)
+    for members in by.values():
+        groups = [r.same for r in sorted(members, key=lambda r: r.slot)]
+        assert len(set(groups)) == 1 + sum(a != b for a, b in zip(groups, groups[1:]))
