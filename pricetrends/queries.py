@@ -27,7 +27,7 @@ from pricetrends.streaming import alerts, reports as streams
 
 # Bumped whenever the stored stream state changes shape, so progress kept
 # in an older shape is never read as if it were current.
-_STATE_LAYOUT = "state-v6"
+_STATE_LAYOUT = "state-v7"
 
 
 def _run_dir(spark: SparkSession, name: str, folder: str, streamed: str, *fixed: str) -> str:
@@ -315,17 +315,21 @@ def stream_same_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
                                             _run_dir(spark, "stream_same_trend_groups", folder, "prices"))
 
 
+def _own_name(table: str, folder: str) -> str:
+    """Each folder of tables has merged tables of its own."""
+    return f"{table}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def stream_ticker_year_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.stream_ticker_year_summary(spark, read_prices(spark, folder),
-                                              _table_glob(folder, "price_updates"),
-                                              _run_dir(spark, "stream_ticker_year_summary", folder, "price_updates", "prices"))
+    root = _run_dir(spark, "stream_ticker_year_summary", folder, "price_updates", "prices")
+    return streams.stream_ticker_year_summary(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"), root,
+                                              table=_own_name("ticker_year_summary_streamed", folder))
 
 
 def stream_prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = _run_dir(spark, "stream_prices_upsert", folder, "price_updates", "prices")
-    # Each folder of tables has a merged table of its own.
-    table = f"prices_streamed_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
-    return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"), root, table=table)
+    return streams.stream_prices_upsert(spark, read_prices(spark, folder), _table_glob(folder, "price_updates"), root,
+                                        table=_own_name("prices_streamed", folder))
 
 
 def sector_year_trends_incremental(spark: SparkSession, folder: str) -> DataFrame:

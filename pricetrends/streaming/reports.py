@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from pricetrends.functions.changes import pct_change
 from pricetrends.functions.prices import (
-    DEFAULT_SINCE, DEFAULT_YEARS, rows_in_years, rows_since, valid_prices, with_year,
+    DEFAULT_SINCE, DEFAULT_YEARS, as_date, rows_in_years, rows_since, valid_prices, with_year,
 )
 from pricetrends.operators.summaries import (
     as_stored, endpoint_aggs, merge_summaries, summary_aggs, ticker_year_summary, volume_total,
@@ -35,7 +35,7 @@ from pricetrends.plans.sectors import year_trends_from_summaries
 from pricetrends.plans.stored import ticker_bucket, write_prices_by_year
 from pricetrends.plans.tickers import summary_order
 from pricetrends.plans.trends import groups_from_ticker_endpoints
-from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS
+from pricetrends.schemas import PRICE_COLUMNS, PRICE_UPDATES, PRICES, SUMMARY_COLUMNS, TICKER_YEAR_SUMMARY
 from pricetrends.session import latest_version, list_dirs, list_names, new_version_dir
 from pricetrends.sources.inputs import list_files
 from pricetrends.streaming.state import BatchLog
@@ -127,6 +127,10 @@ def _empty(spark: SparkSession, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema)
 
 
+def _or_empty(df: DataFrame | None, like: DataFrame) -> DataFrame:
+    return df if df is not None else _empty(like.sparkSession, like)
+
+
 def _keep_running(log: BatchLog) -> Callable[[DataFrame, int], None]:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
@@ -192,15 +196,67 @@ def stream_same_trend_groups(spark: SparkSession, source: str, companies: DataFr
     return _publish(groups_from_ticker_endpoints(state, companies, years), f"{root}/result")
 
 
+# -- tables kept current, one folder per part --------------------------------
+
+def _applied(spark: SparkSession, table: str, root: str) -> int | None:
+    """The last batch of the stream under ``root`` that ``table`` holds."""
+    if not spark.catalog.tableExists(table):
+        return None
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(found["batch"]) if found.get("stream") == root and "batch" in found else None
+
+
+def _point_parts(spark: SparkSession, table: str, path: str, column: str) -> None:
+    """Point the partitions of ``table`` that have a folder under ``path`` there, each in one step."""
+    known = {r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    written = {name.partition("=")[2] for name in list_dirs(spark, path) if name.startswith(f"{column}=")}
+    new = [f"PARTITION ({column}='{part}') LOCATION '{path}/{column}={part}'" for part in sorted(written - known)]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    for part in sorted(written & known):
+        spark.sql(f"ALTER TABLE {table} PARTITION ({column}='{part}') SET LOCATION '{path}/{column}={part}'")
+
+
+def keep_current(spark: SparkSession, table: str, root: str, log: BatchLog, schema: T.StructType, column: str, part: Column,
+                 rows: Callable[[Callable[[DataFrame], DataFrame]], DataFrame], span: Callable[[list], Column] | None = None) -> DataFrame:
+    """``table`` in one folder per value of ``part``, where only the parts that new batches touched are written again.
+
+    ``rows`` gives the table's rows and takes a filter that narrows any of its
+    inputs to the parts in question.  Parts are few, such as months or years.
+    ``span`` is a wider condition for the same parts that scans can use.
+    The table remembers the last batch it holds, so a run that stopped in
+    between is made up for by the next; a missing table is written in full.
+    """
+    batches = log.batches()
+    last, applied = (batches[-1][0] if batches else -1), _applied(spark, table, root)
+    only: Callable[[DataFrame], DataFrame] = lambda df: df
+    if applied is None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        kind = schema[column].dataType.simpleString() if column in schema.names else "string"
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != column)
+        spark.sql(f"CREATE TABLE {table} ({fields}, {column} {kind}) USING parquet PARTITIONED BY ({column}) LOCATION '{root}/{table}'")
+    elif last > applied:
+        fresh = spark.read.parquet(*[path for number, path in batches if number > applied])
+        touched = [r[0] for r in fresh.select(part).distinct().collect()]
+        only = lambda df: df.where(part.isin(touched) & (span(touched) if span else F.lit(True)))
+    if applied is None or last > applied:
+        path = new_version_dir(f"{root}/{table}")
+        rows(only).withColumn(column, part).hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+        _point_parts(spark, table, path, column)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('stream'='{root}', 'batch'='{last}')")
+    return spark.table(table).select(*schema.names)
+
+
 # -- stored summary fed by the update feed ----------------------------------
 
 def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_source: str, root: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, table: str = "ticker_year_summary_streamed") -> DataFrame:
     """The stored ticker-year summary, updated key by key as update rows stream in as extra rows.
 
     The summary of ``prices`` is stored once; each batch writes the merged
     summary of only the ticker-years it touched (stored rows plus the running
-    summary of the streamed rows).
+    summary of the streamed rows).  Of ``table``, only the years that a run
+    touched are written again.
     """
     base = _ensure_base(spark, f"{root}/base", lambda: ticker_year_summary(prices))
     extra = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger).select(*PRICE_COLUMNS)
@@ -214,34 +270,13 @@ def stream_ticker_year_summary(spark: SparkSession, prices: DataFrame, updates_s
         log.append(merged, batch_id)
 
     run_to_end(running, root, on_batch)
-    state = _current_or_fail(spark, log, root, initial=base)
-    return _publish(as_stored(state), f"{root}/result")
+    _current_or_fail(spark, log, root, initial=base)
+    return keep_current(spark, table, root, log, TICKER_YEAR_SUMMARY, "year", F.col("year"),
+                        lambda only: as_stored(log.current(only(base), restrict=only)))
 
 
 # -- price table fed by the update feed ------------------------------------
 
-#: The month that names a row's folder in the merged price table; rows without a date have one of their own.
-MONTH = "coalesce(date_format(date, 'yyyy-MM'), 'undated')"
-
-
-def _applied(spark: SparkSession, table: str, root: str) -> int | None:
-    """The last batch of the stream under ``root`` that ``table`` holds."""
-    if not spark.catalog.tableExists(table):
-        return None
-    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return int(found["batch"]) if found.get("stream") == root and "batch" in found else None
-
-
-def _month_folders(spark: SparkSession, table: str, path: str, months: list[str]) -> None:
-    """Point the partitions ``months`` of ``table`` at their folders under ``path``, each in one step."""
-    known = {r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    new = [f"PARTITION (month='{m}') LOCATION '{path}/month={m}'" for m in months if m not in known]
-    if new:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
-    for month in known.intersection(months):
-        spark.sql(f"ALTER TABLE {table} PARTITION (month='{month}') SET LOCATION '{path}/month={month}'")
-
-
 def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source: str, root: str,
                          max_files_per_trigger: int | None = None, table: str = "prices_streamed") -> DataFrame:
     """Apply the streamed update feed to the price table, newest correction winning per key.
@@ -249,35 +284,18 @@ def stream_prices_upsert(spark: SparkSession, prices: DataFrame, updates_source:
     The stream keeps the winning update per ``(ticker, date)``.  The merged
     prices are ``table``, in one folder per month.  When the available input
     has been processed, only the months that it touched are written again,
-    from the price rows and all winners of these months; the folders of other
-    months stay.  The table remembers the last batch it holds, so a run that
-    stopped in between is made up for by the next.
+    from the price rows and all winners of these months.
     """
     updates = read_stream(spark, updates_source, PRICE_UPDATES, max_files_per_trigger)
+    winners = latest_updates(updates)
     log = BatchLog(spark, f"{root}/winners", ["ticker", "date"])
-    run_to_end(latest_updates(updates), root, _keep_running(log))
-    winners = _current_or_fail(spark, log, root)
-    winners = winners if winners is not None else _empty(spark, latest_updates(updates))
-    batches = log.batches()
-    last, applied = (batches[-1][0] if batches else -1), _applied(spark, table, root)
-    path = new_version_dir(f"{root}/merged")
-    months = None
-    if applied is None:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PRICES)
-        spark.sql(f"CREATE TABLE {table} ({columns}, month string) USING parquet PARTITIONED BY (month) LOCATION '{root}/merged'")
-    elif last > applied:
-        fresh = spark.read.parquet(*[p for number, p in batches if number > applied])
-        # A calendar has few months, however many rows they hold.
-        months = sorted(r.month for r in fresh.select(F.expr(MONTH).alias("month")).distinct().collect())
-        span = F.col("date").between(F.lit(f"{months[0]}-01").cast("date"), F.last_day(F.lit(f"{months[-1]}-01").cast("date")))
-        prices, winners = [df.where(span & F.expr(MONTH).isin(months)) for df in (prices, winners)]
-    if applied is None or months:
-        merged = apply_updates(prices, winners).withColumn("month", F.expr(MONTH))
-        merged.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
-        _month_folders(spark, table, path, [name.partition("=")[2] for name in list_dirs(spark, path) if name.startswith("month=")])
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('stream'='{root}', 'batch'='{last}')")
-    return spark.table(table).select(*PRICE_COLUMNS)
+    run_to_end(winners, root, _keep_running(log))
+    _current_or_fail(spark, log, root)
+    # Rows without a date have a folder of their own.
+    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
+    return keep_current(spark, table, root, log, PRICES, "month", month,
+                        lambda only: apply_updates(only(prices), _or_empty(log.current(restrict=only), winners)),
+                        span=lambda months: F.col("date").between(as_date(f"{min(months)}-01"), F.last_day(F.lit(as_date(f"{max(months)}-01")))))
 
 
 # -- job 2 kept current under corrections -------------------------------------

@@ -93,6 +93,19 @@ def test_corrections_rewrite_only_their_month(spark, scratch, data_root):
     assert same_rows(streams.stream_prices_upsert(spark, prices, feed, root, table="one_day").collect(), merged.collect())
 
 
+def test_streamed_summary_rewrites_only_its_year(spark, scratch, data_root):
+    folder = str(data_root / "sf0.001")
+    prices, feed, root = read_prices(spark, folder), str(scratch / "summary_feed"), str(scratch / "summary_root")
+    read_price_updates(spark, folder).write.parquet(feed)
+    first = streams.stream_ticker_year_summary(spark, prices, feed, root, table="one_year").inputFiles()
+    spark.createDataFrame([("AAA", 1.0, 2.0, 2.0, 1.0, 2.0, 5, dt.date(2011, 5, 4), dt.datetime(2030, 1, 1))], PRICE_UPDATES).write.mode("append").parquet(feed)
+    found = streams.stream_ticker_year_summary(spark, prices, feed, root, table="one_year")
+    changed = set(first) ^ set(found.inputFiles())
+    assert changed and all("year=2011" in path for path in changed)
+    extra = spark.read.schema(PRICE_UPDATES).parquet(feed).select(*prices.columns)
+    assert same_rows(found.collect(), stored.ticker_year_summary(prices.unionByName(extra)).collect())
+
+
 def test_a_batch_for_one_ticker_reads_only_its_folders(spark, scratch, data_root):
     prices = read_prices(spark, str(data_root / "sf0.01"))
     path = stored.write_prices_by_year(prices, str(scratch / "bucketed"), buckets=8)
