@@ -112,7 +112,8 @@ def _word_counts(docs: DataFrame, text: str) -> DataFrame:
             words, counts = np.unique(tokens(part.column(text))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    return docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Each batch has a word once, so there is little left to add up before the exchange.
+    return docs.select(text).mapInArrow(run, "word long, n long").repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _pair_counts(docs: DataFrame, text: str, shared: Broadcast, whole: bool) -> DataFrame:
@@ -137,7 +138,7 @@ def _pair_counts(docs: DataFrame, text: str, shared: Broadcast, whole: bool) ->
                                               pa.array(counts), pa.array(asked | ~near | whole)], ["a", "b", "n", "kept"])
 
     rows = docs.select(text, "learned").mapInArrow(run, "a long, b long, n long, kept boolean")
-    sums = rows.groupBy("a", "b").agg(F.sum("n").alias("n"), F.bool_or("kept").alias("kept"))
+    sums = rows.repartition("a", "b").groupBy("a", "b").agg(F.sum("n").alias("n"), F.bool_or("kept").alias("kept"))
     near = (F.col("a") >= 0) & (F.col("b") == 0)
     return sums.where((F.col("n") > 1) | (F.col("n") == 1) & F.col("kept")).select(
         F.when(near, F.shiftright("a", BITS)).otherwise(F.col("a")).alias("context"),
@@ -149,17 +150,18 @@ class Model:
     """What training found.
 
     ``words``: each word's number, its count ``n``, its ``parent`` probability, and its ``share``: what its restaurant
-    leaves to the parent, out of the strength and all customers.  ``pairs``: each context and word that is kept, how often
-    they occur together and on how many ``tables``.  ``common``: the places of common words.  ``unseen``: the
-    parent's probability of the one unseen word.
+    leaves to the parent, out of the strength and all customers.  ``terms``: what each pair of context and word that is kept
+    adds to a score.  ``common``: the places of common words.  ``unseen``: the parent's probability of the one unseen word.
+    ``pairs``: how often context and word occur together and on how many ``tables``, if the model is whole.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    terms: DataFrame
     common: Broadcast
     unseen: float
     size: int
     tokens: int
+    pairs: DataFrame | None
 
 
 def _least(rows: DataFrame) -> int:
@@ -172,15 +174,22 @@ def _least(rows: DataFrame) -> int:
     return 1
 
 
-def _restaurants(words: DataFrame, several: DataFrame, draws: int, seed: int) -> tuple[DataFrame, float]:
-    """``words`` with their ``parent`` and ``share``, from the tables of the pairs that occur several times."""
+def _restaurants(words: DataFrame, several: DataFrame, draws: int, seed: int) -> tuple[DataFrame, DataFrame, float]:
+    """``words`` with their ``parent`` and ``share``, from the tables of the pairs that occur several times.
+
+    Also the stored part of that, and the parent's probability of the unseen
+    word.  Words that occur once are all alike, and nothing is stored for them.
+    """
     # The tables of a pair are customers of its word at the parent, and tables in the restaurant of its context.
     sides = "array(struct(word, n - tables AS above, 0D AS within), struct(context AS word, 0D AS above, n - tables AS within))"
     saved = several.select(F.expr(f"inline({sides})")).groupBy("word").agg(F.sum("above").alias("above"), F.sum("within").alias("within"))
     # A word would have as many tables as customers, if no pair shared any.
     fewer = lambda name: F.col("n") - F.coalesce(name, F.lit(0.0))
-    sums = stored(words.join(saved, "word", "left").select("word", "n", fewer("above").alias("above"), fewer("within").alias("within")), "word-totals")
-    size, above = sums.agg(F.count(F.lit(1)), F.coalesce(F.sum("above"), F.lit(0.0))).first()
+    sums = stored(words.where("n > 1").join(saved, "word", "left").select("word", "n", fewer("above").alias("above"), fewer("within").alias("within")), "word-totals")
+    once = words.where("n = 1")
+    alone = once.count()
+    more, above = sums.agg(F.count(F.lit(1)), F.coalesce(F.sum("above"), F.lit(0.0))).first()
+    size, above = more + alone, above + alone
     pull = (STRENGTH + DISCOUNT * size) / (size + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +200,10 @@ def _restaurants(words: DataFrame, several: DataFrame, draws: int, seed: int) ->
 
     roots = stored(sums.mapInArrow(run, T.StructType([*sums.schema, T.StructField("tables", T.DoubleType())])), "words")
     discard(sums)
-    unseen = (STRENGTH + DISCOUNT * (roots.agg(F.sum("tables")).first()[0] or 0.0)) / (size + 1) / (STRENGTH + above)
-    return roots.select("word", "n", ((F.col("above") - DISCOUNT * F.col("tables")) / (STRENGTH + above) + unseen).alias("parent"),
-                        (STRENGTH + DISCOUNT * F.col("within")).alias("share")), unseen
+    unseen = (STRENGTH + DISCOUNT * ((roots.agg(F.sum("tables")).first()[0] or 0.0) + alone)) / (size + 1) / (STRENGTH + above)
+    every = roots.unionByName(once.select("word", "n", *[F.lit(1.0).alias(c) for c in ("above", "within", "tables")]))
+    return every.select("word", "n", ((F.col("above") - DISCOUNT * F.col("tables")) / (STRENGTH + above) + unseen).alias("parent"),
+                        (STRENGTH + DISCOUNT * F.col("within")).alias("share")), roots, unseen
 
 
 def _columns(words: DataFrame, names: list[str]) -> Broadcast:
@@ -265,21 +275,22 @@ def train(docs: DataFrame, text: str = "text", others: DataFrame | None = None,
         rows = rows.unionByName(others.select(text, F.lit(False).alias("learned")))
     pairs = stored(_pair_counts(rows, text, common, others is None), "word-pairs")
     several = pairs.where("n > 1")
-    known, unseen = _restaurants(words, several.withColumn("tables", F.lit(1.0)), 1, 0)
+    known, roots, unseen = _restaurants(words, several.withColumn("tables", F.lit(1.0)), 1, 0)
     for sweep in range(1, sweeps + 1):
         # Early sweeps only move the totals; the last one is averaged over its draws.
         drawn = _seated(several, known, samples if sweep == sweeps else 1, sweep)
-        discard(known)
-        known, unseen = _restaurants(words, drawn, samples, sweep)
+        discard(roots)
+        known, roots, unseen = _restaurants(words, drawn, samples, sweep)
         if sweep < sweeps:
             discard(drawn)
-    once = stored(pairs.where("n = 1").withColumn("tables", F.lit(1.0)), "single-pairs")
-    discard(pairs)
-    discard(words)
-    return Model(known, drawn.unionByName(once), common, unseen, size, total)
+    seated_ = drawn.unionByName(pairs.where("n = 1").withColumn("tables", F.lit(1.0)))
+    terms = _pair_terms(seated_, known)
+    if others is not None:
+        discard(seated_)
+    return Model(known, terms, common, unseen, size, total, seated_ if others is None else None)
 
 
-def _pair_terms(model: Model) -> DataFrame:
+def _pair_terms(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """What each pair adds to a text's score: ``key``, ``n``, ``score``, and ``less``, what a pair of common words that occurs once would add."""
     def work(part: pa.RecordBatch, pull: np.ndarray) -> pa.RecordBatch:
         contexts, words, n, tables = [part.column(c).to_numpy() for c in ("context", "word", "n", "tables")]
@@ -287,7 +298,7 @@ def _pair_terms(model: Model) -> DataFrame:
         score, less = np.log10(1 + (n - DISCOUNT * tables) / pull), np.where(keys >= 0, np.log10(1 + (1 - DISCOUNT) / pull), 0)
         return pa.RecordBatch.from_arrays([pa.array(keys), part.column("n"), *[pa.array(v.astype(np.float32)) for v in (score, less)]], ["key", "n", "score", "less"])
 
-    return _stored_with_pull(model.pairs, model.words, work, "key long, n long, score float, less float", "pair-terms")
+    return _stored_with_pull(pairs, words, work, "key long, n long, score float, less float", "pair-terms")
 
 
 def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc_id", learned: Column | None = None) -> DataFrame:
@@ -306,7 +317,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
     """
     gain, base = F.log10(F.col("parent") / model.unseen * F.col("share") / (STRENGTH + F.col("n"))), F.log10(F.col("n") + 1)
     words = model.words.withColumns({"gain": gain, "base": base})
-    terms = _pair_terms(model)
+    terms = model.terms
     least = _least(terms)
     often = terms.where(F.col("n") >= least).select("key", "score", "less").toArrow()
     places = Places(often["key"].to_numpy())

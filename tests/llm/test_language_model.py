@@ -95,7 +95,7 @@ def test_leaving_out_what_nobody_asks_for_changes_nothing(spark, monkeypatch, co
     docs = spark.createDataFrame([(i, t, i % 4 != 0) for i, t in enumerate(texts)], "doc_id long, text string, old boolean")
     old, others = docs.where("old"), docs.where("NOT old")
     whole, small = language_model.train(old), language_model.train(old, others=others)
-    assert small.pairs.count() < whole.pairs.count() or common < 40
+    assert small.terms.count() < whole.terms.count() or common < 40
     scores = [{r.doc_id: (r.n_known, r.base_score, r.score) for r in rows.collect()} for rows in (
         language_model.scored(docs, whole), language_model.scored(docs, small, learned=docs.old))]
     for i, (known, base, score) in scores[0].items():
