@@ -178,12 +178,14 @@ def linked(shard: dict, ids: np.ndarray, vectors: np.ndarray, threshold: float)
         crowded = sorted(set(crowded))
         # Each vector weighs the same, however many links it has.
         missed = [len(truth[row] - set(stand[row])) / len(truth[row]) for row in truth.keys() - set(crowded)]
+        enough = sum(missed) <= 0.002 * len(missed)
         if len(asked):
             found, near = search(flat, layers[-1], shifted, descend(flat, layers[:-1], shifted), min(width, len(base)))
-            # A beam full of near duplicates says nothing; such vectors get a wider one.
-            sure = near.min(axis=1) < threshold
-            missed += (~(found == asked[:, None]).any(axis=1))[sure].astype(float).tolist()
-        if sum(missed) <= 0.002 * len(missed):
+            # A beam full of near duplicates says nothing; such vectors get a wider one.  A copy shifted at random is
+            # harder to find than a true neighbour, whose own neighbours lead there, so more of them may be missed.
+            lost = ~(found == asked[:, None]).any(axis=1) & (near.min(axis=1) < threshold)
+            enough &= lost.sum() <= 0.03 * len(asked)
+        if enough:
             break
         width *= 2
     group = np.arange(len(base))
