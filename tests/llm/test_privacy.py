@@ -6,7 +6,7 @@ All names, addresses and numbers here are made up for the tests.
 import random
 import re
 
-from pricetrends.llm import privacy
+from pricetrends.llm import privacy, queries
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -34,6 +34,16 @@ def test_spans_match_the_plain_patterns():
         assert privacy.personal_spans(text) == (plain(text) if len(text) < 999 else []), text[:50]
 
 
+def test_each_kind_is_counted_by_itself(spark, scratch):
+    # Made-up addresses and numbers.
+    texts = ["10.0.0.1 and 10.0.0.2", "a@b.cd, e@f.gh, i@j.kl", "4111 1111 1111 1111", "+1 (784) 555-8120 or x@y.zz", None, "nothing"]
+    folder = f"{scratch}/personal-data-counts"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data_spans(spark, folder).collect()}
+    assert found == {i: tuple(sum(kind == k for _, kind, _ in plain(t or "")) for k in range(4)) for i, t in enumerate(texts)}
+    assert found[0] == (0, 2, 0, 0) and found[1] == (3, 0, 0, 0) and found[3] == (1, 0, 0, 1)
+
+
 def test_terms_that_reveal_an_entity(spark):
     rng = random.Random(4)
     common = ["the", "and", "report", "mail", "about", "with", "office"]
