@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ DISCOUNT, STRENGTH = 0.7, 10.0
 COMMON = 1_000_000
 #: Bits that hold the place of a common word.
 BITS = 20
+#: Rare words and pairs are looked up in so many rounds, each with its share of them, so that few are shuffled at once.
+ROUNDS = 2
 #: The token after the last word of a text, and before the first.
 END = np.uint64(0x5BD1E995 << 6)
 
@@ -128,10 +131,14 @@ def _pair_counts(docs: DataFrame, text: str, shared: Broadcast, whole: bool) ->
             found, first = tokens(part.column(text))
             words = numbered(found, common)
             before = _contexts(words, first, end)
-            keys, at, which = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-            learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False), np.diff(first))
-            counts = np.bincount(which, learned, len(keys)).astype(np.int64)
-            asked = np.bincount(which, ~learned, len(keys)) > 0
+            keys = pair_keys(before, words)
+            order = np.argsort(keys)
+            keys = keys[order]
+            begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            keys, at = keys[begins], order[begins]
+            learned = np.repeat(part.column("learned").to_numpy(zero_copy_only=False), np.diff(first))[order]
+            counts = np.add.reduceat(learned, begins, dtype=np.int64)
+            asked = counts < np.diff(np.append(begins, len(order)))
             # Two places fit one number, which leaves the other at nothing.
             near = keys >= 0
             yield pa.RecordBatch.from_arrays([pa.array(np.where(near, keys, before[at])), pa.array(np.where(near, 0, words[at])),
@@ -313,7 +320,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
     share it leaves to the parent for the token after it; a pair adds what its
     own customers make of that.  What was never seen adds nothing.  Frequent
     words and pairs are scored where they stand; the others meet the model in
-    a join.
+    joins, one after another, of which only the sums for each row are kept.
     """
     gain, base = F.log10(F.col("parent") / model.unseen * F.col("share") / (STRENGTH + F.col("n"))), F.log10(F.col("n") + 1)
     words = model.words.withColumns({"gain": gain, "base": base})
@@ -325,7 +332,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
     common, attributes = model.common, _columns(words, ["gain", "base", "share", "parent"])
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[row_id].dataType), T.StructField("learned", T.BooleanType()), *[
         T.StructField(n, t) for n, t in (("tokens", T.LongType()), ("known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
-                                         ("keys", T.ArrayType(T.LongType())))]])
+                                         *[(f"keys{i}", T.ArrayType(T.LongType())) for i in range(ROUNDS)])]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, scores, lesses = shared.value
@@ -349,11 +356,13 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
             total += add(of[listed], scores[at[listed]] - lesses[at[listed]] * learned_[of[listed]])
             # Each token's word and pair stand next to each other, so that a text's keys do.
             asked = np.stack([~here, ~listed], axis=1).ravel()
-            rest = np.append(0, np.cumsum(add(of, (~here).astype(int) + ~listed))).astype(np.int32)
+            rest, rows = np.stack([words, keys], axis=1).ravel()[asked], np.repeat(of, 2)[asked]
+            turn = rest % ROUNDS
+            lists = [pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(rows[turn == i], minlength=part.num_rows))).astype(np.int32),
+                                              pa.array(rest[turn == i])) for i in range(ROUNDS)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + part.num_rows)), part.column("id"), part.column("learned"), pa.array(np.diff(first)),
-                pa.array(add(of, here).astype(np.int64)), pa.array(add(of[here], bases[words[here]])), pa.array(total),
-                pa.ListArray.from_arrays(rest, pa.array(np.stack([words, keys], axis=1).ravel()[asked]))], schema.names)
+                pa.array(add(of, here).astype(np.int64)), pa.array(add(of[here], bases[words[here]])), pa.array(total), *lists], schema.names)
             row += part.num_rows
 
     plain = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"), (F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))).alias("learned"))
@@ -362,10 +371,12 @@ def scored(docs: DataFrame, model: Model, text: str = "text", row_id: str = "doc
         held.destroy()
     rare = terms.where(F.col("n") < least).select("key", "score", "less", F.lit(0.0).alias("base")).unionByName(
         words.where("word < 0").select(F.col("word").alias("key"), F.col("gain").alias("score"), F.lit(0.0).alias("less"), "base"))
-    sums = parts.select("row", F.explode("keys").alias("key")).join(rare, "key").groupBy("row").agg(
-        F.count_if(F.col("base") > 0).alias("more"), F.sum("base").alias("base2"), F.sum("score").alias("score2"), F.sum("less").alias("less2"))
+    found = [stored(parts.select("row", F.explode(f"keys{i}").alias("key")).join(rare.where(F.pmod("key", F.lit(ROUNDS)) == i), "key").groupBy("row").agg(
+        F.count_if(F.col("base") > 0).alias("more"), F.sum("base").alias("base2"), F.sum("score").alias("score2"), F.sum("less").alias("less2")),
+        "rare-scores") for i in range(ROUNDS)]
+    sums = reduce(DataFrame.unionByName, found).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "base2", "score2", "less2")])
     seen = lambda name: F.coalesce(name, F.lit(0))
-    return parts.drop("keys").join(sums, "row", "left").select(
+    return parts.drop(*[f"keys{i}" for i in range(ROUNDS)]).join(sums, "row", "left").select(
         F.col("id").alias(row_id), F.col("tokens").alias("n_tokens"), (F.col("known") + seen("more")).alias("n_known"),
         (F.col("base") + seen("base2") - F.col("tokens") * float(np.log10(model.tokens + model.size + 1))).alias("base_score"),
         (F.col("score") + seen("score2") - F.when(F.col("learned"), seen("less2")).otherwise(0) + F.col("tokens") * float(np.log10(model.unseen))).alias("score"))

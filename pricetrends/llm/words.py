@@ -14,7 +14,8 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 #: A fixed random number for each byte, and powers of an odd one for its place in the word.
 _BYTE = np.random.default_rng(42).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @dataclass
@@ -44,6 +45,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` modulo 2**64: those of 0 to 4095, and ``n`` multiples of 4096 from 0 on."""
+    low = np.cumprod(np.append(np.uint64(1), np.full(4095, base, np.uint64)))
+    return low, np.cumprod(np.append(np.uint64(1), np.full(n - 1, pow(base, 4096, 1 << 64), np.uint64)))
+
+
 def hashed(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     """Fold A-Z, cut texts at the bytes that ``breaks`` marks, and hash each word.
 
@@ -62,11 +69,16 @@ def hashed(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, starts, first, data)
-    # Letters after the last word's start and before the next one's, spaces left out.
-    letters = np.flatnonzero(inside)
-    begin = np.searchsorted(letters, starts)
-    lengths = np.diff(np.append(begin, len(letters)))
-    place = np.arange(len(letters)) - np.repeat(begin, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    values = np.add.reduceat(_BYTE[data[letters]] * powers[place], begin)
-    return Words(mixed_bits(values), starts, starts + lengths, first, data)
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:]
+    closes[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
+    # Each byte is weighed by its place in all the data; the place of the word's start is then taken out again.
+    blocks = -(-len(data) // 4096)
+    letters = np.zeros((blocks, 4096), np.uint64)
+    np.take(np.where(breaks, np.uint64(0), _BYTE), data, out=letters.reshape(-1)[:len(data)], mode="clip")
+    low, high = _powers(_BASE, blocks)
+    letters *= low
+    letters *= high[:, None]
+    low, high = _powers(_INVERSE, blocks)
+    values = np.add.reduceat(letters.reshape(-1), starts) * low[starts & 4095] * high[starts >> 12] * np.uint64(_BASE)
+    return Words(mixed_bits(values), starts, np.flatnonzero(closes) + 1, first, data)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrends.llm import language_model, queries, seating
 
@@ -121,6 +122,25 @@ def test_unseen_documents_score_above_the_base(spark, data_root):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_rare_words_are_not_all_shuffled_at_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 0)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * j}" for j in range(200))) for i in range(20)], "doc_id long, text string")
+    model, looked_up = language_model.train(docs), []
+
+    def noted(df, name):
+        if name == "rare-scores":
+            looked_up.append({r.key for r in parts[0].select(F.explode(f"keys{len(looked_up)}").alias("key")).collect()})
+        found = stored(df, name)
+        parts.extend([found] if name == "common-scores" else [])
+        return found
+
+    parts, stored = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", noted)
+    assert language_model.scored(docs, model).count() == 20
+    every = set().union(*looked_up)
+    assert len(looked_up) > 1 and sum(map(len, looked_up)) == len(every) and max(map(len, looked_up)) < 0.6 * len(every)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.scored(docs, language_model.train(docs)).collect() == []
